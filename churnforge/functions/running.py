@@ -11,27 +11,42 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _GLOBAL = "_grp"
 
 
+def _numeric(col, dtype: T.DataType):
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(col).cast("double")
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(col).cast("double")
+    return col.cast("double")
+
+
 def running_sums_before(
-    df: DataFrame, keys: Sequence[str], order_col: str, sum_cols: Sequence[str], buckets: int = 128
+    df: DataFrame, keys: Sequence[str], order_col: str | Sequence[str], sum_cols: Sequence[str], buckets: int = 128
 ) -> DataFrame:
-    """For rows that are unique per (keys, order_col): add ``<c>_before``, the sum of ``c`` over rows of the
-    same keys with a strictly smaller ``order_col``, and ``<c>_total``, the sum over the whole group."""
+    """For rows that are unique per (keys, order columns): add ``<c>_before``, the sum of ``c`` over rows of the
+    same keys that come strictly earlier in the order, and ``<c>_total``, the sum over the whole group.
+
+    Buckets are cut on the first order column (numeric or date), so rows tied on it share a bucket and the
+    remaining order columns only break ties inside a bucket.
+    """
     keys = list(keys)
+    order_cols = [order_col] if isinstance(order_col, str) else list(order_col)
+    order_col = order_cols[0]
     data = df
     if not keys:
         data = data.withColumn(_GLOBAL, F.lit(0))
         gkeys = [_GLOBAL]
     else:
         gkeys = keys
-    v = F.col(order_col).cast("double")
+    v = _numeric(F.col(order_col), df.schema[order_col].dataType)
     fracs = [i / buckets for i in range(1, buckets)]
     bounds = data.groupBy(*gkeys).agg(F.percentile_approx(v, fracs, 10_000).alias("_bounds"))
     binned = data.join(bounds, gkeys).withColumn(
-        "_b", F.size(F.filter("_bounds", lambda b: b < F.col(order_col).cast("double")))
+        "_b", F.size(F.filter("_bounds", lambda b: b < _numeric(F.col(order_col), df.schema[order_col].dataType)))
     ).drop("_bounds")
     per_bucket = binned.groupBy(*gkeys, "_b").agg(*[F.sum(c).alias(f"_bt_{c}") for c in sum_cols])
     prior = Window.partitionBy(*gkeys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -41,7 +56,7 @@ def running_sums_before(
         *[F.coalesce(F.sum(f"_bt_{c}").over(prior), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
         *[F.sum(f"_bt_{c}").over(whole).alias(f"{c}_total") for c in sum_cols],
     )
-    inside = Window.partitionBy(*gkeys, "_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*gkeys, "_b").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     out = binned.join(offsets, gkeys + ["_b"]).select(
         *data.columns,
         *[(F.col(f"_off_{c}") + F.coalesce(F.sum(c).over(inside), F.lit(0))).alias(f"{c}_before") for c in sum_cols],

@@ -53,12 +53,20 @@ def transaction_aggregates(current: DataFrame, window_start: Column | None = Non
     )
 
 
-def _features_from_aggregates(customers: DataFrame, aggregates: DataFrame, as_of: str) -> DataFrame:
-    as_of_date = date_lit(as_of)
-    joined = customers.select("customer_id", "age", "customer_since_date").join(aggregates, "customer_id", "left")
+def features_from_aggregates(customers: DataFrame, aggregates: DataFrame, as_of: str | Column,
+                             keys: tuple[str, ...] = ("customer_id",)) -> DataFrame:
+    """Left-join per-customer aggregates to customer rows and derive the nine features.
+
+    ``as_of`` may be a date string or a date column (one as-of date per row, as in dated backfills);
+    ``keys`` are the join keys shared by both sides.
+    """
+    as_of_date = date_lit(as_of) if isinstance(as_of, str) else as_of
+    extra = [k for k in keys if k != "customer_id"]
+    joined = customers.select(*keys, "age", "customer_since_date").join(aggregates, list(keys), "left")
     count = F.coalesce(F.col("transaction_count"), F.lit(0)).cast("long")
     spend = F.coalesce(F.col("total_amount"), F.lit(0.0))
     return joined.select(
+        *extra,
         F.col("customer_id").cast("long").alias("customer_id"),
         F.col("age").cast("int").alias("age"),
         F.datediff(as_of_date, F.col("customer_since_date")).cast("int").alias("customer_tenure_days"),
@@ -85,7 +93,7 @@ def customer_features(customers: DataFrame, purchases: DataFrame, as_of: str = D
     current = current.where(F.col("customer_id").isNotNull())
     window_start = None if window_days is None else F.date_sub(date_lit(as_of), int(window_days))
     aggregates = transaction_aggregates(current, window_start, as_of)
-    return _features_from_aggregates(customers, aggregates, as_of)
+    return features_from_aggregates(customers, aggregates, as_of)
 
 
 def recent_activity(customers: DataFrame, purchases: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = 60) -> DataFrame:
