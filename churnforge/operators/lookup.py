@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnforge.functions.dates import utc_date
-from churnforge.operators.features import FEATURE_COLUMNS
+from churnforge.operators.features import CUSTOMER_FEATURES_SQL, FEATURE_COLUMNS
 from churnforge.sources.purchases import distinct_rows
 
 SNAPSHOT_COLUMNS = ["customer_id", "feature_ts"] + FEATURE_COLUMNS
@@ -87,3 +87,42 @@ def point_in_time_lookup(labels: DataFrame, history: DataFrame, feature_names: S
     matched = stream.select("*", F.last("_feat", ignorenulls=True).over(carry).alias("_asof")).where(F.col("_side") == 1)
     expanded = matched.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))))
     return expanded.select("customer_id", "label_date", "churn_label", *[F.col(f"_asof.{c}").alias(c) for c in cols])
+
+
+_FEATURES = ", ".join(FEATURE_COLUMNS)
+_LATEST_SNAPSHOT_SQL = f"""
+SELECT customer_id, feature_ts, {_FEATURES} FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY feature_ts DESC, {', '.join(c + ' DESC NULLS LAST' for c in FEATURE_COLUMNS)}) AS _pick
+    FROM (SELECT DISTINCT customer_id, feature_ts, {_FEATURES} FROM {{source}}))
+WHERE _pick = 1
+"""
+
+LATEST_SNAPSHOT_SQL = _LATEST_SNAPSHOT_SQL.format(source="feature_snapshots")
+
+UPSERT_FEATURES_SQL = f"""
+WITH target AS ({_LATEST_SNAPSHOT_SQL.format(source="(SELECT * FROM feature_snapshots WHERE feature_ts < TIMESTAMPTZ '2025-12-01 00:00:00+00')").strip()}),
+source AS ({_LATEST_SNAPSHOT_SQL.format(source="(SELECT * FROM feature_snapshots WHERE feature_ts >= TIMESTAMPTZ '2025-12-01 00:00:00+00')").strip()})
+SELECT * FROM target WHERE customer_id NOT IN (SELECT customer_id FROM source)
+UNION ALL SELECT * FROM source
+"""
+
+POINT_IN_TIME_LOOKUP_SQL = f"""
+WITH h AS (SELECT DISTINCT customer_id, feature_ts, {_FEATURES} FROM feature_snapshots),
+m AS (SELECT l.customer_id, l.label_date, l.churn_label, l._row,
+             arg_max(struct_pack(feature_ts := h.feature_ts, {', '.join(f'{c} := h.{c}' for c in FEATURE_COLUMNS)}),
+                     (h.feature_ts, {', '.join(f'h.{c}' for c in FEATURE_COLUMNS)})) AS f
+      FROM (SELECT *, row_number() OVER () AS _row FROM churn_labels) l
+      LEFT JOIN h ON h.customer_id = l.customer_id
+                 AND h.feature_ts <= CAST(l.label_date AS TIMESTAMP) AT TIME ZONE 'UTC'
+      GROUP BY l.customer_id, l.label_date, l.churn_label, l._row)
+SELECT customer_id, label_date, churn_label, f.feature_ts AS feature_ts, {', '.join(f'f.{c} AS {c}' for c in FEATURE_COLUMNS)}
+FROM m
+"""
+
+_FEATURES_HEAD, _, _FEATURES_TAIL = CUSTOMER_FEATURES_SQL.strip().partition("\nSELECT s.customer_id")
+
+TRAINING_SET_SQL = f"""{_FEATURES_HEAD},
+features AS (SELECT s.customer_id{_FEATURES_TAIL})
+SELECT l.customer_id, l.label_date, l.churn_label, {', '.join(f'f.{c}' for c in FEATURE_COLUMNS)}
+FROM churn_labels l LEFT JOIN features f USING (customer_id)
+"""

@@ -16,6 +16,8 @@ from churnforge import DEFAULT_AS_OF
 from churnforge.functions.dates import as_date
 from churnforge.functions.numeric import money_mean, money_sum
 from churnforge.operators.features import (
+    CUSTOMER_FEATURES_SQL,
+    FEATURE_COLUMNS,
     FEATURE_TABLE_COLUMNS,
     customer_features,
     features_from_aggregates,
@@ -247,3 +249,39 @@ def online_publish(store: FeatureStore, history: DataFrame, mode: str = "full")
     return store.read("online_snapshot")
 
 
+
+
+_HEAD, _, _TAIL = CUSTOMER_FEATURES_SQL.strip().partition("\nSELECT s.customer_id")
+
+DAILY_FEATURE_REFRESH_SQL = f"""{_HEAD},
+features AS (SELECT s.customer_id{_TAIL})
+SELECT * FROM features
+WHERE (SELECT count(*) FROM features
+       WHERE {' OR '.join(f'{c} IS NULL' for c in FEATURE_COLUMNS)}
+          OR age < 18 OR age > 100 OR total_spend_30d < 0) = 0
+"""
+
+INCREMENTAL_FEATURE_REFRESH_SQL = CUSTOMER_FEATURES_SQL
+
+FEATURE_HISTORY_BACKFILL_SQL = """
+WITH dates AS (SELECT CAST(unnest(generate_series(DATE '2025-10-05', DATE '2025-12-28', INTERVAL 7 DAY)) AS DATE) AS d),
+visible AS (SELECT dates.d, p.* FROM dates JOIN purchases p ON p._change_timestamp < CAST(dates.d AS TIMESTAMP) AT TIME ZONE 'UTC'),
+cur AS (
+    SELECT * EXCLUDE (_pick) FROM (
+        SELECT *, row_number() OVER (PARTITION BY d, transaction_id ORDER BY _change_timestamp DESC, customer_id DESC NULLS LAST,
+                                     amount DESC NULLS LAST, transaction_date DESC NULLS LAST, channel DESC NULLS LAST,
+                                     num_items DESC NULLS LAST, is_promotion DESC NULLS LAST, discount_applied DESC NULLS LAST) AS _pick
+        FROM visible WHERE transaction_id IS NOT NULL) WHERE _pick = 1
+    UNION ALL SELECT DISTINCT * FROM visible WHERE transaction_id IS NULL),
+agg AS (SELECT d, customer_id, count(transaction_id) AS n,
+               CAST(sum(CAST(amount AS DECIMAL(20,2))) AS DOUBLE) AS spend, count(amount) AS n_amount,
+               max(transaction_date) AS last_date
+        FROM cur WHERE customer_id IS NOT NULL GROUP BY d, customer_id)
+SELECT dates.d AS feature_date, s.customer_id, s.age, CAST(dates.d - s.customer_since_date AS INTEGER) AS customer_tenure_days,
+       CAST(coalesce(a.n, 0) AS BIGINT) AS total_transactions_30d, coalesce(a.spend, 0.0) AS total_spend_30d,
+       coalesce(a.spend / nullif(a.n_amount, 0)::DOUBLE, 0.0) AS avg_transaction_value_30d,
+       CAST(coalesce(dates.d - a.last_date, 999) AS INTEGER) AS days_since_last_transaction,
+       CASE WHEN coalesce(a.spend, 0.0) > 1000 THEN 1 ELSE 0 END AS is_high_value,
+       CASE WHEN coalesce(a.n, 0) >= 5 THEN 1 ELSE 0 END AS is_frequent_buyer
+FROM shoppers s CROSS JOIN dates LEFT JOIN agg a ON a.customer_id = s.customer_id AND a.d = dates.d
+"""

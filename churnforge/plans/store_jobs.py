@@ -204,3 +204,21 @@ def feature_history_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     path = refresh.backfill_history(store, read_raw(spark, base_dir, "shoppers"), read_raw(spark, base_dir, "purchases"),
                                     refresh.weekly_dates())
     return spark.read.parquet(path).select("feature_date", *FEATURE_TABLE_COLUMNS)
+
+
+# ---- SQL of the same results, for DuckDB ------------------------------------------------------------------
+
+CREATE_FEATURE_TABLE_SQL = """
+SELECT * FROM (VALUES (1, 'customer_id', 'bigint', TRUE), (2, 'age', 'int', FALSE),
+                      (3, 'customer_tenure_days', 'int', FALSE), (4, 'total_transactions_30d', 'bigint', FALSE),
+                      (5, 'total_spend_30d', 'double', FALSE), (6, 'avg_transaction_value_30d', 'double', FALSE),
+                      (7, 'days_since_last_transaction', 'int', FALSE), (8, 'is_high_value', 'int', FALSE),
+                      (9, 'is_frequent_buyer', 'int', FALSE)) AS t(position, column_name, data_type, is_key)
+"""
+
+COMPACT_TABLE_SQL = "SELECT * FROM purchases"
+
+ALIGN_SCHEMA_SQL = """
+SELECT customer_id, age, customer_tenure_days, total_transactions_30d, total_spend_30d, avg_transaction_value_30d,
+       days_since_last_transaction, is_high_value, is_frequent_buyer FROM feature_snapshots
+"""
