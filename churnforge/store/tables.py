@@ -109,7 +109,9 @@ class FeatureStore:
         """One row per table of the namespace: name, comment, declared key and column names in order."""
         rows = []
         for t in self.spark.catalog.listTables(self.namespace):
-            cols = [c.name for c in self.spark.catalog.listColumns(t.name, self.namespace)]
+            if t.isTemporary:
+                continue
+            cols = [c.name for c in self.spark.catalog.listColumns(f"{self.namespace}.{t.name}")]
             rows.append((t.name, t.description, self.primary_key(t.name), cols))
         schema = "table_name string, comment string, primary_key array<string>, columns array<string>"
         return self.spark.createDataFrame(rows, schema)
