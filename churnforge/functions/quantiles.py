@@ -44,11 +44,14 @@ def exact_percentiles(
         gkeys = keys
 
     hist = base.groupBy(*gkeys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    fracs = [i / buckets for i in range(1, buckets)]
-    bounds = hist.groupBy(*gkeys).agg(F.percentile_approx("_v", fracs, 10_000).alias("_bounds"))
-    binned = hist.join(bounds, gkeys).select(
-        *gkeys, "_v", "_c", F.size(F.filter("_bounds", lambda b: b < F.col("_v"))).alias("_b")
-    )
+    if buckets > 1:
+        fracs = [i / buckets for i in range(1, buckets)]
+        bounds = hist.groupBy(*gkeys).agg(F.percentile_approx("_v", fracs, 10_000).alias("_bounds"))
+        binned = hist.join(bounds, gkeys).select(
+            *gkeys, "_v", "_c", F.size(F.filter("_bounds", lambda b: b < F.col("_v"))).alias("_b")
+        )
+    else:
+        binned = hist.withColumn("_b", F.lit(0))
 
     per_bucket = binned.groupBy(*gkeys, "_b").agg(F.sum("_c").alias("_bc"))
     running = Window.partitionBy(*gkeys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

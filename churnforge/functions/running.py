@@ -43,11 +43,14 @@ def running_sums_before(
     else:
         gkeys = keys
     v = _numeric(F.col(order_col), df.schema[order_col].dataType)
-    fracs = [i / buckets for i in range(1, buckets)]
-    bounds = data.groupBy(*gkeys).agg(F.percentile_approx(v, fracs, 10_000).alias("_bounds"))
-    binned = data.join(bounds, gkeys).withColumn(
-        "_b", F.size(F.filter("_bounds", lambda b: b < _numeric(F.col(order_col), df.schema[order_col].dataType)))
-    ).drop("_bounds")
+    if buckets > 1:
+        fracs = [i / buckets for i in range(1, buckets)]
+        bounds = data.groupBy(*gkeys).agg(F.percentile_approx(v, fracs, 10_000).alias("_bounds"))
+        binned = data.join(bounds, gkeys).withColumn(
+            "_b", F.size(F.filter("_bounds", lambda b: b < _numeric(F.col(order_col), df.schema[order_col].dataType)))
+        ).drop("_bounds")
+    else:
+        binned = data.withColumn("_b", F.lit(0))
     per_bucket = binned.groupBy(*gkeys, "_b").agg(*[F.sum(c).alias(f"_bt_{c}") for c in sum_cols])
     prior = Window.partitionBy(*gkeys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*gkeys)
