@@ -225,3 +225,12 @@ pts AS (
 )
 SELECT customer_id, CAST(least(greatest(h, 0), 95) AS DOUBLE) / 100 AS churn_risk_score FROM pts
 """
+
+CHURN_LABEL_DRAW_SQL = f"""
+WITH scores AS ({CHURN_RISK_SCORE_SQL.strip()})
+SELECT customer_id,
+       CAST(((('0x' || substr(md5(concat_ws('|', '42', 'churn_label', CAST(customer_id AS VARCHAR))), 1, 13))::BIGINT + 0.5)
+             / 4503599627370496.0) < round(churn_risk_score, 3) AS INTEGER) AS churn_label,
+       round(churn_risk_score, 3) AS churn_probability
+FROM scores
+"""

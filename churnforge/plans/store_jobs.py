@@ -222,3 +222,9 @@ ALIGN_SCHEMA_SQL = """
 SELECT customer_id, age, customer_tenure_days, total_transactions_30d, total_spend_30d, avg_transaction_value_30d,
        days_since_last_transaction, is_high_value, is_frequent_buyer FROM feature_snapshots
 """
+
+LAND_RAW_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, "
+    f"{len(schema.fields) - (1 if name == 'shoppers' else 0)} AS column_count FROM {name}"
+    for name, schema in RAW_SCHEMAS.items()
+)

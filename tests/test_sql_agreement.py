@@ -74,6 +74,10 @@ CASES = [
     (store_jobs.incremental_feature_refresh, refresh.INCREMENTAL_FEATURE_REFRESH_SQL),
     (store_jobs.feature_history_backfill, refresh.FEATURE_HISTORY_BACKFILL_SQL),
     (stream_jobs.monitoring_checks, alerts.MONITORING_CHECKS_SQL),
+    (store_jobs.stratified_split, sampling.STRATIFIED_SPLIT_SQL),
+    (store_jobs.class_weights, sampling.CLASS_WEIGHTS_SQL),
+    (feature_jobs.churn_label_draw, features.CHURN_LABEL_DRAW_SQL),
+    (store_jobs.land_raw_tables, store_jobs.LAND_RAW_TABLES_SQL),
     (stream_jobs.snapshot_stream_publish, lookup.LATEST_SNAPSHOT_SQL),
     (stream_jobs.web_event_stream_ingest, event_ingest.FIRST_COPIES_SQL),
 ]
