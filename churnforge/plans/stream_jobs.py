@@ -19,14 +19,24 @@ from churnforge.streaming import event_ingest, log_monitoring, snapshot_publish
 from churnforge.streaming.sources import read_stream
 
 
-def monitoring_checks(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Run every monitoring check once; record raised alerts in the alert history and return them."""
+def _run_checks(spark: SparkSession, base_dir: str, as_of: str):
     store = new_store(spark, "monitoring")
     log_monitoring.ensure_tables(store)
     alerts, errors = evaluate_alerts(spark, feature_table(spark, base_dir, as_of), read_raw(spark, base_dir, "prediction_log"),
                                      read_raw(spark, base_dir, "endpoint_status"), as_of)
     store.append(log_monitoring.ALERT_HISTORY, history_rows(spark, alerts, errors))
-    return alerts
+    return store, alerts
+
+
+def monitoring_checks(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Run every monitoring check once; record raised alerts in the alert history and return them."""
+    return _run_checks(spark, base_dir, as_of)[1]
+
+
+def alert_history(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Run the checks once and read the alert history back, newest first."""
+    store, _ = _run_checks(spark, base_dir, as_of)
+    return store.read(log_monitoring.ALERT_HISTORY).drop("batch_id").orderBy(F.col("alert_ts").desc(), "severity", "message")
 
 
 def snapshot_stream_publish(spark: SparkSession, base_dir: str) -> DataFrame:
