@@ -18,7 +18,7 @@ def with_seasonal_multiplier(purchases: DataFrame) -> DataFrame:
 
 def promotion_calendar(purchases: DataFrame) -> DataFrame:
     """One row per date of the purchase span: fixed promotion day flag, purchases and promoted purchases."""
-    cur = current_purchases(purchases)
+    cur = current_purchases(purchases, ["transaction_date", "is_promotion"])
     daily = cur.groupBy(F.col("transaction_date").alias("calendar_date")).agg(
         F.count(F.lit(1)).alias("purchases"), count_if(F.col("is_promotion")).alias("promoted_purchases")
     )
@@ -39,7 +39,7 @@ def basket_totals(lines: DataFrame, products: DataFrame, purchases: DataFrame) -
     when its measured size is below the broadcast threshold. Lines are joined to their purchase on the nearly
     unique transaction id, so no hot key meets the shuffle.
     """
-    cur = current_purchases(purchases.where(F.col("transaction_id").isNotNull())).select(
+    cur = current_purchases(purchases.where(F.col("transaction_id").isNotNull()), ["transaction_date", "discount_applied"]).select(
         "transaction_id", "transaction_date", "discount_applied"
     )
     priced = distinct_rows(lines).join(

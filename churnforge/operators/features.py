@@ -28,6 +28,8 @@ FEATURE_COLUMNS = [
     "is_frequent_buyer",
 ]
 FEATURE_TABLE_COLUMNS = ["customer_id"] + FEATURE_COLUMNS
+# Purchase columns the features read; only these travel through the current-version shuffle.
+FEATURE_INPUTS = ["customer_id", "amount", "transaction_date"]
 
 # Thresholds of the two behaviour flags and the recency value of a customer who never purchased.
 HIGH_VALUE_SPEND = 1000
@@ -89,7 +91,7 @@ def customer_features(customers: DataFrame, purchases: DataFrame, as_of: str = D
     days up to ``as_of``. Missing aggregates become 0, 0.0, 0.0 and a recency of 999. Purchases of unknown
     or null customers drop out in the left join.
     """
-    current = purchases if already_current else current_purchases(purchases)
+    current = purchases if already_current else current_purchases(purchases, FEATURE_INPUTS)
     current = current.where(F.col("customer_id").isNotNull())
     window_start = None if window_days is None else F.date_sub(date_lit(as_of), int(window_days))
     aggregates = transaction_aggregates(current, window_start, as_of)
@@ -98,7 +100,7 @@ def customer_features(customers: DataFrame, purchases: DataFrame, as_of: str = D
 
 def recent_activity(customers: DataFrame, purchases: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = 60) -> DataFrame:
     """Per customer row: count and cent spend of current purchases dated on or after ``as_of - days``."""
-    recent = current_purchases(purchases).where(
+    recent = current_purchases(purchases, FEATURE_INPUTS).where(
         F.col("customer_id").isNotNull() & (F.col("transaction_date") >= F.date_sub(date_lit(as_of), days))
     )
     agg = recent.groupBy("customer_id").agg(

@@ -40,7 +40,7 @@ def customer_profile(customers: DataFrame) -> DataFrame:
 
 
 def transaction_profile(customers: DataFrame, purchases: DataFrame) -> DataFrame:
-    cur = current_purchases(purchases)
+    cur = current_purchases(purchases, ["amount", "transaction_date"])
     stats = cur.agg(
         F.count(F.lit(1)).alias("transactions"),
         count_if(F.col("amount") < 0).alias("negative_amounts"),
@@ -71,7 +71,7 @@ def label_summary(labels: DataFrame) -> DataFrame:
 
 def daily_metrics_rollup(purchases: DataFrame) -> DataFrame:
     """One row per calendar day from the first to the last purchase date, empty days included."""
-    cur = current_purchases(purchases)
+    cur = current_purchases(purchases, ["amount", "transaction_date"])
     daily = cur.groupBy(F.col("transaction_date").alias("date")).agg(
         F.count(F.lit(1)).alias("transaction_count"), money_sum("amount").alias("total_revenue")
     )
@@ -160,7 +160,7 @@ def _purchases_per_customer_day(current: DataFrame) -> DataFrame:
 
 
 def activity_coverage(customers: DataFrame, purchases: DataFrame) -> DataFrame:
-    buyers = current_purchases(purchases).where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    buyers = current_purchases(purchases, ["customer_id"]).where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     known = buyers.join(customers.select("customer_id"), "customer_id", "left_semi")
     out = attach_row(
         attach_row(customers.agg(F.count(F.lit(1)).alias("total_customers")),
@@ -199,7 +199,7 @@ def raw_data_rules(customers: DataFrame, purchases: DataFrame, as_of: str = DEFA
         count_if(_bad_age(F.col("age"))).alias("age_out_of_range"),
         count_if(F.col("customer_since_date") > as_of_d).alias("join_date_in_future"),
     )
-    cur = current_purchases(purchases)
+    cur = current_purchases(purchases, ["customer_id", "amount", "transaction_date"])
     purch = cur.agg(
         count_if(F.col("amount").isNull()).alias("amount_missing"),
         count_if((F.col("amount") < AMOUNT_RULE_MIN) | (F.col("amount") > AMOUNT_RULE_MAX)).alias("amount_out_of_range"),
@@ -227,7 +227,7 @@ def raw_data_quality_report(customers: DataFrame, purchases: DataFrame, labels:
         count_if(F.col("age").isNull()).alias("null_ages"),
         count_if(_bad_age(F.col("age"))).alias("bad_ages"),
     )
-    cur = current_purchases(purchases)
+    cur = current_purchases(purchases, ["customer_id", "amount", "transaction_date"])
     purch = cur.agg(
         F.count(F.lit(1)).alias("purchases"),
         count_if(F.col("amount") < 0).alias("negative_amounts"),

@@ -24,7 +24,7 @@ def customer_features_windowed(spark: SparkSession, base_dir: str, as_of: str =
 
 def transaction_aggregates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-customer count, spend, mean and latest date over all current purchases, unknown customers included."""
-    return feat.transaction_aggregates(current_purchases(read_raw(spark, base_dir, "purchases")))
+    return feat.transaction_aggregates(current_purchases(read_raw(spark, base_dir, "purchases"), feat.FEATURE_INPUTS))
 
 
 def recent_activity(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF, days: int = 60) -> DataFrame:

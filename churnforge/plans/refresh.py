@@ -205,9 +205,10 @@ def features_at_dates(customers: DataFrame, purchases: DataFrame, dates: Sequenc
     versions = purchases.withColumn("feature_date", F.explode(F.filter(
         date_list, lambda d: F.col("_change_timestamp") < F.timestamp_micros(F.unix_date(d).cast("long") * 86_400_000_000)
     )))
-    keyed = versions.where(F.col("transaction_id").isNotNull())
+    needed = ["feature_date", "_change_timestamp", "transaction_id", "customer_id", "amount", "transaction_date"]
+    keyed = versions.where(F.col("transaction_id").isNotNull()).select(*needed)
     current = latest_version(keyed, ["feature_date", "transaction_id"], "_change_timestamp").unionByName(
-        versions.where(F.col("transaction_id").isNull()).dropDuplicates()
+        versions.where(F.col("transaction_id").isNull()).dropDuplicates().select(*needed)
     ).where(F.col("customer_id").isNotNull())
     aggregates = current.groupBy("feature_date", "customer_id").agg(
         F.count("transaction_id").alias("transaction_count"),

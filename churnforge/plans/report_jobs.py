@@ -89,7 +89,7 @@ def daily_series_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def value_distribution(spark: SparkSession, base_dir: str, column: str = "channel") -> DataFrame:
     """Count, share and rank of each purchase channel."""
-    return profiling.value_distribution(current_purchases(read_raw(spark, base_dir, "purchases")), column)
+    return profiling.value_distribution(current_purchases(read_raw(spark, base_dir, "purchases"), [column]), column)
 
 
 def describe_columns(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -30,14 +30,20 @@ def latest_per_key(df: DataFrame, key: str | list[str], order_col: str) -> DataF
     return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
-def current_purchases(purchases: DataFrame) -> DataFrame:
-    """The current version of every purchase.
-
-    Non-null ids: latest ``_change_timestamp`` per id (one shuffle on the nearly unique id, so no hot key).
-    Null ids: every distinct row. The two branches never share a key, so a union is exact.
+def current_purchases(purchases: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The current version of every purchase, with ``columns`` (default: all) besides the id.
+
+    Non-null ids: latest ``_change_timestamp`` per id (one shuffle on the nearly unique id, so no hot key; a
+    per-partition top-1 runs before the shuffle). Only the requested columns travel through that shuffle: they
+    also break ties between distinct versions with the same change time, which the rule leaves open.
+    Null ids: every distinct row, compared on all columns (a small share of the feed). The two branches never
+    share a key, so a union is exact.
     """
-    keyed = latest_per_key(purchases.where(F.col("transaction_id").isNotNull()), "transaction_id", "_change_timestamp")
-    unkeyed = distinct_rows(purchases.where(F.col("transaction_id").isNull()))
+    keep = [c for c in purchases.columns if columns is None or c in columns or c in ("transaction_id", "_change_timestamp")]
+    keyed = latest_per_key(
+        purchases.where(F.col("transaction_id").isNotNull()).select(*keep), "transaction_id", "_change_timestamp"
+    )
+    unkeyed = distinct_rows(purchases.where(F.col("transaction_id").isNull())).select(*keep)
     return keyed.unionByName(unkeyed)
 
 
