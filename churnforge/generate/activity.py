@@ -19,6 +19,7 @@ from churnforge.functions.keyed_random import (
 )
 from churnforge.functions.numeric import round_half_up
 from churnforge.functions.running import running_sums_before
+from churnforge.functions.subquery import attach_row
 from churnforge.generate.customers import by_segment
 
 # Purchase count multiplier and mean amount per basic segment.
@@ -128,7 +129,7 @@ def gen_clickstream(customers: DataFrame, num_events: int = 1000, seed: int = 42
     indexed = number_rows(customers.select("customer_id"), ["customer_id"], "_idx")
     n_customers = indexed.agg(F.count(F.lit(1)).alias("_n"))
     now_ts = day_start(now) if isinstance(now, str) else F.lit(now)
-    events = spark.range(0, num_events).withColumnRenamed("id", "_i").join(n_customers, how="left").select(
+    events = attach_row(spark.range(0, num_events).withColumnRenamed("id", "_i"), n_customers).select(
         "_i",
         (F.floor(keyed_uniform(seed, "click_customer", "_i") * F.col("_n")) + 1).cast("long").alias("_idx"),
         (now_ts - F.make_interval(mins=keyed_int(seed, "click_minute", 0, 1440, "_i").cast("int"))).alias("event_ts"),

@@ -17,6 +17,7 @@ from churnforge.functions.keyed_random import (
 )
 from churnforge.functions.numeric import round_half_up
 from churnforge.functions.running import running_sums_before
+from churnforge.functions.subquery import attach_row
 from churnforge.generate.activity import GeneratorError, number_rows, repeat_rows
 from churnforge.generate.customers import by_segment
 
@@ -76,7 +77,7 @@ def weight_intervals(products: DataFrame, weight: F.Column, buckets_per_product:
 
 def pick_products(lines: DataFrame, spans: DataFrame, u_col: str) -> DataFrame:
     b = spans.select("_B").limit(1)
-    keyed = lines.join(b, how="left").withColumn("_bucket", F.floor(F.col(u_col) * F.col("_B")).cast("int")).drop("_B")
+    keyed = attach_row(lines, b).withColumn("_bucket", F.floor(F.col(u_col) * F.col("_B")).cast("int")).drop("_B")
     return keyed.join(spans.drop("_B"), "_bucket").where((F.col(u_col) >= F.col("_lo")) & (F.col(u_col) < F.col("_hi"))) \
         .drop("_bucket", "_lo", "_hi")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from churnforge.functions.calendar import SEASONAL_MULTIPLIERS, is_promotion_day, seasonal_multiplier
 from churnforge.functions.numeric import count_if, ratio
+from churnforge.functions.subquery import attach_row
 from churnforge.sources.purchases import CURRENT_PURCHASES_SQL, current_purchases, distinct_rows
 
 
@@ -72,7 +73,7 @@ def ab_test_lift(assignments: DataFrame, outcomes: DataFrame) -> DataFrame:
         F.max(F.when(F.col("variant") == "treatment", F.col("conversion_rate"))).alias("_t"),
         F.max(F.when(F.col("variant") == "control", F.col("conversion_rate"))).alias("_c"),
     ).select(F.when(F.col("_c") != 0, F.col("_t") / F.col("_c") - 1).alias("lift"))
-    return per_variant.join(rates, how="left").select(
+    return attach_row(per_variant, rates).select(
         "variant", "customers", "conversions", "conversion_rate", "mean_value", "lift"
     )
 

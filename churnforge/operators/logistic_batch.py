@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnforge.session import shared_dir
+
 
 def _design(pdf: pd.DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     x = pdf[list(features)].to_numpy(dtype=float)
@@ -68,8 +70,11 @@ def fit_many(data: DataFrame, features: Sequence[str], label: str, fold_col: str
 
     Returns an array of shape (problems, d + 1): coefficients followed by the intercept.
     """
+    shared_dir(data.sparkSession)
+    # the iterations re-read these rows many times: cut their lineage with a reliable checkpoint on shared
+    # storage and keep them cached, so a lost executor re-reads the checkpoint instead of recomputing features
     rows = data.select(*[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("int").alias("_y"),
-                       F.col(fold_col).cast("int").alias("_fold")).cache()
+                       F.col(fold_col).cast("int").alias("_fold")).checkpoint(eager=True).cache()
     hold = np.asarray(hold_out, dtype=int)
     c = np.asarray(c_values, dtype=float)
     caps = np.asarray(max_iter if max_iter is not None else [100] * len(c), dtype=int)

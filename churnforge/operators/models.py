@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnforge.functions.numeric import count_if, ratio
+from churnforge.functions.subquery import attach_row
 from churnforge.operators.features import FEATURE_COLUMNS
 from churnforge.operators.monitoring import roc_auc_by_group
 from churnforge.operators.sampling import latest_labels
@@ -42,7 +43,7 @@ def with_balanced_weights(df: DataFrame) -> DataFrame:
     """Attach n / (k * n_c) to each row, from the rows of ``df`` (a tiny class-count aggregate)."""
     counts = df.groupBy(LABEL).agg(F.count(F.lit(1)).alias("_nc"))
     totals = counts.agg(F.sum("_nc").alias("_n"), F.count(F.lit(1)).alias("_k"))
-    weights = counts.join(totals, how="left").select(LABEL, (F.col("_n") / (F.col("_k") * F.col("_nc"))).alias(WEIGHT))
+    weights = attach_row(counts, totals).select(LABEL, (F.col("_n") / (F.col("_k") * F.col("_nc"))).alias(WEIGHT))
     # one row per class: a size bound that holds at any data volume
     return df.join(F.broadcast(weights), LABEL)
 
@@ -119,4 +120,4 @@ def evaluate(scored: DataFrame) -> DataFrame:
         F.coalesce(F.try_divide(2 * precision * recall, precision + recall), zero).alias("f1"),
     )
     auc = roc_auc_by_group(scored.select(F.col("probability").alias("score"), F.col(LABEL).alias("label")), [])
-    return metrics.join(auc.select("roc_auc"), how="left")
+    return attach_row(metrics, auc.select("roc_auc"))

@@ -17,7 +17,7 @@ from churnforge.functions.dates import as_date, day_start, utc_date, utc_hour
 from churnforge.functions.numeric import count_if, ratio
 from churnforge.functions.quantiles import exact_percentiles
 from churnforge.functions.running import running_sums_before
-from churnforge.operators.quality import attach_row
+from churnforge.functions.subquery import attach_row
 
 # Serving thresholds: latency p95 (ms), error rate and relative change of the positive rate.
 LATENCY_P95_LIMIT_MS = 500

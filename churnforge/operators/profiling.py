@@ -14,7 +14,8 @@ from churnforge import DEFAULT_AS_OF
 from churnforge.functions.dates import date_lit
 from churnforge.functions.numeric import count_if, money_mean, money_sum, ratio
 from churnforge.functions.quantiles import exact_percentiles
-from churnforge.operators.quality import MAX_AGE, MIN_AGE, attach_row
+from churnforge.functions.subquery import attach_row
+from churnforge.operators.quality import MAX_AGE, MIN_AGE
 from churnforge.sources.purchases import CURRENT_PURCHASES_SQL, current_purchases, distinct_rows
 
 # Purchase amounts outside this range break the raw-data rules; above LARGE_AMOUNT a purchase is suspicious.

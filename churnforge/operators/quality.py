@@ -13,6 +13,7 @@ from churnforge import DEFAULT_AS_OF
 from churnforge.functions.dates import date_lit
 from churnforge.functions.numeric import count_if, ratio
 from churnforge.functions.quantiles import exact_percentiles
+from churnforge.functions.subquery import attach_row
 from churnforge.operators.features import CUSTOMER_FEATURES_SQL, FEATURE_COLUMNS
 
 # Age range accepted by validation, and the recency (days) beyond which a customer counts as stale.
@@ -24,11 +25,6 @@ class FeatureValidationError(ValueError):
     """Computed features break a write-gating rule."""
 
 
-def attach_row(one_row: DataFrame, other: DataFrame) -> DataFrame:
-    """Attach the columns of an at-most-one-row frame to a one-row frame (nulls when ``other`` is empty)."""
-    return one_row.join(other, how="left")
-
-
 def null_counts(features: DataFrame, key: str = "customer_id") -> DataFrame:
     """One row per non-key column: its position among them and its null count, from one aggregate."""
     cols = [c for c in features.columns if c != key]

@@ -113,7 +113,7 @@ def daily_feature_refresh(store: FeatureStore, customers: DataFrame, purchases:
         staged = spark.read.parquet(staged_path)
         raise_on_violation(validation_report(staged).collect())
         store.merge(FEATURE_TABLE, staged, ["customer_id"])
-        n = store.read(FEATURE_TABLE).join(staged.select("customer_id"), "customer_id", "left_semi").count()
+        n = staged.count()
     except FeatureValidationError as exc:
         log_run(store, run_id, started, 0, 0, "failed", str(exc))
         raise

@@ -45,7 +45,7 @@ def new_store(spark: SparkSession, purpose: str) -> FeatureStore:
 
 def land_tables(store: FeatureStore, spark: SparkSession, base_dir: str) -> list[tuple[str, int, int]]:
     """Read every raw table with its declared schema, convert NaN to null, drop the hidden customer segment,
-    overwrite the landed table, rewrite it into key-ordered files and refresh its statistics."""
+    overwrite the landed table with key-ordered files in one write, and refresh its statistics."""
     out = []
     for name in RAW_SCHEMAS:
         df = read_raw(spark, base_dir, name)
@@ -53,8 +53,8 @@ def land_tables(store: FeatureStore, spark: SparkSession, base_dir: str) -> list
             df = df.drop("segment")
         target = LANDED_NAME.get(name, name)
         store.create_table(target, df.schema, (), None)
-        store.overwrite(target, df)
-        store.compact(target, LANDING_ORDER[name])
+        store.overwrite(target, df, cluster_by=LANDING_ORDER[name])
+        store.analyze(target)
         out.append((name, store.read(target).count(), len(df.columns)))
     return out
 

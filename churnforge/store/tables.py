@@ -161,11 +161,17 @@ class FeatureStore:
         self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
         self._save_spec(name)
 
-    def overwrite(self, name: str, df: DataFrame, sort_by: Sequence[str] = ()) -> str:
-        """Replace all rows: write a complete new version, then switch readers to it in one step."""
+    def overwrite(self, name: str, df: DataFrame, sort_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> str:
+        """Replace all rows: write a complete new version, then switch readers to it in one step.
+
+        ``cluster_by`` range-partitions and sorts the rows by those columns, giving key-ordered files with tight
+        min/max statistics; ``sort_by`` only sorts within the existing partitions.
+        """
         path = self._new_version(name)
         out = df.select(*self.read(name).columns) if self.exists(name) else df
-        if sort_by:
+        if cluster_by:
+            out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+        elif sort_by:
             out = out.sortWithinPartitions(*sort_by)
         out.write.mode("errorifexists").parquet(path)
         self._switch(name, path)
@@ -206,5 +212,9 @@ class FeatureStore:
         path = self._new_version(name)
         current.repartitionByRange(files, *order_by).sortWithinPartitions(*order_by).write.mode("errorifexists").parquet(path)
         self._switch(name, path)
-        self.spark.sql(f"ANALYZE TABLE {self.qualified(name)} COMPUTE STATISTICS")
+        self.analyze(name)
         return path
+
+    def analyze(self, name: str) -> None:
+        """Refresh the table's size and row-count statistics used by the optimizer."""
+        self.spark.sql(f"ANALYZE TABLE {self.qualified(name)} COMPUTE STATISTICS")
