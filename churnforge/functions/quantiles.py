@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnforge.functions.subquery import attach_row
+
 _GLOBAL = "_grp"
 
 
@@ -46,8 +48,12 @@ def exact_percentiles(
     hist = base.groupBy(*gkeys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     if buckets > 1:
         fracs = [i / buckets for i in range(1, buckets)]
-        bounds = hist.groupBy(*gkeys).agg(F.percentile_approx("_v", fracs, 10_000).alias("_bounds"))
-        binned = hist.join(bounds, gkeys).select(
+        sketch = F.percentile_approx("_v", fracs, 10_000).alias("_bounds")
+        if keys:
+            with_bounds = hist.join(hist.groupBy(*gkeys).agg(sketch), gkeys)
+        else:
+            with_bounds = attach_row(hist, hist.agg(sketch))
+        binned = with_bounds.select(
             *gkeys, "_v", "_c", F.size(F.filter("_bounds", lambda b: b < F.col("_v"))).alias("_b")
         )
     else:

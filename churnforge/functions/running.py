@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnforge.functions.subquery import attach_row
+
 _GLOBAL = "_grp"
 
 
@@ -45,8 +47,12 @@ def running_sums_before(
     v = _numeric(F.col(order_col), df.schema[order_col].dataType)
     if buckets > 1:
         fracs = [i / buckets for i in range(1, buckets)]
-        bounds = data.groupBy(*gkeys).agg(F.percentile_approx(v, fracs, 10_000).alias("_bounds"))
-        binned = data.join(bounds, gkeys).withColumn(
+        sketch = F.percentile_approx(v, fracs, 10_000).alias("_bounds")
+        if keys:
+            with_bounds = data.join(data.groupBy(*gkeys).agg(sketch), gkeys)
+        else:
+            with_bounds = attach_row(data, data.agg(sketch))
+        binned = with_bounds.withColumn(
             "_b", F.size(F.filter("_bounds", lambda b: b < _numeric(F.col(order_col), df.schema[order_col].dataType)))
         ).drop("_bounds")
     else:

@@ -29,15 +29,18 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job tables (``spark.checkpoint.dir``).
 
-    On a cluster this setting names storage every executor can reach. Only when it is unset, as in
-    local tests, a fresh folder is made and registered as the checkpoint folder.
+    On a cluster this setting names storage every executor can reach, and it must be set. Only a local
+    session without it (tests, a laptop) gets a fresh temporary folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         configured = tempfile.mkdtemp(prefix="churnforge-")
         spark.conf.set("spark.checkpoint.dir", configured)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 
