@@ -110,5 +110,12 @@ def read_raw(spark: SparkSession, base_dir: str, name: str, verify: bool = True,
     return nan_to_null(df) if clean_nan else df
 
 
+def rows_to_frame(spark: SparkSession, rows, name: str, drop: tuple[str, ...] = ()) -> DataFrame:
+    """Load in-memory rows (tuples, dicts or a pandas frame) as a raw table with its declared schema;
+    NaN becomes null and ``drop`` removes columns that must not be landed (such as a hidden segment)."""
+    df = nan_to_null(spark.createDataFrame(rows, RAW_SCHEMAS[name]))
+    return df.drop(*drop) if drop else df
+
+
 def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
     return [read_raw(spark, base_dir, n) for n in names]
