@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"churnforge-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"churnforge-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     fn = jobs[args.job]
     kwargs = {}
     if args.as_of and "as_of" in inspect.signature(fn).parameters:
