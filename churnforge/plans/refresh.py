@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +24,6 @@ from churnforge.operators.features import (
 )
 from churnforge.operators.lookup import incremental_snapshot, latest_snapshot
 from churnforge.operators.quality import FeatureValidationError, raise_on_violation, validation_report
-from churnforge.sources.purchases import latest_per_key as latest_version
 from churnforge.store import FeatureStore
 
 FEATURE_TABLE = "customer_features"
@@ -200,18 +199,29 @@ def weekly_dates(first: str = "2025-10-05", last: str = "2025-12-28", step_days:
 def features_at_dates(customers: DataFrame, purchases: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
     """Features of every customer at each feature date, using only purchase rows that existed before it.
 
-    One plan for all dates: every purchase version is repeated for the dates after its change time, then the
-    current-version rule and the aggregates run with the feature date as an extra grouping key.
+    One plan for all dates. A single window over each transaction's versions finds when the next version
+    arrived, so each version knows the feature dates on which it is the current one; only then are rows
+    repeated per date, and they go straight into a partial aggregation per (date, customer). The shuffle
+    carries one copy of each purchase version and the per-(date, customer) aggregates, not one copy per date.
     """
     date_list = F.array(*[F.lit(d) for d in dates])
-    versions = purchases.withColumn("feature_date", F.explode(F.filter(
-        date_list, lambda d: F.col("_change_timestamp") < F.timestamp_micros(F.unix_date(d).cast("long") * 86_400_000_000)
+    cols = ["_change_timestamp", "transaction_id", "customer_id", "amount", "transaction_date"]
+
+    def cutoff(d):
+        return F.timestamp_micros(F.unix_date(d).cast("long") * 86_400_000_000)
+
+    order = [F.col("_change_timestamp").asc()] + [F.col(c).asc_nulls_first() for c in cols[2:]]
+    versions = purchases.where(F.col("transaction_id").isNotNull()).select(*cols).withColumn(
+        "_next", F.lead("_change_timestamp").over(Window.partitionBy("transaction_id").orderBy(*order))
+    )
+    keyed = versions.withColumn("feature_date", F.explode(F.filter(
+        date_list,
+        lambda d: (F.col("_change_timestamp") < cutoff(d)) & (F.col("_next").isNull() | (F.col("_next") >= cutoff(d))),
     )))
-    needed = ["feature_date", "_change_timestamp", "transaction_id", "customer_id", "amount", "transaction_date"]
-    keyed = versions.where(F.col("transaction_id").isNotNull()).select(*needed)
-    current = latest_version(keyed, ["feature_date", "transaction_id"], "_change_timestamp").unionByName(
-        versions.where(F.col("transaction_id").isNull()).dropDuplicates().select(*needed)
-    ).where(F.col("customer_id").isNotNull())
+    unkeyed = purchases.where(F.col("transaction_id").isNull()).dropDuplicates().select(*cols).withColumn(
+        "feature_date", F.explode(F.filter(date_list, lambda d: F.col("_change_timestamp") < cutoff(d)))
+    )
+    current = keyed.drop("_next").unionByName(unkeyed).where(F.col("customer_id").isNotNull())
     aggregates = current.groupBy("feature_date", "customer_id").agg(
         F.count("transaction_id").alias("transaction_count"),
         money_sum("amount").alias("total_amount"),
