@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,13 +108,11 @@ def daily_feature_refresh(store: FeatureStore, customers: DataFrame, purchases:
     run_id, started = uuid.uuid4().hex, time.time()
     staged_path = f"{store.root}/_staging/{run_id}"
     try:
-        written = Observation(f"staged_{run_id}")
-        customer_features(customers, purchases, as_of).observe(written, F.count(F.lit(1)).alias("rows")) \
-            .write.mode("errorifexists").parquet(staged_path)
+        customer_features(customers, purchases, as_of).write.mode("errorifexists").parquet(staged_path)
         staged = spark.read.parquet(staged_path)
         raise_on_violation(validation_report(staged).collect())
         store.merge(FEATURE_TABLE, staged, ["customer_id"])
-        n = int(written.get["rows"])
+        n = staged.count()
     except FeatureValidationError as exc:
         log_run(store, run_id, started, 0, 0, "failed", str(exc))
         raise

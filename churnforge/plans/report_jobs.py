@@ -7,13 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from churnforge import DEFAULT_AS_OF
 from churnforge.operators import commerce, profiling, quality
 from churnforge.operators.features import customer_features as _features
+from churnforge.session import run_dir
 from churnforge.sources.purchases import current_purchases
 from churnforge.sources.raw import read_raw
 
 
 def feature_table(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The customer feature table as computed at ``as_of``."""
-    return _features(read_raw(spark, base_dir, "shoppers"), read_raw(spark, base_dir, "purchases"), as_of)
+    """The customer feature table as computed at ``as_of``, written once to the shared folder.
+
+    Reports read the table several times (aggregates, quantile sketches, subqueries). Reading a written copy
+    keeps each of those a scan of one row per customer instead of a recomputation over the purchase feed,
+    and cuts the lineage, so a lost executor re-reads files rather than recomputing features.
+    """
+    path = run_dir(spark, "features")
+    _features(read_raw(spark, base_dir, "shoppers"), read_raw(spark, base_dir, "purchases"), as_of).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
