@@ -236,7 +236,10 @@ def backfill_history(store: FeatureStore, customers: DataFrame, purchases: DataF
     """Write dated feature snapshots partitioned by feature_date, replacing only the given dates."""
     path = f"{store.root}/{HISTORY_TABLE}"
     rows = features_at_dates(customers, purchases, dates)
-    rows.repartition("feature_date").sortWithinPartitions("customer_id").write.mode("overwrite") \
+    # range partitions over (date, customer) give balanced tasks, each writing a key-ordered slice of one or
+    # two dates, however many customers a date holds
+    rows.repartitionByRange("feature_date", "customer_id").sortWithinPartitions("feature_date", "customer_id") \
+        .write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy("feature_date").parquet(path)
     return path
 

@@ -26,6 +26,16 @@ def first_copies(batch: DataFrame) -> DataFrame:
     ).withColumn("event_date", utc_date("event_ts"))
 
 
+def _write_events(rows: DataFrame, table_path: str, mode: str) -> None:
+    """Write events into their date partitions. Range partitions over (date, event id) keep tasks balanced
+    even when one date holds most of a batch, and each task writes to one or two date folders."""
+    ordered = rows.repartitionByRange("event_date", "event_id").sortWithinPartitions("event_date", "event_id")
+    writer = ordered.write.mode(mode).partitionBy("event_date")
+    if mode == "overwrite":
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(table_path)
+
+
 def ingest_batch(spark: SparkSession, batch: DataFrame, table_path: str, staging_root: str) -> None:
     """Append the batch's events not yet in the table; replaying a batch appends nothing twice.
 
@@ -42,7 +52,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, table_path: str, staging
     except Exception:
         stored = None  # first batch: the table does not exist yet
     if stored is None:
-        incoming.write.mode("append").partitionBy("event_date").parquet(table_path)
+        _write_events(incoming, table_path, "append")
         incoming.unpersist()
         return
     known = stored.select("event_id", F.col("received_ts").alias("_stored_ts"))
@@ -54,9 +64,8 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, table_path: str, staging
         replaced = first_copies(current.select(*EVENT_COLUMNS).unionByName(earlier.select(*EVENT_COLUMNS)))
         staged = f"{staging_root}/{uuid.uuid4().hex}"
         replaced.write.mode("overwrite").parquet(staged)
-        spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("event_date").parquet(table_path)
-    fresh.write.mode("append").partitionBy("event_date").parquet(table_path)
+        _write_events(spark.read.parquet(staged), table_path, "overwrite")
+    _write_events(fresh, table_path, "append")
     incoming.unpersist()
 
 
