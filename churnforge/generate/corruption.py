@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnforge.functions.copies import count_copies, expand_copies
 from churnforge.functions.keyed_random import keyed_uniform
 from churnforge.functions.running import running_sums_before
 
@@ -41,13 +42,14 @@ def corrupt_customers(customers: DataFrame, rate: float = 0.02, seed: int = 42)
 
 
 def corrupt_purchases(purchases: DataFrame, rate: float = 0.02, seed: int = 42) -> DataFrame:
-    """floor(m x rate) random rows get amount = -|amount|. Rows are keyed by their content plus the position
-    among exact repeats, so the choice does not depend on file layout."""
+    """floor(m x rate) random rows get amount = -|amount|. Rows are keyed by their content plus a copy number
+    among exact repeats, so the choice does not depend on file layout. Copies are counted and re-expanded in
+    chunks, so a row repeated millions of times is numbered by many tasks."""
     m = purchases.count()
     k = int(m * rate + 1e-9)
     cols = purchases.columns
-    copy_no = F.row_number().over(Window.partitionBy(*cols).orderBy(*cols))
-    keyed = purchases.withColumn("_row_key", F.md5(F.to_json(F.struct(*cols)))).withColumn("_copy", copy_no)
+    slots = expand_copies(count_copies(purchases), "_copies", "_copy")
+    keyed = slots.withColumn("_row_key", F.md5(F.to_json(F.struct(*cols))))
     picked = _pick_exactly(keyed, k, seed, "negative_amount", ["_row_key", "_copy"])
     return picked.withColumn("amount", F.when(F.col("_picked"), -F.abs(F.col("amount"))).otherwise(F.col("amount"))) \
         .select(*cols)

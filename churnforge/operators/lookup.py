@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnforge.functions.copies import count_copies, expand_copies
 from churnforge.functions.dates import utc_date
 from churnforge.operators.features import CUSTOMER_FEATURES_SQL, FEATURE_COLUMNS
 from churnforge.sources.purchases import distinct_rows
@@ -74,7 +75,7 @@ def point_in_time_lookup(labels: DataFrame, history: DataFrame, feature_names: S
         "_day", _first_label_day(F.col("feature_ts"))
     )
     per_day = visible.groupBy("customer_id", "_day").agg(F.max(F.struct(*cols)).alias("_feat"))
-    label_days = labels.groupBy(*labels.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    label_days = count_copies(labels)
     stream = per_day.select("customer_id", "_day", F.lit(0).alias("_side"), "_feat",
                             F.lit(None).cast(label_days.schema["label_date"].dataType).alias("label_date"),
                             F.lit(None).cast("int").alias("churn_label"), F.lit(None).cast("long").alias("_copies")
@@ -85,7 +86,7 @@ def point_in_time_lookup(labels: DataFrame, history: DataFrame, feature_names: S
     )
     carry = Window.partitionBy("customer_id").orderBy("_day", "_side").rowsBetween(Window.unboundedPreceding, 0)
     matched = stream.select("*", F.last("_feat", ignorenulls=True).over(carry).alias("_asof")).where(F.col("_side") == 1)
-    expanded = matched.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))))
+    expanded = expand_copies(matched.select("customer_id", "label_date", "churn_label", "_asof", "_copies"))
     return expanded.select("customer_id", "label_date", "churn_label", *[F.col(f"_asof.{c}").alias(c) for c in cols])
 
 

@@ -122,3 +122,16 @@ def test_ks_p_value_series(spark):
     assert vals.a == 1.0
     assert vals.b == pytest.approx(0.26999967, abs=1e-7)
     assert vals.c < 1e-7
+
+
+def test_copies_round_trip_with_a_large_group(spark):
+    from churnforge.functions.copies import count_copies, expand_copies
+
+    rows = [(1, "a")] * 2500 + [(2, "b")] * 3 + [(3, None)]
+    df = spark.createDataFrame(rows, "k long, v string")
+    counted = count_copies(df)
+    assert sorted((r.k, r._copies) for r in counted.collect()) == [(1, 2500), (2, 3), (3, 1)]
+    back = expand_copies(counted, "_copies", "_i", chunk=700)
+    assert back.count() == len(rows)
+    numbered = sorted(r._i for r in back.where("k = 1").collect())
+    assert numbered == list(range(2500))
