@@ -32,16 +32,21 @@ def shared_dir(spark: SparkSession) -> str:
     On a cluster this setting names storage every executor can reach, and it must be set. Only a local
     session without it (tests, a laptop) gets a fresh temporary folder.
     """
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None  # sessions without a local SparkContext (remote clients) rely on the setting alone
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and context is not None:
+        configured = context.getCheckpointDir()
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        if not spark.sparkContext.master.startswith("local"):
+        master = context.master if context is not None else spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         configured = tempfile.mkdtemp(prefix="churnforge-")
         spark.conf.set("spark.checkpoint.dir", configured)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
