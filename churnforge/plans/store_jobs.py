@@ -35,7 +35,6 @@ LANDING_ORDER = {
     "job_runs": ["run_ts"],
     "endpoint_status": ["endpoint"],
 }
-LANDED_NAME = {"shoppers": "raw_customers"}
 
 
 def new_store(spark: SparkSession, purpose: str) -> FeatureStore:
@@ -51,7 +50,7 @@ def land_tables(store: FeatureStore, spark: SparkSession, base_dir: str) -> list
         df = read_raw(spark, base_dir, name)
         if name == "shoppers":
             df = df.drop("segment")
-        target = LANDED_NAME.get(name, name)
+        target = name
         store.create_table(target, df.schema, (), None)
         store.overwrite(target, df, cluster_by=LANDING_ORDER[name])
         store.analyze(target)
@@ -75,7 +74,7 @@ def create_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 TABLE_COMMENTS = {
-    "raw_customers": "Customers with age and join date; segment is not landed",
+    "shoppers": "Customers with age and join date; segment is not landed",
     "products": "Product catalog",
     "purchases": "Purchase change feed, one row per version of a transaction",
     "basket_lines": "Products in each purchase",
@@ -228,3 +227,20 @@ LAND_RAW_TABLES_SQL = " UNION ALL ".join(
     f"{len(schema.fields) - (1 if name == 'shoppers' else 0)} AS column_count FROM {name}"
     for name, schema in RAW_SCHEMAS.items()
 )
+
+
+def _describe_tables_sql() -> str:
+    rows = []
+    for name, schema in RAW_SCHEMAS.items():
+        cols = [f.name for f in schema.fields if not (name == "shoppers" and f.name == "segment")]
+        rows.append((name, TABLE_COMMENTS[name], [], cols))
+    rows.append((refresh.FEATURE_TABLE, refresh.FEATURE_DESCRIPTION, ["customer_id"], refresh.FEATURE_SCHEMA.names))
+
+    def arr(items):
+        return "CAST([" + ", ".join(f"'{i}'" for i in items) + "] AS VARCHAR[])"
+
+    values = ",\n       ".join(f"('{n}', '{c}', {arr(k)}, {arr(cols)})" for n, c, k, cols in rows)
+    return f"SELECT * FROM (VALUES {values}) AS t(table_name, comment, primary_key, columns)"
+
+
+DESCRIBE_TABLES_SQL = _describe_tables_sql()

@@ -78,6 +78,7 @@ CASES = [
     (store_jobs.class_weights, sampling.CLASS_WEIGHTS_SQL),
     (feature_jobs.churn_label_draw, features.CHURN_LABEL_DRAW_SQL),
     (store_jobs.land_raw_tables, store_jobs.LAND_RAW_TABLES_SQL),
+    (store_jobs.describe_tables, store_jobs.DESCRIBE_TABLES_SQL),
     (stream_jobs.snapshot_stream_publish, lookup.LATEST_SNAPSHOT_SQL),
     (stream_jobs.web_event_stream_ingest, event_ingest.FIRST_COPIES_SQL),
 ]
