@@ -74,8 +74,10 @@ def keyed_poisson(seed: int, purpose: str, mean: float | Column, *keys: str | Co
         r = F.coalesce(acc["r"], F.when(u <= c, k))
         return F.struct(k.alias("k"), p.alias("p"), c.alias("c"), r.alias("r"))
 
-    # stop growing once the answer is known or the tail is exhausted
-    out = F.aggregate(F.sequence(F.lit(1), F.lit(max_k)), init, step)
+    # steps per row: up to lambda + 10 sqrt(lambda) + 10, beyond which the tail probability is far below the
+    # resolution of the uniform draw, capped at max_k
+    steps = F.least(F.ceil(lam + F.lit(10.0) * F.sqrt(lam) + F.lit(10.0)), F.lit(max_k)).cast("int")
+    out = F.aggregate(F.sequence(F.lit(1), steps), init, step)
     return F.coalesce(out["r"], out["k"]).cast("long")
 
 
