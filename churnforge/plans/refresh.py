@@ -241,9 +241,22 @@ def backfill_history(store: FeatureStore, customers: DataFrame, purchases: DataF
     rows.repartitionByRange("feature_date", "customer_id").sortWithinPartitions("feature_date", "customer_id") \
         .write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy("feature_date").parquet(path)
+    register_history(store, path)
     return path
 
 
+def register_history(store: FeatureStore, path: str) -> None:
+    """Expose the history folder as a date-partitioned catalog table and pick up new date partitions."""
+    name = store.qualified(HISTORY_TABLE)
+    if not store.exists(HISTORY_TABLE):
+        store.spark.sql(
+            f"CREATE TABLE {name} USING parquet PARTITIONED BY (feature_date) LOCATION '{path}' "
+            "COMMENT 'Dated customer feature snapshots' TBLPROPERTIES ('primary_key'='customer_id,feature_date')"
+        )
+    store.spark.catalog.recoverPartitions(f"{store.namespace}.{HISTORY_TABLE}")
+    store.spark.sql(f"REFRESH TABLE {name}")
+
+
 def online_publish(store: FeatureStore, history: DataFrame, mode: str = "full") -> DataFrame:
     """Publish the latest feature row per customer, fully or incrementally, and record the sync."""
     spark = store.spark

@@ -142,6 +142,9 @@ def test_backfill_replaces_only_given_dates(spark, scratch, data_root):
     refresh.backfill_history(store, customers.limit(3), purchases, [dates[0]])
     hist = spark.read.parquet(path)
     assert hist.where(F.col("feature_date") == dates[0]).count() == 3
+    by_name = store.read(refresh.HISTORY_TABLE)
+    assert by_name.count() == hist.count()
+    assert by_name.where(F.col("feature_date") == dates[0]).count() == 3
     assert rows_of(hist.where(F.col("feature_date") != dates[0])) == untouched
 
 
