@@ -250,7 +250,7 @@ def register_history(store: FeatureStore, path: str) -> None:
     name = store.qualified(HISTORY_TABLE)
     if not store.exists(HISTORY_TABLE):
         store.spark.sql(
-            f"CREATE TABLE {name} USING parquet PARTITIONED BY (feature_date) LOCATION '{path}' "
+            f"CREATE TABLE {name} USING parquet LOCATION '{path}' "
             "COMMENT 'Dated customer feature snapshots' TBLPROPERTIES ('primary_key'='customer_id,feature_date')"
         )
     store.spark.catalog.recoverPartitions(f"{store.namespace}.{HISTORY_TABLE}")
