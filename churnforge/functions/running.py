@@ -72,3 +72,18 @@ def running_sums_before(
         *[F.col(f"{c}_total") for c in sum_cols],
     )
     return out.drop(_GLOBAL) if not keys else out
+
+
+def ordered_positions(df: DataFrame, first: str, second: str, name: str, buckets: int = 128) -> DataFrame:
+    """0-based position of each row in the order (first, second), for rows unique per (first, second).
+
+    Rows before the row's ``first`` value come from running sums over one row per distinct ``first`` value;
+    the rank inside that value comes from running sums per value, bucketed on ``second``. A value of
+    ``first`` shared by a large share of the rows is therefore ranked by many tasks.
+    """
+    per_value = df.groupBy(first).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = running_sums_before(per_value, [], first, ["_n"], buckets).select(first, "_n_before")
+    within = running_sums_before(df.withColumn("_one", F.lit(1)), [first], second, ["_one"], buckets)
+    return within.join(offsets, first).withColumn(name, F.col("_n_before") + F.col("_one_before")).drop(
+        "_one", "_one_before", "_one_total", "_n_before"
+    )

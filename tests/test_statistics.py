@@ -135,3 +135,14 @@ def test_copies_round_trip_with_a_large_group(spark):
     assert back.count() == len(rows)
     numbered = sorted(r._i for r in back.where("k = 1").collect())
     assert numbered == list(range(2500))
+
+
+def test_ordered_positions_with_a_hot_first_value(spark):
+    from churnforge.functions.running import ordered_positions
+
+    rows = [(dt.date(2026, 1, 5), i) for i in range(900)] + [(dt.date(2026, 1, 2), 5000 + i) for i in range(40)]
+    rows += [(dt.date(2026, 2, 1), 7)]
+    df = spark.createDataFrame(rows, "d date, id long")
+    got = {(r.d, r.id): r.pos for r in ordered_positions(df, "d", "id", "pos", buckets=8).collect()}
+    want = {key: i for i, key in enumerate(sorted(rows))}
+    assert got == want
