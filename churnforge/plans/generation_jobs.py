@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnforge import DEFAULT_AS_OF
-from churnforge.generate import activity, catalog, corruption, customers
-from churnforge.operators.features import churn_label_draw
+from churnforge.generate import activity, catalog, corruption, customers, dataset
 from churnforge.session import run_dir
 from churnforge.sources.raw import read_raw
 
@@ -82,23 +81,5 @@ def gen_ab_test(spark: SparkSession, base_dir: str, seed: int = 42, as_of: str =
 def synthetic_dataset_build(spark: SparkSession, base_dir: str, seed: int = 42, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Generate a consistent set of customer, product, purchase, event and label tables sized like the given
     ones, write them, and report their row counts."""
-    out = run_dir(spark, "synthetic")
-    cust = customers.gen_customers(spark, _n(spark, base_dir), seed, as_of)
-    cust.write.parquet(f"{out}/customers")
-    cust = spark.read.parquet(f"{out}/customers")
-    activity.gen_transactions(cust, seed, as_of).write.parquet(f"{out}/transactions")
-    seg = customers.gen_segmented_customers(spark, _n(spark, base_dir), seed, as_of)
-    seg.write.parquet(f"{out}/segmented_customers")
-    seg = spark.read.parquet(f"{out}/segmented_customers")
-    catalog.gen_products(spark, _n(spark, base_dir, "products"), seed).write.parquet(f"{out}/products")
-    products = spark.read.parquet(f"{out}/products")
-    catalog.gen_seasonal_transactions(seg, products, seed, as_of).write.parquet(f"{out}/seasonal_transactions")
-    activity.gen_engagement_events(seg, seed, as_of).write.parquet(f"{out}/events")
-    tx = spark.read.parquet(f"{out}/transactions").selectExpr(
-        "transaction_id", "customer_id", "amount", "transaction_date", "CAST(NULL AS TIMESTAMP) AS _change_timestamp")
-    churn_label_draw(cust, tx, as_of, seed).write.parquet(f"{out}/labels")
-    activity.gen_daily_metrics(spark, 365, seed, as_of).write.parquet(f"{out}/daily_metrics")
-    names = ["customers", "transactions", "segmented_customers", "products", "seasonal_transactions", "events", "labels",
-             "daily_metrics"]
-    counts = [(name, spark.read.parquet(f"{out}/{name}").count()) for name in names]
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
+    size = dataset.DatasetSize(_n(spark, base_dir), 15, 365, _n(spark, base_dir, "products"))
+    return dataset.build_dataset(spark, run_dir(spark, "synthetic"), size, seed, as_of)

@@ -133,3 +133,14 @@ def test_corruption_counts_and_failing_validation(spark, data_root):
     assert neg.where(F.col("amount") < 0).count() == int(purchases.where(F.col("amount") > 0).count() * 0.02)
     with pytest.raises(FeatureValidationError):
         validate_features(customer_features(bad, purchases))
+
+
+def test_dataset_bundle_is_consistent(spark, scratch):
+    from churnforge.generate.dataset import PRESETS, DatasetSize, build_dataset
+
+    assert PRESETS["small"].customers == 1000 and PRESETS["large"].days == 730
+    counts = {r.table_name: r.rows for r in build_dataset(spark, f"{scratch}/d", DatasetSize(200, 5, 90, 50)).collect()}
+    assert counts["customers"] == 200 and counts["labels"] == 200 and counts["daily_metrics"] == 90
+    tx = spark.read.parquet(f"{scratch}/d/transactions")
+    known = spark.read.parquet(f"{scratch}/d/customers").select("customer_id")
+    assert tx.join(known, "customer_id", "left_anti").count() == 0
