@@ -21,22 +21,24 @@ MODEL_NAME = "churn_model"
 FOREST_NAME = "churn_model_rf"
 
 
-def split_examples(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF, seed: int = 42):
+def split_examples(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF, seed: int = 42,
+                   features: DataFrame | None = None):
     """(train, test, n_excluded): eligible labelled customers split 80/20 by class."""
-    examples, excluded = models.eligible_examples(read_raw(spark, base_dir, "churn_labels"), feature_table(spark, base_dir, as_of))
+    features = features if features is not None else feature_table(spark, base_dir, as_of)
+    examples, excluded = models.eligible_examples(read_raw(spark, base_dir, "churn_labels"), features)
     examples = examples.cache()
     split = sampling.stratified_split(examples.select("customer_id", models.LABEL), seed=seed)
-    tagged = examples.join(split.select("customer_id", "split"), "customer_id")
+    tagged = examples.join(split.select("customer_id", "split"), "customer_id").cache()
     train = tagged.where(F.col("split") == "train").drop("split")
     test = tagged.where(F.col("split") == "test").drop("split")
     return train, test, excluded.count()
 
 
 def train_and_register(registry: ModelRegistry, spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF,
-                       seed: int = 42) -> tuple[DataFrame, int]:
+                       seed: int = 42, features: DataFrame | None = None) -> tuple[DataFrame, int]:
     """Fit the weighted logistic model on the training part, evaluate on the test part, save the model as a new
     version and append the run. Returns the one-row result and the model version."""
-    train, test, n_excluded = split_examples(spark, base_dir, as_of, seed)
+    train, test, n_excluded = split_examples(spark, base_dir, as_of, seed, features)
     settings = models.LogisticSettings()
     model = models.fit_logistic(train, settings)
     metrics = models.evaluate(models.churn_probability(model, test)).first().asDict()
@@ -167,7 +169,8 @@ def score_keys(registry: ModelRegistry, store: FeatureStore, keys: DataFrame, fe
 def score_batch(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Train and register a churn model, then score every customer by key with it."""
     registry = _registry(spark)
-    _, version = train_and_register(registry, spark, base_dir, as_of)
+    features = feature_table(spark, base_dir, as_of)
+    _, version = train_and_register(registry, spark, base_dir, as_of, features=features)
     keys = read_raw(spark, base_dir, "shoppers").select("customer_id")
-    return score_keys(registry, registry.store, keys, feature_table(spark, base_dir, as_of), MODEL_NAME, version)
+    return score_keys(registry, registry.store, keys, features, MODEL_NAME, version)
 
