@@ -48,7 +48,7 @@ class FeatureStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION '{self.root}/_namespace'")
 
     # ---- naming ---------------------------------------------------------------------------------------
     def qualified(self, name: str) -> str:
