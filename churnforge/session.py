@@ -21,6 +21,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="churnforge-warehouse-"))
         .config("spark.driver.memory", os.environ.get("CHURNFORGE_DRIVER_MEMORY", "8g"))
         .getOrCreate()
     )
