@@ -256,9 +256,15 @@ def raw_data_quality_report(customers: DataFrame, purchases: DataFrame, labels:
 PREVIEW_ORDER = ["transaction_date", "_change_timestamp", "transaction_id", "customer_id", "amount"]
 
 
-def preview_latest(purchases: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` newest purchase rows with their rank: a distributed top-k, then a window over k rows."""
+def preview_latest(purchases: DataFrame, k: int = 10, days: int | None = None) -> DataFrame:
+    """The ``k`` newest purchase rows with their rank: a distributed top-k, then a window over k rows.
+
+    With ``days``, only rows dated within ``days`` days of the newest purchase date are considered.
+    """
     order = [F.col(c).desc_nulls_last() for c in PREVIEW_ORDER]
+    if days is not None:
+        newest = purchases.agg(F.max("transaction_date").alias("d")).select("d").scalar()
+        purchases = purchases.where(F.col("transaction_date") >= F.date_sub(newest, days))
     top = purchases.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *purchases.columns)
 

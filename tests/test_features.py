@@ -127,3 +127,11 @@ def test_label_draw_is_layout_independent(spark):
     expected = sum(r.churn_probability for r in a)
     var = sum(r.churn_probability * (1 - r.churn_probability) for r in a)
     assert abs(total - expected) <= 4 * var ** 0.5
+
+
+def test_preview_latest_with_a_day_window(spark):
+    from churnforge.operators.profiling import preview_latest
+
+    p = purchases(spark, [(TS(2025, 1, 1), i, 1, 1.0, D(2025, 12, 31) - dt.timedelta(days=i)) for i in range(20)])
+    assert [r.transaction_id for r in preview_latest(p, 3).collect()] == [0, 1, 2]
+    assert [r.rank for r in preview_latest(p, 10, days=4).collect()] == [1, 2, 3, 4, 5]
