@@ -83,3 +83,21 @@ def test_mean_drift_edges(spark):
     assert r.current_mean is None and r.relative_change is None and r.drift_detected is None
     r = quality.mean_drift(features.fillna({"total_spend_30d": 5.0}), baseline_mean=0.0).first()
     assert r.relative_change is None
+
+
+def test_drifted_features_report_ranking(spark):
+    from pyspark.sql import functions as F
+
+    from churnforge.operators.drift import drifted_features_report
+
+    now = TS(2026, 1, 10)
+    rows = [(TS(2026, 1, 9), "b", 1.0, 2.0, 1.0, 0.3, 0.01, True),
+            (TS(2026, 1, 9), "a", 1.0, 2.0, 1.0, 0.3, 0.01, True),
+            (TS(2026, 1, 8), "c", 0.0, 2.0, None, 0.4, 0.001, True),
+            (TS(2026, 1, 8), "d", 1.0, 5.0, 4.0, 0.5, 0.001, True),
+            (TS(2026, 1, 9), "e", 1.0, 1.0, 0.0, 0.01, 0.9, False),
+            (TS(2025, 12, 1), "f", 1.0, 9.0, 8.0, 0.9, 0.0, True)]
+    log_df = spark.createDataFrame(rows, "check_ts timestamp, feature_name string, baseline_mean double, current_mean double, "
+                                         "drift_percentage double, ks_statistic double, p_value double, drift_detected boolean")
+    got = [(r.rank, r.feature_name) for r in drifted_features_report(log_df, F.lit(now)).orderBy("rank").collect()]
+    assert got == [(1, "d"), (2, "a"), (3, "b"), (4, "c")]
