@@ -135,3 +135,13 @@ def test_preview_latest_with_a_day_window(spark):
     p = purchases(spark, [(TS(2025, 1, 1), i, 1, 1.0, D(2025, 12, 31) - dt.timedelta(days=i)) for i in range(20)])
     assert [r.transaction_id for r in preview_latest(p, 3).collect()] == [0, 1, 2]
     assert [r.rank for r in preview_latest(p, 10, days=4).collect()] == [1, 2, 3, 4, 5]
+
+
+def test_rows_load_with_declared_schema(spark):
+    from churnforge.sources.raw import rows_to_frame
+
+    # made-up catalog rows; the NaN cost stands for a missing value from an upstream frame
+    rows = [(1, "p1", "Books", 10.0, float("nan"), 5), (2, "p2", "Toys", 20.0, 12.0, 7)]
+    df = rows_to_frame(spark, rows, "products", drop=("stock_quantity",))
+    assert "stock_quantity" not in df.columns
+    assert sorted((r.product_id, r.cost) for r in df.collect()) == [(1, None), (2, 12.0)]
