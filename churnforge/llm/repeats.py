@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnforge.llm.staging import discard, staged
 from churnforge.llm.suffixes import HashedText, repeated_windows
 from churnforge.llm.text import mixed
 from churnforge.session import run_dir
@@ -26,14 +27,16 @@ _BLOCK = 1 << 19
 _SPAN = "array<struct<start:long,end:long>>"
 
 
-def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first window, number of windows and lead (anchor minus first window) of each anchor of a text.
+def anchors(data: bytes) -> tuple[np.ndarray, ...]:
+    """Hash, hash of its context, first window, number of windows and lead (anchor minus first window) of each anchor of a
+    text. The context is the stretch that all its windows cover.
 
     Every window of ``WIDTH`` bytes belongs to exactly one anchor, which depends on the bytes of the window only."""
     found, grams = [], WIDTH - GRAM + 1
     for at in range(0, len(data) - WIDTH + 1, _BLOCK):
         piece = np.frombuffer(data, np.uint8)[at:at + _BLOCK + WIDTH - 1]
-        hashes = mixed(HashedText(piece, GRAM).hashes(np.arange(len(piece) - GRAM + 1), GRAM))
+        text = HashedText(piece, GRAM)
+        hashes = mixed(text.hashes(np.arange(len(piece) - GRAM + 1), GRAM))
         keyed = hashes >> np.uint64(20) << np.uint64(20) | np.arange(len(hashes), dtype=np.uint64)
         windows = len(piece) - WIDTH + 1
         padded = np.full(-(-len(keyed) // grams) * grams, np.iinfo(np.uint64).max)
@@ -43,8 +46,10 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
         back = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
         picks = (np.minimum(back[:windows], onward[grams - 1:grams - 1 + windows]) & np.uint64((1 << 20) - 1)).astype(np.int64)
         first = np.flatnonzero(np.diff(picks, prepend=-1))
-        found.append((hashes[picks[first]].view(np.int64), first + at, np.diff(np.append(first, windows)), picks[first] - first))
-    return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 4
+        sizes = np.diff(np.append(first, windows))
+        contexts = mixed(text.hashes(first, sizes + WIDTH - 1) + sizes.astype(np.uint64))
+        found.append((hashes[picks[first]].view(np.int64), contexts.view(np.int64), first + at, sizes, picks[first] - first))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 5
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -65,24 +70,23 @@ def without(data: bytes, spans: list[tuple[int, int]]) -> bytes:
 
 
 def _scan(texts: pa.Array) -> pa.Array:
-    kinds = {"hash": pa.int64(), "start": pa.int64(), "n": pa.int32(), "lead": pa.int32()}
+    kinds = {"hash": pa.int64(), "context": pa.int64(), "start": pa.int64(), "n": pa.int32(), "lead": pa.int32()}
     offsets, parts = [0], []
     for text in texts:
         parts.append(anchors(text.as_py().encode("utf-8", "replace")))
         offsets.append(offsets[-1] + len(parts[-1][0]))
-    columns = [np.concatenate(x) for x in zip(*parts, strict=True)] if parts else [[]] * 4
+    columns = [np.concatenate(x) for x in zip(*parts, strict=True)] if parts else [[]] * 5
     values = pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds.values(), strict=True)], list(kinds))
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def _contexts(batches):
-    """The bytes of all windows of each suspect anchor."""
-    for batch in batches:
-        for text, row, rank, found in zip(*[batch.column(c) for c in ("body", "row", "rank", "anchors")], strict=True):
-            data, found = text.as_py().encode("utf-8", "replace"), found.as_py()
-            yield pa.RecordBatch.from_pydict({
-                "hash": [a["hash"] for a in found], "lead": pa.array([a["lead"] for a in found], pa.int32()), "rank": pa.array([rank.as_py()] * len(found), rank.type),
-                "row": [row.as_py()] * len(found), "start": [a["start"] for a in found], "context": [data[a["start"]:a["start"] + a["n"] + WIDTH - 1] for a in found]})
+def _contexts(texts: pa.Array, asked: pa.Array) -> pa.Array:
+    """The bytes of the context of each anchor asked for."""
+    out = []
+    for text, found in zip(texts, asked, strict=True):
+        data = text.as_py().encode("utf-8", "replace")
+        out.append([data[a["start"]:a["start"] + a["n"] + WIDTH - 1] for a in found.as_py()])
+    return pa.array(out, pa.list_(pa.binary()))
 
 
 def _sorted_groups(batches):
@@ -118,49 +122,45 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     the bytes outside the spans. Null counts as empty and as the largest id; rows with one id are ordered by
     an internal row number. Texts under 100 bytes lose nothing. Other columns are ignored.
     """
-    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "repeats")
-    body = F.coalesce(F.col(text), F.lit(""))
-    docs.select(F.col(key).alias("doc_id"), body.alias("body")).select(
+    folder, body = run_dir(docs.sparkSession, "repeats"), F.coalesce(F.col(text), F.lit(""))
+    rows = staged(docs.select(F.col(key).alias("doc_id"), body.alias("body")).select(
         "doc_id", F.octet_length("body").cast("long").alias("n_bytes"), F.sha2("body", 256).alias("digest"), F.monotonically_increasing_id().alias("row"),
-        F.arrow_udf(_scan, "array<struct<hash:long,start:long,n:int,lead:int>>")("body").alias("anchors")).write.parquet(f"{folder}/rows")
-    rows = spark.read.parquet(f"{folder}/rows")
+        F.arrow_udf(_scan, "array<struct<hash:long,context:long,start:long,n:int,lead:int>>")("body").alias("anchors")), f"{folder}/rows")
+    slim = rows.select("doc_id", "n_bytes", "digest", "row")
 
     # Of equal texts only the first can hold a window's first occurrence; all others are repeats from end to end.
     order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")
-    rows.groupBy("digest").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", F.col("first.row").alias("first")).write.parquet(f"{folder}/copied")
-    copies = rows.select("digest", "row").join(spark.read.parquet(f"{folder}/copied"), "digest").where("row <> first").select("row")
-    copies.write.parquet(f"{folder}/copies")
-    copies = spark.read.parquet(f"{folder}/copies")
-
-    found = rows.select("row", "anchors").join(copies, "row", "left_anti").select("row", F.explode("anchors").alias("anchor")).select("row", "anchor.*")
-    found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash").write.parquet(f"{folder}/shared")
-    found.join(spark.read.parquet(f"{folder}/shared"), "hash").groupBy("row").agg(
-        F.collect_list(F.struct("hash", "start", "n", "lead")).alias("anchors")).write.parquet(f"{folder}/suspects")
-    suspects = spark.read.parquet(f"{folder}/suspects").join(rows.select("row", "digest", F.col("doc_id").alias("rank")), "row")
-    texts = docs.select(body.alias("body")).withColumn("digest", F.sha2("body", 256)).join(suspects, "digest").dropDuplicates(["digest"])
-    texts.select("row", "rank", "body", "anchors").write.parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts")
-
-    texts.mapInArrow(_contexts, f"hash long, lead int, rank {texts.schema['rank'].dataType.simpleString()}, row long, start long, context binary").write.parquet(f"{folder}/contexts")
-    contexts, same = spark.read.parquet(f"{folder}/contexts"), ["hash", "lead", "context"]
-    place = F.struct(F.col("rank").isNull().alias("missing"), "rank", "row", "start")
-    contexts.groupBy(*same).agg(F.min(place).alias("first")).write.parquet(f"{folder}/distinct")
-    distinct = spark.read.parquet(f"{folder}/distinct")
-    whole = contexts.join(distinct, same).where((F.col("row") != F.col("first.row")) | (F.col("start") != F.col("first.start"))).select(
-        "row", "start", (F.col("start") + F.octet_length("context")).alias("end"))
-
-    crowds = distinct.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
-    crowded = distinct.join(crowds, "hash").select("hash", "lead", "context", "first", "n")
-    some = crowded.where(F.col("n") <= GROUP).select(F.struct("hash", F.lit(0).cast("long").alias("part")).alias("group"), "lead", "first", "context")
+    copied = staged(slim.groupBy("digest").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", F.col("first.row").alias("first")), f"{folder}/copied")
+    copies = staged(slim.join(copied, "digest").where("row <> first").select("row"), f"{folder}/copies")
+
+    # Anchors that occur again, and the first occurrence of each context among them.
+    found = rows.select("doc_id", "row", "anchors").join(copies, "row", "left_anti").select("doc_id", "row", F.explode("anchors").alias("anchor")).select("doc_id", "row", "anchor.*")
+    shared = staged(found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), f"{folder}/shared")
+    suspects, same = staged(found.join(shared, "hash"), f"{folder}/suspects"), ["hash", "context", "n", "lead"]
+    place = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row", "start")
+    distinct = staged(suspects.groupBy(*same).agg(F.min(place).alias("first"), F.count("*").alias("times")), f"{folder}/distinct")
+    again = suspects.join(distinct.where("times > 1"), same).where((F.col("row") != F.col("first.row")) | (F.col("start") != F.col("first.start")))
+    whole = staged(again.select("row", "start", (F.col("start") + F.col("n") + WIDTH - 1).alias("end")), f"{folder}/whole")
+    discard(docs.sparkSession, f"{folder}/suspects")
+
+    # Different contexts of one anchor may share some of their windows: fetch their bytes and sort them.
+    crowds = distinct.groupBy("hash").agg(F.count("*").alias("members")).where("members > 1")
+    asked = distinct.join(crowds, "hash").select("hash", "members", "n", "lead", "first", F.col("first.row").alias("row"), F.col("first.start").alias("start"))
+    asked = staged(asked.groupBy("row").agg(F.collect_list(F.struct("start", "n", "hash", "members", "lead", "first")).alias("asked")).join(slim.select("row", "digest"), "row").drop("row"), f"{folder}/asked")
+    texts = docs.select(body.alias("body")).withColumn("digest", F.sha2("body", 256))
+    fetched = texts.join(asked, "digest").dropDuplicates(["digest"]).select(
+        "asked", F.arrow_udf(_contexts, "array<binary>")("body", F.transform("asked", lambda a: F.struct(a["start"].alias("start"), a["n"].alias("n")))).alias("contexts"))
+    crowded = staged(fetched.select(F.explode(F.arrays_zip("asked", "contexts")).alias("x")).select("x.asked.hash", "x.asked.members", "x.asked.lead", "x.asked.first", F.col("x.contexts").alias("context")), f"{folder}/contexts")
+    some = crowded.where(F.col("members") <= GROUP).select(F.xxhash64("hash").alias("group"), "lead", "first", "context")
     window = F.substring(F.col("context"), F.col("i") + 1, F.lit(WIDTH))
-    many = crowded.where(F.col("n") > GROUP).select("*", F.explode(F.sequence(F.lit(0), F.octet_length("context") - WIDTH)).alias("i")).select(
-        F.struct("hash", (1 + F.pmod(F.xxhash64(window), F.col("n"))).alias("part")).alias("group"), (F.col("lead") - F.col("i")).alias("lead"),
-        F.struct("first.missing", "first.rank", "first.row", (F.col("first.start") + F.col("i")).alias("start")).alias("first"), window.alias("context"))
-    groups = some.union(many).select(F.xxhash64("group").alias("group"), "lead", "first", "context")
-    partly = groups.repartition("group").sortWithinPartitions("group", "first").select("group", "lead", "first.row", "first.start", "context").mapInArrow(
+    many = crowded.where(F.col("members") > GROUP).select("*", F.explode(F.sequence(F.lit(0), F.octet_length("context") - WIDTH)).alias("i")).select(
+        F.xxhash64("hash", F.pmod(F.xxhash64(window), F.col("members"))).alias("group"), (F.col("lead") - F.col("i")).alias("lead"),
+        F.struct("first.missing", "first.doc_id", "first.row", (F.col("first.start") + F.col("i")).alias("start")).alias("first"), window.alias("context"))
+    partly = some.union(many).repartition("group").sortWithinPartitions("group", "first").select("group", "lead", "first.row", "first.start", "context").mapInArrow(
         _sorted_groups, "row long, start long, end long")
 
-    whole.union(partly).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans")).write.parquet(f"{folder}/spans")
+    spans = whole.union(partly).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = staged(spans.join(slim.select("row", "digest"), "row"), f"{folder}/spans")
 
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
@@ -170,9 +170,9 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         return pa.array(out, pa.struct([("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept_sha256", pa.string())]))
 
     cut = F.arrow_udf(cut, f"struct<spans:{_SPAN},kept_sha256:string>")
-    texts.join(spark.read.parquet(f"{folder}/spans"), "row").select("row", cut("body", "spans").alias("cut")).write.parquet(f"{folder}/cuts")
+    cuts = staged(texts.join(spans, "digest").dropDuplicates(["digest"]).select("row", cut("body", "spans").alias("cut")), f"{folder}/cuts")
     everything = F.struct(F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end"))).alias("spans"), F.sha2(F.lit(""), 256).alias("kept_sha256"))
     nothing = F.struct(F.array().cast(_SPAN).alias("spans"), F.col("digest").alias("kept_sha256"))
-    judged = rows.select("doc_id", "n_bytes", "digest", "row").join(spark.read.parquet(f"{folder}/cuts"), "row", "left").join(copies.withColumn("copy", F.lit(True)), "row", "left")
+    judged = slim.join(cuts, "row", "left").join(copies.withColumn("copy", F.lit(True)), "row", "left")
     result = F.when(F.col("copy") & (F.col("n_bytes") >= WIDTH), everything).otherwise(F.coalesce("cut", nothing))
     return judged.select("doc_id", "n_bytes", result.alias("result")).select("doc_id", "n_bytes", "result.*")
