@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnforge.llm.staging import staged
 from churnforge.llm.text import SPACE_CLASS
 from churnforge.session import run_dir
 
@@ -76,30 +77,29 @@ def _grouped(docs: DataFrame, carried: list[str], key: str, text: str, hashed) -
     one group of texts if each chunk position holds one distinct chunk, which partial aggregation finds without
     gathering the group. Should texts differ, they are told apart by the numbers of their chunks.
     """
-    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "exact-duplicates")
-    source = F.struct(*[F.col(c) for c in carried])
-    body = normalised(F.col(text))
-    docs.select(source.alias("source"), body.alias("body")).select(
+    folder, same = run_dir(docs.sparkSession, "exact-duplicates"), ["print", "size"]
+    rows = staged(docs.select(F.struct(*[F.col(c) for c in carried]).alias("source"), normalised(F.col(text)).alias("body")).select(
         "source", hashed(F.col("body")).alias("print"), F.octet_length("body").alias("size"), F.sha2("body", 256).alias("text_sha256"),
-        F.monotonically_increasing_id().alias("row")).write.parquet(f"{folder}/rows")
-    rows, same = spark.read.parquet(f"{folder}/rows"), ["print", "size"]
-    rows.groupBy(*same).agg(F.count("*").alias("n")).where("n > 1").select(*same).write.parquet(f"{folder}/repeated")
-    suspects = rows.join(spark.read.parquet(f"{folder}/repeated"), same).select(*same, "row", normalised(F.col("source")[text]).alias("body"))
+        F.monotonically_increasing_id().alias("row")), f"{folder}/rows")
+    repeated = staged(rows.groupBy(*same).agg(F.count("*").alias("n")).where("n > 1").select(*same), f"{folder}/repeated")
+    suspects = rows.join(repeated, same).select(*same, "row", normalised(F.col("source")[text]).alias("body"))
 
     starts = F.sequence(F.lit(1), F.greatest(F.length("body"), F.lit(1)), F.lit(COMPARE_CHARS))
     chunks = suspects.select("*", F.explode(starts).alias("at")).select(*same, "row", "at", F.substring(F.col("body"), F.col("at"), F.lit(COMPARE_CHARS)).alias("chunk"))
     variants = chunks.groupBy(*same, "at", "chunk").agg(F.min("row").alias("variant"))
-    variants.groupBy(*same, "at").agg(F.count("*").alias("n")).where("n > 1").select(*same).distinct().write.parquet(f"{folder}/collisions")
-    unequal = chunks.join(spark.read.parquet(f"{folder}/collisions"), same)
-    numbers = unequal.groupBy(*same, "at", "chunk").agg(F.min("row").alias("variant"))
-    unequal.join(numbers, [*same, "at", "chunk"]).groupBy("row").agg(
-        F.to_json(F.sort_array(F.collect_list(F.struct("at", "variant")))).alias("version")).write.parquet(f"{folder}/versions")
-
-    told = rows.join(spark.read.parquet(f"{folder}/versions"), "row", "left").withColumn("version", F.coalesce("version", F.lit("")))
-    id_ = F.col("source")[key]
-    told.groupBy(*same, "version").agg(F.count("*").alias("group_size"), F.min(F.struct(id_.isNull().alias("missing"), id_.alias("id"), "row")).alias("first")).where(
-        "group_size > 1").write.parquet(f"{folder}/groups")
-    found = told.join(spark.read.parquet(f"{folder}/groups"), [*same, "version"], "left")
+    collisions = staged(variants.groupBy(*same, "at").agg(F.count("*").alias("n")).where("n > 1").select(*same).distinct(), f"{folder}/collisions")
+    versions = None
+    if not collisions.isEmpty():
+        unequal = chunks.join(collisions, same)
+        numbers = unequal.groupBy(*same, "at", "chunk").agg(F.min("row").alias("variant"))
+        versions = staged(unequal.join(numbers, [*same, "at", "chunk"]).groupBy("row").agg(
+            F.to_json(F.sort_array(F.collect_list(F.struct("at", "variant")))).alias("version")), f"{folder}/versions")
+
+    told = rows.join(versions, "row", "left") if versions is not None else rows.withColumn("version", F.lit(None).cast("string"))
+    told, id_ = told.withColumn("version", F.coalesce("version", F.lit(""))), F.col("source")[key]
+    first = F.min(F.struct(id_.isNull().alias("missing"), id_.alias("id"), "row"))
+    groups = staged(told.groupBy(*same, "version").agg(F.count("*").alias("group_size"), first.alias("first")).where("group_size > 1"), f"{folder}/groups")
+    found = told.join(groups, [*same, "version"], "left")
     alone = F.col("first").isNull()
     return found.select(
         "source", "text_sha256", F.when(alone, id_).otherwise(F.col("first.id")).alias("keep_id"),

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnforge.functions.subquery import attach_row
+from churnforge.llm.staging import staged
 from churnforge.llm.text import WORD_CLASS
 from churnforge.session import run_dir
 
@@ -62,16 +63,15 @@ def mix_sources(docs: DataFrame, levels: dict[str, Column], weights: dict[str, d
     repeated with id and text share one place in the order and are chosen together. Documents without words use no
     budget; they are chosen where they stand before the end of it.
     """
-    spark, names = docs.sparkSession, [f"level_{i}" for i in range(len(levels))]
+    names = [f"level_{i}" for i in range(len(levels))]
     leaf = [F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, c in zip(names, levels.values(), strict=True)]
     pick = F.xxhash64(F.lit(seed), F.col(key), F.col(text))
     place = F.xxhash64("epoch", "pick")
     piece = F.shiftrightunsigned(place, 64 - SLICE_BITS)
     # Unsigned order of the slices, signed order inside one: both are fixed orders of the hash.
-    folder = run_dir(spark, "mixing")
+    folder = run_dir(docs.sparkSession, "mixing")
     tokens = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD_CLASS + "+")), F.lit(0)).cast("long")
-    docs.select(*leaf, pick.alias("pick"), tokens.alias("tokens")).write.parquet(f"{folder}/tokens")
-    slim = spark.read.parquet(f"{folder}/tokens")
+    slim = staged(docs.select(*leaf, pick.alias("pick"), tokens.alias("tokens")), f"{folder}/tokens")
 
     supply = slim.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
     named = {n: weights.get(level, {}) for n, level in zip(names, levels, strict=True)}
@@ -79,8 +79,7 @@ def mix_sources(docs: DataFrame, levels: dict[str, Column], weights: dict[str, d
     epochs = (leaf_budgets(supply, names, named, share, max_epochs)
               .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1)))).where(spent > 0)
               .select(*names, "epoch", spent.alias("budget"), (spent >= F.col("tokens")).alias("whole")))
-    epochs.write.parquet(f"{folder}/epochs")
-    epochs = spark.read.parquet(f"{folder}/epochs")
+    epochs = staged(epochs, f"{folder}/epochs")
 
     by_leaf = Window.partitionBy(*names, "epoch")
     partly = slim.join(epochs.where(~F.col("whole")), names).withColumn("place", place).withColumn("slice", piece)
@@ -91,11 +90,11 @@ def mix_sources(docs: DataFrame, levels: dict[str, Column], weights: dict[str, d
     ahead = F.sum("tokens").over(by_leaf.orderBy("place")) - F.sum("tokens").over(Window.partitionBy(*names, "epoch", "place"))
     last = partly.join(cut_slice, [*names, "epoch", "slice"]).withColumn("ahead", F.col("before") + ahead).where(
         "ahead < budget").groupBy(*names, "epoch", "slice").agg(F.max("place").alias("last_place"))
-    epochs.join(last, [*names, "epoch"], "left").where("whole OR slice IS NOT NULL").groupBy(*names).agg(
-        F.collect_list(F.struct("epoch", "whole", "slice", "last_place")).alias("cuts")).write.parquet(f"{folder}/cuts")
+    cuts = staged(epochs.join(last, [*names, "epoch"], "left").where("whole OR slice IS NOT NULL").groupBy(*names).agg(
+        F.collect_list(F.struct("epoch", "whole", "slice", "last_place")).alias("cuts")), f"{folder}/cuts")
 
     kept = [c for c in docs.columns if c.lower() != "mix_epoch"]
     rows = docs.select(F.struct(*kept).alias("row"), *leaf, pick.alias("pick"))
-    used = rows.join(spark.read.parquet(f"{folder}/cuts"), names).select("row", "pick", F.explode("cuts").alias("cut")).select("row", "pick", "cut.*")
+    used = rows.join(cuts, names).select("row", "pick", F.explode("cuts").alias("cut")).select("row", "pick", "cut.*")
     inside = F.col("whole") | (piece < F.col("slice")) | ((piece == F.col("slice")) & (place <= F.col("last_place")))
     return used.where(inside).select(*[F.col("row")[c].alias(c) for c in kept], F.col("epoch").alias("mix_epoch"))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnforge.llm.components import connected_components
+from churnforge.llm.staging import staged
 from churnforge.llm.text import SPACE_CLASS, mixed, shingles
 from churnforge.session import run_dir
 
@@ -90,11 +91,9 @@ def _comparable(text: Column) -> Column:
 
 def _tested(pairs: DataFrame, stored: DataFrame, text: str, words: int, folder: str) -> DataFrame:
     """The pairs ``a, b`` of row numbers with the similarity of their texts."""
-    pairs.write.parquet(f"{folder}/asked")
-    pairs = pairs.sparkSession.read.parquet(f"{folder}/asked")
+    pairs = staged(pairs, f"{folder}/pairs")
     asked = pairs.select(F.col("a").alias("row")).union(pairs.select(F.col("b").alias("row"))).distinct()
-    stored.join(asked, "row").select("row", _comparable(F.col("source")[text]).alias("body")).write.parquet(f"{folder}/texts")
-    texts = pairs.sparkSession.read.parquet(f"{folder}/texts")
+    texts = staged(stored.join(asked, "row").select("row", _comparable(F.col("source")[text]).alias("body")), f"{folder}/texts")
     left, right = texts.toDF("a", "left"), texts.toDF("b", "right")
     return pairs.join(left, "a").join(right, "b").select("a", "b", _similarities(F.col("left"), F.col("right"), words).alias("similarity"))
 
@@ -108,52 +107,48 @@ def _links(nodes: DataFrame, stored: DataFrame, text: str, words: int, threshold
     spark = nodes.sparkSession
     members = nodes.select("node", F.explode("bands").alias("band"))
     crowded = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    members.join(crowded, "band").write.parquet(f"{folder}/members-0")
+    open_ = staged(members.join(crowded, "band"), f"{folder}/members-0")
     components = spark.createDataFrame([], "node long, component long")
     step, leaders, tested = 0, 1, None
-    while not (open_ := spark.read.parquet(f"{folder}/members-{step}")).isEmpty():
+    while not open_.isEmpty():
         here = f"{folder}/round-{step}"
         placed = open_.join(components, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
         slot = F.pmod(F.xxhash64("node"), F.lit(leaders))
-        lead = placed.groupBy("band", slot.alias("slot")).agg(F.min(F.struct("node", "component")).alias("lead")).select("band", "lead")
-        lead.write.parquet(f"{here}/leaders")
-        lead = spark.read.parquet(f"{here}/leaders")
+        lead = staged(placed.groupBy("band", slot.alias("slot")).agg(F.min(F.struct("node", "component")).alias("lead")).select("band", "lead"), f"{here}/leaders")
         pairs = placed.join(lead, "band").where("component <> lead.component").select(
             F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        _tested(pairs, stored, text, words, here).write.parquet(f"{folder}/tested/round={step}")
+        staged(_tested(pairs, stored, text, words, here), f"{folder}/tested/round={step}")
         tested = spark.read.parquet(f"{folder}/tested")
         components = connected_components(tested.where(F.col("similarity") >= threshold), f"{here}/components")
         left = open_.join(lead.select("band", F.col("lead.node").alias("node")), ["band", "node"], "left_anti").join(components, "node", "left").select(
             "band", "node", F.coalesce("component", "node").alias("component"))
         undone = left.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("band")
         step, leaders = step + 1, leaders * 16
-        left.join(undone, "band").select("node", "band").write.parquet(f"{folder}/members-{step}")
+        open_ = staged(left.join(undone, "band").select("node", "band"), f"{folder}/members-{step}")
     return components
 
 
 def _grouped(docs: DataFrame, carried: list[str], key: str, text: str, words: int, threshold: float, bands: int, rows: int) -> DataFrame:
     """Every row of ``docs`` as ``source`` (a struct of the carried columns), with its class."""
-    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "near-duplicates")
+    folder = run_dir(docs.sparkSession, "near-duplicates")
     keys = F.arrow_udf(lambda t: pa.array([band_keys(x, words, bands, rows) for x in t.to_pylist()], pa.list_(pa.int64())), "array<long>")
     row = F.monotonically_increasing_id()
-    docs.select(F.struct(*[F.col(c) for c in carried]).alias("source"), _comparable(F.col(text)).alias("body")).select(
+    stored = staged(docs.select(F.struct(*[F.col(c) for c in carried]).alias("source"), _comparable(F.col(text)).alias("body")).select(
         "source", keys("body").alias("bands"), row.alias("row"), F.sha2("body", 256).alias("same")).withColumn(
-        "same", F.when(F.col("bands").isNull(), F.col("row").cast("string")).otherwise(F.col("same"))).write.parquet(f"{folder}/rows")
-    stored = spark.read.parquet(f"{folder}/rows")
+        "same", F.when(F.col("bands").isNull(), F.col("row").cast("string")).otherwise(F.col("same"))), f"{folder}/rows")
 
     # Rows with the same text are one node, named by its smallest row number.
     id_ = F.col("source")[key]
-    stored.groupBy("same").agg(
+    nodes = staged(stored.groupBy("same").agg(
         F.min("row").alias("node"), F.first("bands").alias("bands"), F.count("*").alias("n"),
-        F.min(F.struct(id_.isNull().alias("missing"), id_.alias("id"), "row")).alias("first")).write.parquet(f"{folder}/nodes")
-    nodes = spark.read.parquet(f"{folder}/nodes")
+        F.min(F.struct(id_.isNull().alias("missing"), id_.alias("id"), "row")).alias("first")), f"{folder}/nodes")
     components = _links(nodes, stored, text, words, threshold, folder)
     labelled = nodes.select("same", "node", "n", "first").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     classes = labelled.groupBy("component").agg(F.sum("n").alias("class_size"), F.min("first").alias("first")).where("class_size > 1")
-    labelled.select("same", "component").join(classes, "component").drop("component").write.parquet(f"{folder}/classes")
-    found = stored.drop("bands").join(spark.read.parquet(f"{folder}/classes"), "same", "left")
+    classes = staged(labelled.select("same", "component").join(classes, "component").drop("component"), f"{folder}/classes")
+    found = stored.drop("bands").join(classes, "same", "left")
     alone = F.col("first").isNull()
     return found.select("source", F.when(alone, id_).otherwise(F.col("first.id")).alias("class_id"), F.coalesce("class_size", F.lit(1).cast("long")).alias("class_size"),
                         (alone | (F.col("first.row") == F.col("row"))).alias("kept"))
