@@ -8,8 +8,6 @@ few hundred darts that can still be earliest.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,6 +18,8 @@ from churnforge.llm.staging import staged
 from churnforge.llm.text import SPACE_CLASS, mixed, shingles
 from churnforge.session import run_dir
 
+#: Members above which a band is split after two rounds, and the bands and rows of the signature that splits it.
+CROWD, FINE = 64, (300, 20)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -68,20 +68,22 @@ def band_keys(text: str, words: int, bands: int, rows: int) -> list[int] | None:
     return keys.view(np.int64).tolist()
 
 
-@lru_cache(maxsize=8)
-def _distinct_shingles(text: str, words: int) -> np.ndarray:
-    return np.unique(shingles(text, words))
+def _bands(text: str, words: int, bands: int, rows: int) -> Column:
+    return F.arrow_udf(lambda t: pa.array([band_keys(x, words, bands, rows) for x in t.to_pylist()], pa.list_(pa.int64())), "array<long>")(text)
 
 
-def similarity(left: str, right: str, words: int = 5) -> float:
-    """Jaccard similarity of the two sets of shingles."""
-    a, b = _distinct_shingles(left, words), _distinct_shingles(right, words)
-    shared = len(np.intersect1d(a, b, assume_unique=True))
-    return shared / max(1, len(a) + len(b) - shared)
+def shingle_set(text: str, words: int = 5) -> bytes:
+    """The distinct shingles of a text as sorted 64-bit hashes."""
+    return np.unique(shingles(text, words)).tobytes()
 
 
-def _similarities(left: Column, right: Column, words: int) -> Column:
-    return F.arrow_udf(lambda a, b: pa.array([similarity(x.as_py(), y.as_py(), words) for x, y in zip(a, b, strict=True)], pa.float64()), "double")(left, right)
+def similarity(left: bytes, right: bytes) -> float:
+    """Jaccard similarity of two shingle sets."""
+    a, b = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
+    together = np.concatenate([a, b])
+    together.sort(kind="stable")
+    shared = np.count_nonzero(together[1:] == together[:-1])
+    return shared / max(1, len(together) - shared)
 
 
 def _comparable(text: Column) -> Column:
@@ -93,9 +95,25 @@ def _tested(pairs: DataFrame, stored: DataFrame, text: str, words: int, folder:
     """The pairs ``a, b`` of row numbers with the similarity of their texts."""
     pairs = staged(pairs, f"{folder}/pairs")
     asked = pairs.select(F.col("a").alias("row")).union(pairs.select(F.col("b").alias("row"))).distinct()
-    texts = staged(stored.join(asked, "row").select("row", _comparable(F.col("source")[text]).alias("body")), f"{folder}/texts")
+    sets = F.arrow_udf(lambda t: pa.array([shingle_set(x, words) for x in t.to_pylist()], pa.binary()), "binary")
+    texts = staged(stored.join(asked, "row").select("row", sets(_comparable(F.col("source")[text])).alias("shingles")), f"{folder}/texts")
+    compare = F.arrow_udf(lambda a, b: pa.array([similarity(x, y) for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)], pa.float64()), "double")
     left, right = texts.toDF("a", "left"), texts.toDF("b", "right")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", _similarities(F.col("left"), F.col("right"), words).alias("similarity"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", compare("left", "right").alias("similarity"))
+
+
+def _refined(members: DataFrame, stored: DataFrame, text: str, words: int, folder: str) -> DataFrame:
+    """Bands that still hold over ``CROWD`` members are replaced by those of a longer and more selective signature.
+
+    They hold texts that are alike, but mostly below the threshold, so that leaders connect few of them."""
+    crowds = members.groupBy("band").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).select("band")
+    crowded = staged(members.join(crowds, "band").select(F.col("node").alias("row")).distinct(), f"{folder}/crowded")
+    texts = stored.join(crowded, "row").select("row", _comparable(F.col("source")[text]).alias("body")).repartition(
+        int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions")), "row")  # few rows, but much work for each
+    finer = staged(texts.select(F.col("row").alias("node"), F.explode(_bands("body", words, *FINE)).alias("band")), f"{folder}/finer")
+    shared = finer.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    small = members.join(crowds, "band", "left_anti").select("node", "band")
+    return staged(small.union(finer.join(shared, "band").select("node", "band")), f"{folder}/refined")
 
 
 def _links(nodes: DataFrame, stored: DataFrame, text: str, words: int, threshold: float, folder: str) -> DataFrame:
@@ -119,24 +137,26 @@ def _links(nodes: DataFrame, stored: DataFrame, text: str, words: int, threshold
             F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        staged(_tested(pairs, stored, text, words, here), f"{folder}/tested/round={step}")
+        new = staged(_tested(pairs, stored, text, words, here), f"{folder}/tested/round={step}")
         tested = spark.read.parquet(f"{folder}/tested")
-        components = connected_components(tested.where(F.col("similarity") >= threshold), f"{here}/components")
+        if not new.where(F.col("similarity") >= threshold).isEmpty():
+            components = connected_components(tested.where(F.col("similarity") >= threshold), f"{here}/components")
         left = open_.join(lead.select("band", F.col("lead.node").alias("node")), ["band", "node"], "left_anti").join(components, "node", "left").select(
             "band", "node", F.coalesce("component", "node").alias("component"))
         undone = left.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("band")
-        step, leaders = step + 1, leaders * 16
+        step, leaders = step + 1, leaders * 8
         open_ = staged(left.join(undone, "band").select("node", "band"), f"{folder}/members-{step}")
+        if step == 2:
+            open_ = _refined(open_, stored, text, words, folder)
     return components
 
 
 def _grouped(docs: DataFrame, carried: list[str], key: str, text: str, words: int, threshold: float, bands: int, rows: int) -> DataFrame:
     """Every row of ``docs`` as ``source`` (a struct of the carried columns), with its class."""
     folder = run_dir(docs.sparkSession, "near-duplicates")
-    keys = F.arrow_udf(lambda t: pa.array([band_keys(x, words, bands, rows) for x in t.to_pylist()], pa.list_(pa.int64())), "array<long>")
     row = F.monotonically_increasing_id()
     stored = staged(docs.select(F.struct(*[F.col(c) for c in carried]).alias("source"), _comparable(F.col(text)).alias("body")).select(
-        "source", keys("body").alias("bands"), row.alias("row"), F.sha2("body", 256).alias("same")).withColumn(
+        "source", _bands("body", words, bands, rows).alias("bands"), row.alias("row"), F.sha2("body", 256).alias("same")).withColumn(
         "same", F.when(F.col("bands").isNull(), F.col("row").cast("string")).otherwise(F.col("same"))), f"{folder}/rows")
 
     # Rows with the same text are one node, named by its smallest row number.
