@@ -53,8 +53,8 @@ def keyed_int(seed: int, purpose: str, low: int | Column, high: int | Column, *k
     return (lo + F.floor(keyed_uniform(seed, purpose, *keys) * (hi - lo))).cast("long")
 
 
-def keyed_poisson(seed: int, purpose: str, mean: float | Column, *keys: str | Column, max_k: int = 400) -> Column:
-    """Poisson draw by inverting the CDF with a running product (exact for means well below ``max_k``).
+def keyed_poisson(seed: int, purpose: str, mean: float | Column, *keys: str | Column) -> Column:
+    """Poisson draw by inverting the CDF with a running product.
 
     The CDF terms are accumulated by an array ``aggregate`` inside one expression, so the draw stays a
     JVM-side column expression.
@@ -62,10 +62,12 @@ def keyed_poisson(seed: int, purpose: str, mean: float | Column, *keys: str | Co
     lam = (F.lit(mean) if not isinstance(mean, Column) else mean).cast("double")
     u = keyed_uniform(seed, purpose, *keys)
     # state: (k, pmf, cdf, result); result is fixed the first time cdf reaches u
-    init = F.struct(
-        F.lit(0).alias("k"), F.exp(-lam).alias("p"), F.exp(-lam).alias("c"),
-        F.when(u <= F.exp(-lam), F.lit(0)).alias("r"),
-    )
+    # for large means the sum starts ten deviations below the mean, with the first term from Stirling's series
+    first = F.when(lam < 400, 0).otherwise(F.floor(lam - 10 * F.sqrt(lam))).cast("int")
+    n = F.greatest(first, F.lit(1)).cast("double")
+    log_factorial = n * F.log(n) - n + F.log(2 * F.pi() * n) / 2 + 1 / (12 * n)
+    start = F.when(first == 0, F.exp(-lam)).otherwise(F.exp(n * F.log(lam) - lam - log_factorial))
+    init = F.struct(first.alias("k"), start.alias("p"), start.alias("c"), F.when(u <= start, first).alias("r"))
 
     def step(acc: Column, _x: Column) -> Column:
         k = acc["k"] + 1
@@ -75,8 +77,8 @@ def keyed_poisson(seed: int, purpose: str, mean: float | Column, *keys: str | Co
         return F.struct(k.alias("k"), p.alias("p"), c.alias("c"), r.alias("r"))
 
     # steps per row: up to lambda + 10 sqrt(lambda) + 10, beyond which the tail probability is far below the
-    # resolution of the uniform draw, capped at max_k
-    steps = F.least(F.ceil(lam + F.lit(10.0) * F.sqrt(lam) + F.lit(10.0)), F.lit(max_k)).cast("int")
+    # resolution of the uniform draw
+    steps = (F.ceil(lam + F.lit(10.0) * F.sqrt(lam) + F.lit(10.0)) - first).cast("int")
     out = F.aggregate(F.sequence(F.lit(1), steps), init, step)
     return F.coalesce(out["r"], out["k"]).cast("long")
 

@@ -55,7 +55,7 @@ def gen_transactions(customers: DataFrame, seed: int = 42, as_of: str = DEFAULT_
     mean_count = F.lit(float(base_count)) * by_segment(seg, PURCHASE_MULTIPLIER)
     per_customer = customers.select(
         "customer_id", "customer_since_date", "segment",
-        keyed_poisson(seed, "n_purchases", mean_count, "customer_id", max_k=200).alias("_n"),
+        keyed_poisson(seed, "n_purchases", mean_count, "customer_id").alias("_n"),
         (keyed_uniform(seed, "lapsed", "customer_id") < lapsed_share).alias("_lapsed"),
     )
     rows = repeat_rows(per_customer, "_n")
@@ -80,7 +80,7 @@ def gen_daily_metrics(spark: SparkSession, days: int = 365, seed: int = 42, as_o
     df = idx.withColumn("date", date)
     weekend = F.weekday("date") >= 5
     mean = F.lit(100.0) * (F.lit(1.0) + F.lit(0.2) * F.col("i") / F.lit(float(days))) * F.when(weekend, 1.3).otherwise(1.0)
-    counts = df.withColumn("transaction_count", keyed_poisson(seed, "daily_count", mean, "i", max_k=500))
+    counts = df.withColumn("transaction_count", keyed_poisson(seed, "daily_count", mean, "i"))
     revenue = F.col("transaction_count") * F.lit(200.0) * (F.lit(0.8) + F.lit(0.4) * keyed_uniform(seed, "daily_revenue", "i"))
     return counts.select(
         "date", F.col("transaction_count").cast("long"), round_half_up(revenue, 2).alias("total_revenue"),
@@ -102,7 +102,7 @@ def gen_engagement_events(customers: DataFrame, seed: int = 42, as_of: str = DEF
     mean = F.coalesce(by_segment(seg, EVENT_MEANS), F.lit(EVENT_MEAN_OTHER))
     per_customer = customers.select(
         "customer_id", "email_subscriber", "preferred_channel",
-        keyed_poisson(seed, "n_events", mean, "customer_id", max_k=300).alias("_n"),
+        keyed_poisson(seed, "n_events", mean, "customer_id").alias("_n"),
     )
     rows = repeat_rows(per_customer, "_n")
     u = keyed_uniform(seed, "event_type", "customer_id", "_k")

@@ -95,7 +95,7 @@ def gen_seasonal_transactions(customers: DataFrame, products: DataFrame, seed: i
     seg = F.col("segment")
     per_customer = customers.select(
         "customer_id", "customer_since_date", "segment", "preferred_channel",
-        keyed_poisson(seed, "n_seasonal", by_segment(seg, PURCHASES_BY_SEGMENT), "customer_id", max_k=200).alias("_n"),
+        keyed_poisson(seed, "n_seasonal", by_segment(seg, PURCHASES_BY_SEGMENT), "customer_id").alias("_n"),
         (keyed_uniform(seed, "churning", "customer_id") < CHURNING_SHARE).alias("_churning"),
     )
     txns = repeat_rows(per_customer, "_n")

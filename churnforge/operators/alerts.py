@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,28 +47,41 @@ HISTORY_STRUCT = T.StructType([
 CHANNELS = {"warning": ("email", "ml-team"), "critical": ("chat", "on-call"), "error": ("email", "ml-team")}
 
 
-def _checks(features: DataFrame, log: DataFrame, status: DataFrame, as_of: str, model_name: str, model_version: int,
+Source = DataFrame | Callable[[], DataFrame]
+
+
+def _loader(source: Source, keep: bool = False) -> Callable[[], DataFrame]:
+    """Load an input when a check first asks for it, so a missing table fails only the checks that need it."""
+    @cache
+    def load() -> DataFrame:
+        df = source() if callable(source) else source
+        return df.persist() if keep else df
+
+    return load
+
+
+def _checks(features: Callable[[], DataFrame], log: Callable[[], DataFrame], status: Callable[[], DataFrame], as_of: str, model_name: str, model_version: int,
             endpoint: str) -> dict[str, Callable[[], tuple[float | None, bool]]]:
     """Per rule: a function returning (metric value, fired)."""
 
     def completeness():
-        v = quality.feature_completeness(features).first()["completeness_rate"]
+        v = quality.feature_completeness(features()).first()["completeness_rate"]
         return v, v is not None and v < RULES["completeness_low"].threshold
 
     def staleness():
-        v = quality.freshness_summary(features).first()["stale_fraction"]
+        v = quality.freshness_summary(features()).first()["stale_fraction"]
         return v, v is not None and v > RULES["staleness_high"].threshold
 
     def latency():
-        v = monitoring.prediction_metrics(log, model_name, model_version, as_of=as_of).first()["p95_latency_ms"]
+        v = monitoring.prediction_metrics(log(), model_name, model_version, as_of=as_of).first()["p95_latency_ms"]
         return v, v is not None and v > RULES["latency_high"].threshold
 
     def drift():
-        row = monitoring.prediction_drift(log, as_of).first()
+        row = monitoring.prediction_drift(log(), as_of).first()
         return row["drift_percentage"], bool(row["drift_detected"]) if row["drift_detected"] is not None else False
 
     def endpoint_state():
-        rows = monitoring.endpoint_health(log, status, as_of).where(F.col("endpoint") == endpoint).collect()
+        rows = monitoring.endpoint_health(log(), status(), as_of).where(F.col("endpoint") == endpoint).collect()
         healthy = bool(rows[0]["healthy"]) if rows else False
         return 0.0, not healthy
 
@@ -75,28 +89,31 @@ def _checks(features: DataFrame, log: DataFrame, status: DataFrame, as_of: str,
             "prediction_drift": drift, "endpoint_unhealthy": endpoint_state}
 
 
-def evaluate_alerts(spark: SparkSession, features: DataFrame, log: DataFrame, status: DataFrame,
+def evaluate_alerts(spark: SparkSession, features: Source, log: Source, status: Source,
                     as_of: str = DEFAULT_AS_OF, model_name: str = "churn_model", model_version: int = 2,
                     endpoint: str = "churn-scoring-prod") -> tuple[DataFrame, list[tuple[str, str]]]:
-    """(fired alerts, failed checks as (rule, error)). A rule whose metric is null fires nothing."""
+    """(fired alerts, failed checks as (rule, error)). A rule whose metric is null fires nothing.
+
+    Inputs are DataFrames or functions that load them."""
     fired, errors = [], []
-    features = features.persist()
-    for name, check in _checks(features, log, status, as_of, model_name, model_version, endpoint).items():
+    table = _loader(features, keep=True)
+    for name, check in _checks(table, _loader(log), _loader(status), as_of, model_name, model_version, endpoint).items():
         try:
             value, hit = check()
         except Exception as exc:
-            errors.append((name, f"{type(exc).__name__}: {str(exc)[:500]}"))
+            errors.append((name, f"{type(exc).__name__}: {exc}"))
             continue
         if hit and value is not None:
             rule = RULES[name]
             fired.append((name, rule.severity, float(value), float(rule.threshold)))
-    features.unpersist()
+    if table.cache_info().currsize:
+        table().unpersist()
     return spark.createDataFrame(fired, ALERT_SCHEMA), errors
 
 
 def history_rows(spark: SparkSession, alerts: DataFrame, errors: list[tuple[str, str]], batch_id: int = -1) -> DataFrame:
     """Alert-history rows: time, channel, severity, message and recipients for each alert and failed check."""
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = dt.datetime.now(dt.timezone.utc)
     rows = []
     for a in alerts.collect():
         rule = RULES[a["rule"]]

@@ -110,7 +110,9 @@ def completeness_trend(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_
 
 
 def _monitoring_store(spark: SparkSession) -> FeatureStore:
-    return FeatureStore(spark, f"{shared_dir(spark)}/monitoring", namespace="churn_monitoring")
+    store = FeatureStore(spark, f"{shared_dir(spark)}/monitoring", namespace="churn_monitoring")
+    store.attach()  # tables of earlier sessions
+    return store
 
 
 def baseline_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -133,6 +135,5 @@ def ks_feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drifted_features_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Features flagged as drifted in the last seven days of the drift log, after one check run now."""
-    ks_feature_drift(spark, base_dir)
-    return drift.drifted_features_report(_monitoring_store(spark).read("feature_drift_log"))
+    """Features that one drift check, run and logged now, flags as drifted."""
+    return drift.drifted_features_report(ks_feature_drift(spark, base_dir))

@@ -18,12 +18,15 @@ from churnforge.functions.numeric import money_mean, money_sum
 from churnforge.operators.features import (
     CUSTOMER_FEATURES_SQL,
     FEATURE_COLUMNS,
+    FEATURE_INPUTS,
     FEATURE_TABLE_COLUMNS,
     customer_features,
     features_from_aggregates,
+    transaction_aggregates,
 )
 from churnforge.operators.lookup import incremental_snapshot, latest_snapshot
 from churnforge.operators.quality import FeatureValidationError, raise_on_violation, validation_report
+from churnforge.sources.purchases import current_purchases
 from churnforge.store import FeatureStore
 
 FEATURE_TABLE = "customer_features"
@@ -31,6 +34,7 @@ ONLINE_TABLE = "customer_features_online"
 RUN_LOG = "feature_computation_metrics"
 SYNC_LOG = "online_sync_log"
 WATERMARK = "feature_refresh_watermark"
+AGGREGATES = "customer_purchase_aggregates"
 HISTORY_TABLE = "customer_features_history"
 
 FEATURE_SCHEMA = T.StructType([
@@ -74,7 +78,7 @@ def log_run(store: FeatureStore, run_id: str, started: float, customers: int, fe
     """Append one run row; throughput is rows per second of wall time (0 for a zero duration)."""
     duration = max(time.time() - started, 0.0)
     rate = customers / duration if duration > 0 else 0.0
-    row = [(run_id, dt.datetime.fromtimestamp(started, dt.timezone.utc).replace(tzinfo=None), int(customers),
+    row = [(run_id, dt.datetime.fromtimestamp(started, dt.timezone.utc), int(customers),
             int(features), float(duration), float(rate), status, error)]
     store.append(RUN_LOG, store.spark.createDataFrame(row, RUN_LOG_SCHEMA))
 
@@ -83,7 +87,7 @@ def publish(store: FeatureStore, source: str = FEATURE_TABLE, target: str = ONLI
     """Copy the source table to the serving table and record the sync."""
     store.overwrite(target, store.read(source), sort_by=["customer_id"])
     store.append(SYNC_LOG, store.spark.createDataFrame(
-        [(target, "SUCCESS", dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], SYNC_LOG_SCHEMA))
+        [(target, "SUCCESS", dt.datetime.now(dt.timezone.utc))], SYNC_LOG_SCHEMA))
 
 
 @dataclass
@@ -135,55 +139,47 @@ def incremental_feature_refresh(store: FeatureStore, customers: DataFrame, purch
                                 as_of: str = DEFAULT_AS_OF) -> RunResult:
     """Refresh features from purchase rows whose change time is above the saved high-water mark.
 
-    Affected customers are recomputed from their full history up to the new mark (not by adding deltas), so
-    re-running after a stop neither loses nor double-counts rows. Untouched customers only have tenure and
-    recency moved to the new as-of date. The mark is saved after the merge succeeds.
+    The store keeps the purchase aggregates of every customer. Those of customers with changes are recomputed from
+    their full history up to the new mark (not by adding deltas), and all features are then derived from the current
+    customer rows and the aggregates at ``as_of``. A run stopped at any point can therefore be repeated, and new
+    customers, changed customer rows and a later date are taken up without reading old purchases.
     """
     spark = store.spark
     store.create_table(FEATURE_TABLE, STAMPED_SCHEMA, ["customer_id"], FEATURE_DESCRIPTION)
     store.create_table(WATERMARK, WATERMARK_SCHEMA, (), "High-water mark of processed purchase changes")
-    mark, old_as_of = _read_watermark(store)
-    run_id = uuid.uuid4().hex
+    mark, _ = _read_watermark(store)
     changed = purchases if mark is None else purchases.where(F.col("_change_timestamp") > F.lit(mark))
     new_mark = changed.agg(F.max("_change_timestamp")).first()[0]
-    now = F.current_timestamp()
-    if new_mark is None:
-        new_mark = mark
-        touched = None
-    visible = purchases.where(F.col("_change_timestamp") <= F.lit(new_mark)) if new_mark is not None else purchases.limit(0)
     if new_mark is not None:
-        # a correction may move a purchase to another customer: every customer that any version of a changed
-        # transaction belongs to is recomputed
-        changed_ids = changed.where(F.col("transaction_id").isNotNull()).select("transaction_id").distinct()
-        owners = visible.join(changed_ids, "transaction_id", "left_semi").select("customer_id")
-        touched = changed.select("customer_id").unionByName(owners).where(F.col("customer_id").isNotNull()).distinct()
-    table = store.read(FEATURE_TABLE)
-    moved = old_as_of is not None and as_date(as_of) != old_as_of
-    parts = []
-    if mark is None:
-        parts.append(customer_features(customers, visible, as_of).withColumn("_update_timestamp", now))
+        visible = purchases.where(F.col("_change_timestamp") <= F.lit(new_mark))
+        if mark is not None:
+            # a correction may move a purchase to another customer: every customer that any version of a changed
+            # transaction belongs to is recomputed
+            changed_ids = changed.where(F.col("transaction_id").isNotNull()).select("transaction_id").distinct()
+            owners = visible.join(changed_ids, "transaction_id", "left_semi").select("customer_id")
+            touched = changed.select("customer_id").unionByName(owners).where(F.col("customer_id").isNotNull()).distinct()
+            visible = visible.join(touched, "customer_id", "left_semi")
+        else:
+            touched = visible.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+        current = current_purchases(visible, FEATURE_INPUTS).where(F.col("customer_id").isNotNull())
+        update = touched.join(transaction_aggregates(current), "customer_id", "left").withColumn("_update_timestamp", F.current_timestamp())
+        path = f"{store.root}/_staging/{uuid.uuid4().hex}"
+        update.write.parquet(path)
+        update = spark.read.parquet(path)
+        store.create_table(AGGREGATES, update.schema, ["customer_id"], "Purchase aggregates per customer up to the high-water mark")
+        store.merge(AGGREGATES, update, ["customer_id"])
+    else:
+        new_mark = mark
+    if store.exists(AGGREGATES):
+        aggregates = store.read(AGGREGATES)
+        stamps = aggregates.select("customer_id", "_update_timestamp")
+        features = features_from_aggregates(customers, aggregates.drop("_update_timestamp"), as_of).join(stamps, "customer_id", "left")
     else:
-        if touched is not None:
-            recomputed = customer_features(customers.join(touched, "customer_id", "left_semi"),
-                                           visible.join(touched, "customer_id", "left_semi"), as_of)
-            parts.append(recomputed.withColumn("_update_timestamp", now))
-        if moved:
-            delta = (as_date(as_of) - old_as_of).days
-            rest = table if touched is None else table.join(touched, "customer_id", "left_anti")
-            rest = rest.join(customers.select("customer_id"), "customer_id", "left_semi")
-            shifted = rest.withColumn("customer_tenure_days", (F.col("customer_tenure_days") + delta).cast("int")) \
-                .withColumn("days_since_last_transaction",
-                            F.when(F.col("days_since_last_transaction") == 999, 999)
-                            .otherwise(F.col("days_since_last_transaction") + delta).cast("int"))
-            parts.append(shifted)
-    if parts:
-        update = parts[0]
-        for p in parts[1:]:
-            update = update.unionByName(p)
-        store.merge(FEATURE_TABLE, update.select(*STAMPED_SCHEMA.names), ["customer_id"])
-    store.append(WATERMARK, spark.createDataFrame(
-        [(new_mark, as_date(as_of), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], WATERMARK_SCHEMA))
-    return RunResult(run_id, "success", 0)
+        features = customer_features(customers, purchases.limit(0), as_of).withColumn("_update_timestamp", F.lit(None).cast("timestamp"))
+    features = features.withColumn("_update_timestamp", F.coalesce("_update_timestamp", F.current_timestamp()))
+    store.overwrite(FEATURE_TABLE, features.select(*STAMPED_SCHEMA.names), sort_by=["customer_id"])
+    store.append(WATERMARK, spark.createDataFrame([(new_mark, as_date(as_of), dt.datetime.now(dt.timezone.utc))], WATERMARK_SCHEMA))
+    return RunResult(uuid.uuid4().hex, "success", 0)
 
 
 def weekly_dates(first: str = "2025-10-05", last: str = "2025-12-28", step_days: int = 7) -> list[dt.date]:
@@ -272,7 +268,7 @@ def online_publish(store: FeatureStore, history: DataFrame, mode: str = "full")
     else:
         raise ValueError(f"unknown publish mode {mode!r}")
     store.append(SYNC_LOG, spark.createDataFrame(
-        [("online_snapshot", "SUCCESS", dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], SYNC_LOG_SCHEMA))
+        [("online_snapshot", "SUCCESS", dt.datetime.now(dt.timezone.utc))], SYNC_LOG_SCHEMA))
     return store.read("online_snapshot")
 
 

@@ -22,8 +22,8 @@ from churnforge.streaming.sources import read_stream
 def _run_checks(spark: SparkSession, base_dir: str, as_of: str):
     store = new_store(spark, "monitoring")
     log_monitoring.ensure_tables(store)
-    alerts, errors = evaluate_alerts(spark, feature_table(spark, base_dir, as_of), read_raw(spark, base_dir, "prediction_log"),
-                                     read_raw(spark, base_dir, "endpoint_status"), as_of)
+    alerts, errors = evaluate_alerts(spark, lambda: feature_table(spark, base_dir, as_of), lambda: read_raw(spark, base_dir, "prediction_log"),
+                                     lambda: read_raw(spark, base_dir, "endpoint_status"), as_of)
     store.append(log_monitoring.ALERT_HISTORY, history_rows(spark, alerts, errors))
     return store, alerts
 

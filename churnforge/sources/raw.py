@@ -62,10 +62,6 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-# Paths whose footer schema was already checked in this process (a check lists the table's files once).
-_VERIFIED: set[str] = set()
-
-
 class SchemaMismatch(ValueError):
     """A raw file whose columns or types differ from the declared schema."""
 
@@ -103,9 +99,8 @@ def read_raw(spark: SparkSession, base_dir: str, name: str, verify: bool = True,
     """
     declared = RAW_SCHEMAS[name]
     path = table_path(base_dir, name)
-    if verify and path not in _VERIFIED:
+    if verify:
         check_schema(name, spark.read.parquet(path).schema, declared)
-        _VERIFIED.add(path)
     df = spark.read.schema(declared).parquet(path)
     return nan_to_null(df) if clean_nan else df
 

@@ -48,7 +48,7 @@ class ModelRegistry:
         path = f"{self.store.root}/models/{name}/v{version}-{uuid.uuid4().hex[:8]}"
         model.write().save(path)
         row = [(name, version, path, list(features), lookup_table, lookup_key, input_schema.json(),
-                dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+                dt.datetime.now(dt.timezone.utc))]
         self.store.append(REGISTRY, self.store.spark.createDataFrame(row, REGISTRY_SCHEMA))
         return version
 
@@ -72,7 +72,7 @@ class ModelRegistry:
         run_id = uuid.uuid4().hex
         row = [(run_id, name, version, {k: str(v) for k, v in params.items()},
                 {k: (None if v is None else float(v)) for k, v in metrics.items()},
-                {k: float(v) for k, v in importances.items()}, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+                {k: float(v) for k, v in importances.items()}, dt.datetime.now(dt.timezone.utc))]
         self.store.append(RUNS, self.store.spark.createDataFrame(row, RUNS_SCHEMA))
         return run_id
 

@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Size of the files that compaction writes.
+FILE_BYTES = 256 << 20
+
+
 class KeyViolation(ValueError):
     """A source frame with null or repeated key values."""
 
@@ -202,13 +206,14 @@ class FeatureStore:
         return self.overwrite(name, merged, sort_by=keys)
 
     def compact(self, name: str, order_by: Sequence[str], target_files: int | None = None) -> str:
-        """Rewrite into fewer files, range-partitioned and sorted by ``order_by``, then refresh statistics.
+        """Rewrite into files of about ``FILE_BYTES``, range-partitioned and sorted by ``order_by``, then refresh statistics.
 
         Rows are unchanged. The new files carry tight min/max statistics per column, so later filters on the
         order columns skip whole row groups.
         """
         current = self.read(name)
-        files = target_files or max(1, len(current.inputFiles()) // 4)
+        size = int(str(current._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        files = target_files or max(1, -(-size // FILE_BYTES))
         path = self._new_version(name)
         current.repartitionByRange(files, *order_by).sortWithinPartitions(*order_by).write.mode("errorifexists").parquet(path)
         self._switch(name, path)

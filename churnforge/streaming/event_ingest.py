@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +50,9 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, table_path: str, staging
         return
     try:
         stored = spark.read.parquet(table_path).where(F.col("event_date").isin(dates))
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         stored = None  # first batch: the table does not exist yet
     if stored is None:
         _write_events(incoming, table_path, "append")
@@ -63,6 +66,8 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, table_path: str, staging
         current = spark.read.parquet(table_path).where(F.col("event_date").isin(redo_dates))
         replaced = first_copies(current.select(*EVENT_COLUMNS).unionByName(earlier.select(*EVENT_COLUMNS)))
         staged = f"{staging_root}/{uuid.uuid4().hex}"
+        fresh.write.parquet(f"{staged}-new")  # compared with the stored events before their files are replaced
+        fresh = spark.read.parquet(f"{staged}-new")
         replaced.write.mode("overwrite").parquet(staged)
         _write_events(spark.read.parquet(staged), table_path, "overwrite")
     _write_events(fresh, table_path, "append")
@@ -70,13 +75,13 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, table_path: str, staging
 
 
 def run_event_ingest(spark: SparkSession, stream: DataFrame, table_path: str, checkpoint: str,
-                     interval: str | None = None, available_now: bool = True):
+                     interval: str | None = None):
     """Start the ingest stream; returns the streaming query."""
     staging_root = f"{table_path.rstrip('/')}_staging"
     writer = stream.writeStream.foreachBatch(lambda df, i: ingest_batch(spark, df, table_path, staging_root)).option(
         "checkpointLocation", checkpoint
     )
-    writer = writer.trigger(availableNow=True) if available_now or not interval else writer.trigger(processingTime=interval)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.start()
 
 

@@ -46,9 +46,11 @@ def monitor_batch(store: FeatureStore, batch: DataFrame, batch_id: int, features
     if store.read(BATCHES).where(F.col("batch_id") == batch_id).limit(1).count() > 0:
         return
     alerts, errors = evaluate_alerts(spark, features, store.read(MONITORED_LOG), status, as_of)
-    store.append(ALERT_HISTORY, history_rows(spark, alerts, errors, batch_id))
-    store.append(BATCH_ALERTS, alerts.select(F.lit(batch_id).cast("long").alias("batch_id"), "*"))
-    store.append(BATCHES, spark.createDataFrame([(int(batch_id), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+    for table, found in ((ALERT_HISTORY, history_rows(spark, alerts, errors, batch_id)),
+                         (BATCH_ALERTS, alerts.select(F.lit(batch_id).cast("long").alias("batch_id"), "*"))):
+        if store.read(table).where(F.col("batch_id") == batch_id).isEmpty():  # a run stopped midway may have written it
+            store.append(table, found)
+    store.append(BATCHES, spark.createDataFrame([(int(batch_id), dt.datetime.now(dt.timezone.utc))],
                                                 BATCHES_STRUCT))
 
 
@@ -60,10 +62,10 @@ def last_batch_alerts(store: FeatureStore) -> DataFrame:
 
 def run_log_monitoring(spark: SparkSession, stream: DataFrame, store: FeatureStore, features: DataFrame,
                        status: DataFrame, checkpoint: str, as_of: str = DEFAULT_AS_OF,
-                       interval: str | None = None, available_now: bool = True):
+                       interval: str | None = None):
     ensure_tables(store)
     writer = stream.writeStream.foreachBatch(
         lambda df, i: monitor_batch(store, df, i, features, status, as_of)
     ).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now or not interval else writer.trigger(processingTime=interval)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.start()

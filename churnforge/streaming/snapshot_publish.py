@@ -35,15 +35,15 @@ def publish_batch(store: FeatureStore, batch: DataFrame, batch_id: int) -> None:
     store.overwrite(SNAPSHOT, merged, sort_by=["customer_id"])
     logged = store.read(SYNC_LOG).where(F.col("batch_id") == batch_id).limit(1).count() > 0
     if not logged:
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        now = dt.datetime.now(dt.timezone.utc)
         store.append(SYNC_LOG, store.spark.createDataFrame([(SNAPSHOT, "SUCCESS", now, int(batch_id))], SYNC_SCHEMA))
 
 
 def run_snapshot_stream(spark: SparkSession, stream: DataFrame, store: FeatureStore, checkpoint: str,
-                        interval: str | None = None, available_now: bool = True):
+                        interval: str | None = None):
     """Start the publishing stream. ``interval`` ('1 hour', '5 minutes') sets a processing-time trigger;
-    ``available_now`` processes what is there and stops. Returns the streaming query."""
+    without it the stream processes what is there and stops. Returns the streaming query."""
     ensure_tables(store, stream.select(*SNAPSHOT_COLUMNS).schema)
     writer = stream.writeStream.foreachBatch(lambda df, i: publish_batch(store, df, i)).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now or not interval else writer.trigger(processingTime=interval)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.start()
