@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
     python -m churnforge customer_features /data/raw --as-of 2026-01-01 --output /data/out/features
+    python -m churnforge daily_feature_refresh /data/raw --store /shared/feature_store
     python -m churnforge --list
 
 Without ``--output`` the first rows are printed.
@@ -39,6 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("base_dir", nargs="?", help="folder holding <table>.parquet files")
     parser.add_argument("--as-of", dest="as_of", help="reference date, YYYY-MM-DD")
+    parser.add_argument("--store", dest="store_root", help="folder of a lasting feature store, for jobs that keep tables")
     parser.add_argument("--output", help="write the result here as Parquet instead of printing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to print")
     parser.add_argument("--list", action="store_true", help="list the jobs")
@@ -52,9 +54,10 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"churnforge-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     fn = jobs[args.job]
-    kwargs = {}
-    if args.as_of and "as_of" in inspect.signature(fn).parameters:
-        kwargs["as_of"] = args.as_of
+    known = inspect.signature(fn).parameters
+    kwargs = {k: getattr(args, k) for k in ("as_of", "store_root") if getattr(args, k) and k in known}
+    if args.store_root and "store_root" not in known:
+        parser.error(f"{args.job} keeps no tables")
     result = fn(spark, args.base_dir, **kwargs)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

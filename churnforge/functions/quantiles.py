@@ -1,27 +1,21 @@
 """Exact percentiles with linear interpolation that scale to very large groups.
 
-Spark's built-in ``percentile`` keeps every distinct value of a group in one hash map inside one task. For a
-global percentile over billions of rows that is a single-task, memory-bound step. This helper instead:
+Spark's built-in ``percentile`` keeps every distinct value of a group in one hash map inside one task. Here equal values
+are first counted, which partial aggregation does before the shuffle; running counts over ordered ranges then tell which
+values stand at the wanted positions.
 
-1. counts rows per (group, value): partial aggregation collapses repeats map-side;
-2. splits each group's value range into ordered buckets using an approximate quantile sketch (bounded size);
-3. totals each bucket and turns the totals into running offsets (a tiny table);
-4. ranks values only inside the few buckets that hold the wanted positions, each bucket in its own task.
-
-The result equals the exact percentile at position ``q * (n - 1)`` over the sorted non-null values,
-interpolated linearly between the two neighbouring order statistics.
+The result equals the exact percentile at position ``q * (n - 1)`` over the sorted non-null values, interpolated
+linearly between the two neighbouring order statistics.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnforge.functions.subquery import attach_row
-
-_GLOBAL = "_grp"
+from churnforge.functions.running import running_sums_before
 
 
 def exact_percentiles(
@@ -30,71 +24,24 @@ def exact_percentiles(
     value: str | Column,
     probs: Sequence[float],
     names: Sequence[str],
-    buckets: int = 128,
+    buckets: int | None = None,
 ) -> DataFrame:
     """One row per group of ``keys`` (one row overall when ``keys`` is empty and the input has values).
 
     Groups whose values are all null are absent; callers join the result back to their group rows.
     """
-    keys = list(keys)
     v = (F.col(value) if isinstance(value, str) else value).cast("double")
-    base = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull())
-    if not keys:
-        base = base.withColumn(_GLOBAL, F.lit(0))
-        gkeys = [_GLOBAL]
-    else:
-        gkeys = keys
+    counted = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull()).groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    placed = running_sums_before(counted, keys, "_v", ["_c"], buckets)
 
-    hist = base.groupBy(*gkeys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    if buckets > 1:
-        fracs = [i / buckets for i in range(1, buckets)]
-        sketch = F.percentile_approx("_v", fracs, 10_000).alias("_bounds")
-        if keys:
-            with_bounds = hist.join(hist.groupBy(*gkeys).agg(sketch), gkeys)
-        else:
-            with_bounds = attach_row(hist, hist.agg(sketch))
-        binned = with_bounds.select(
-            *gkeys, "_v", "_c", F.size(F.filter("_bounds", lambda b: b < F.col("_v"))).alias("_b")
-        )
-    else:
-        binned = hist.withColumn("_b", F.lit(0))
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank >= F.col("_c_before")) & (rank < F.col("_c_before") + F.col("_c")), F.col("_v")))
 
-    per_bucket = binned.groupBy(*gkeys, "_b").agg(F.sum("_c").alias("_bc"))
-    running = Window.partitionBy(*gkeys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        *gkeys,
-        "_b",
-        "_bc",
-        F.coalesce(F.sum("_bc").over(running), F.lit(0)).alias("_off"),
-        F.sum("_bc").over(Window.partitionBy(*gkeys)).alias("_n"),
-    )
-    positions = []
+    wanted = []
     for i, q in enumerate(probs):
-        pos = F.lit(float(q)) * (F.col("_n") - 1).cast("double")
-        positions += [pos.alias(f"_pos{i}"), F.floor(pos).alias(f"_lo{i}"), F.ceil(pos).alias(f"_hi{i}")]
-    offsets = offsets.select("*", *positions)
-    wanted = F.lit(False)
-    for i in range(len(probs)):
-        for r in (f"_lo{i}", f"_hi{i}"):
-            wanted = wanted | ((F.col(r) >= F.col("_off")) & (F.col(r) < F.col("_off") + F.col("_bc")))
-    needed = offsets.where(wanted)
-
-    in_bucket = Window.partitionBy(*gkeys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = binned.join(needed, gkeys + ["_b"]).select(
-        "*", (F.col("_off") + F.sum("_c").over(in_bucket)).alias("_end")
-    ).withColumn("_start", F.col("_end") - F.col("_c"))
-
-    def at(rank: str) -> Column:
-        return F.max(F.when((F.col(rank) >= F.col("_start")) & (F.col(rank) < F.col("_end")), F.col("_v")))
-
-    aggs = []
-    for i in range(len(probs)):
-        aggs += [at(f"_lo{i}").alias(f"_vlo{i}"), at(f"_hi{i}").alias(f"_vhi{i}"), F.max(f"_pos{i}").alias(f"_p{i}"),
-                 F.max(f"_lo{i}").alias(f"_l{i}")]
-    picked = ranked.groupBy(*gkeys).agg(*aggs)
-    outs = []
-    for i, name in enumerate(names):
-        lo, hi, frac = F.col(f"_vlo{i}"), F.col(f"_vhi{i}"), F.col(f"_p{i}") - F.col(f"_l{i}")
-        outs.append((lo + (hi - lo) * frac).alias(name))
-    result = picked.select(*gkeys, *outs)
-    return result.drop(_GLOBAL) if not keys else result
+        position = F.lit(float(q)) * (F.col("_c_total") - 1).cast("double")
+        wanted += [at(F.floor(position)).alias(f"_low{i}"), at(F.ceil(position)).alias(f"_high{i}"),
+                   F.max(position - F.floor(position)).alias(f"_part{i}")]
+    picked = placed.groupBy(*keys).agg(F.max("_c_total").alias("_n"), *wanted).where(F.col("_n").isNotNull())
+    return picked.select(*keys, *[
+        (F.col(f"_low{i}") + (F.col(f"_high{i}") - F.col(f"_low{i}")) * F.col(f"_part{i}")).alias(name) for i, name in enumerate(names)])

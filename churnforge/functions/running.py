@@ -1,8 +1,8 @@
-"""Running totals along an ordered column, computed in parallel slices.
+"""Running totals along an ordered column, computed in parallel ranges.
 
-A window ordered over a whole group runs in one task. When a group is large (one model version's scores, one
-feature's values) the values are first cut into ordered buckets from an approximate quantile sketch; bucket
-totals become offsets through a tiny window, and each bucket's running sum runs in its own task.
+A window ordered over a whole group runs in one task. Here the rows are first written in order of group and order
+columns, range by range, so a large group spans many ranges. Each range's running sum runs in its own task, and the
+totals of the ranges before it, one small row per group and range, become its offset.
 """
 
 from __future__ import annotations
@@ -13,77 +13,55 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnforge.functions.subquery import attach_row
+from churnforge.session import run_dir
 
-_GLOBAL = "_grp"
+_RANGE = "_range"
 
 
-def _numeric(col, dtype: T.DataType):
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(col).cast("double")
-    if isinstance(dtype, T.TimestampType):
-        return F.unix_micros(col).cast("double")
-    return col.cast("double")
+def _in_ranges(df: DataFrame, order: Sequence[str], ranges: int | None) -> DataFrame:
+    """``df`` with the number of each row's range in the order of ``order``.
+
+    Ranges are cut by sampling, so two reads of one plan could cut them differently: the rows are written once to
+    shared storage. Without ``ranges`` their number follows the size of the data."""
+    cut = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
+    path = run_dir(df.sparkSession, "ordered")
+    cut.withColumn(_RANGE, F.spark_partition_id()).write.parquet(path)
+    schema = T.StructType([*df.schema.fields, T.StructField(_RANGE, T.IntegerType())])
+    return df.sparkSession.read.schema(schema).parquet(path)
 
 
 def running_sums_before(
-    df: DataFrame, keys: Sequence[str], order_col: str | Sequence[str], sum_cols: Sequence[str], buckets: int = 128
+    df: DataFrame, keys: Sequence[str], order_col: str | Sequence[str], sum_cols: Sequence[str], buckets: int | None = None
 ) -> DataFrame:
     """For rows that are unique per (keys, order columns): add ``<c>_before``, the sum of ``c`` over rows of the
     same keys that come strictly earlier in the order, and ``<c>_total``, the sum over the whole group.
 
-    Buckets are cut on the first order column (numeric or date), so rows tied on it share a bucket and the
-    remaining order columns only break ties inside a bucket.
+    Rows with a null key are left out. ``buckets`` fixes the number of ranges.
     """
-    keys = list(keys)
-    order_cols = [order_col] if isinstance(order_col, str) else list(order_col)
-    order_col = order_cols[0]
-    data = df
-    if not keys:
-        data = data.withColumn(_GLOBAL, F.lit(0))
-        gkeys = [_GLOBAL]
-    else:
-        gkeys = keys
-    v = _numeric(F.col(order_col), df.schema[order_col].dataType)
-    if buckets > 1:
-        fracs = [i / buckets for i in range(1, buckets)]
-        sketch = F.percentile_approx(v, fracs, 10_000).alias("_bounds")
-        if keys:
-            with_bounds = data.join(data.groupBy(*gkeys).agg(sketch), gkeys)
-        else:
-            with_bounds = attach_row(data, data.agg(sketch))
-        binned = with_bounds.withColumn(
-            "_b", F.size(F.filter("_bounds", lambda b: b < _numeric(F.col(order_col), df.schema[order_col].dataType)))
-        ).drop("_bounds")
-    else:
-        binned = data.withColumn("_b", F.lit(0))
-    per_bucket = binned.groupBy(*gkeys, "_b").agg(*[F.sum(c).alias(f"_bt_{c}") for c in sum_cols])
-    prior = Window.partitionBy(*gkeys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*gkeys)
-    offsets = per_bucket.select(
-        *gkeys, "_b",
-        *[F.coalesce(F.sum(f"_bt_{c}").over(prior), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
-        *[F.sum(f"_bt_{c}").over(whole).alias(f"{c}_total") for c in sum_cols],
+    keys, order = list(keys), [order_col] if isinstance(order_col, str) else list(order_col)
+    for k in keys:
+        df = df.where(F.col(k).isNotNull())
+    placed = _in_ranges(df, [*keys, *order], buckets)
+    per_range = placed.groupBy(*keys, _RANGE).agg(*[F.sum(c).alias(f"_sum_{c}") for c in sum_cols])
+    whole = Window.partitionBy(*keys)
+    earlier = whole.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_range.select(
+        *keys, _RANGE,
+        *[F.coalesce(F.sum(f"_sum_{c}").over(earlier), F.lit(0)).alias(f"_offset_{c}") for c in sum_cols],
+        *[F.sum(f"_sum_{c}").over(whole).alias(f"{c}_total") for c in sum_cols],
     )
-    inside = Window.partitionBy(*gkeys, "_b").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    out = binned.join(offsets, gkeys + ["_b"]).select(
-        *data.columns,
-        *[(F.col(f"_off_{c}") + F.coalesce(F.sum(c).over(inside), F.lit(0))).alias(f"{c}_before") for c in sum_cols],
+    inside = Window.partitionBy(*keys, _RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return placed.join(offsets, [*keys, _RANGE]).select(
+        *df.columns,
+        *[(F.col(f"_offset_{c}") + F.coalesce(F.sum(c).over(inside), F.lit(0))).alias(f"{c}_before") for c in sum_cols],
         *[F.col(f"{c}_total") for c in sum_cols],
     )
-    return out.drop(_GLOBAL) if not keys else out
 
 
-def ordered_positions(df: DataFrame, first: str, second: str, name: str, buckets: int = 128) -> DataFrame:
+def ordered_positions(df: DataFrame, first: str, second: str, name: str, buckets: int | None = None) -> DataFrame:
     """0-based position of each row in the order (first, second), for rows unique per (first, second).
 
-    Rows before the row's ``first`` value come from running sums over one row per distinct ``first`` value;
-    the rank inside that value comes from running sums per value, bucketed on ``second``. A value of
-    ``first`` shared by a large share of the rows is therefore ranked by many tasks.
+    Ranges are cut on both columns, so a value of ``first`` shared by a large share of the rows is ranked by many tasks.
     """
-    per_value = df.groupBy(first).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = running_sums_before(per_value, [], first, ["_n"], buckets).select(first, "_n_before")
-    within = running_sums_before(df.withColumn("_one", F.lit(1)), [first], second, ["_one"], buckets)
-    return within.join(offsets, first).withColumn(name, F.col("_n_before") + F.col("_one_before")).drop(
-        "_one", "_one_before", "_one_total", "_n_before"
-    )
+    ranked = running_sums_before(df.withColumn("_one", F.lit(1)), [], [first, second], ["_one"], buckets)
+    return ranked.withColumnRenamed("_one_before", name).drop("_one", "_one_total")

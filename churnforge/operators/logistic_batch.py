@@ -45,9 +45,8 @@ def _partial_sums(features: Sequence[str], w: np.ndarray, c: np.ndarray, hold_ou
             ys = 2 * y - 1
             train = fold[:, None] != hold_out[None, :]
             v = np.where(train, class_w[:, y.astype(int)].T, 0.0) * c[None, :]
-            z = np.clip(x @ w.T, -700, 700)
-            m = ys[:, None] * z
-            s = 1.0 / (1.0 + np.exp(m))
+            m = ys[:, None] * (x @ w.T)
+            s = np.exp(-np.logaddexp(0.0, m))
             loss += (v * np.logaddexp(0.0, -m)).sum(axis=0)
             grad -= (x.T @ (v * ys[:, None] * s)).T
             curv = v * s * (1 - s)
@@ -96,12 +95,12 @@ def fit_many(data: DataFrame, features: Sequence[str], label: str, fold_col: str
     schema = "problem int, loss double, grad array<double>, hess array<double>"
     reg = np.eye(d)
     reg[-1, -1] = 0.0
-    for _ in range(200):
-        if done.all():
-            break
+    while not done.all():
         sums = rows.mapInPandas(_partial_sums(features, w, c, hold, class_w), schema).groupBy("problem").agg(
             F.sum("loss").alias("loss"), _sum_arrays("grad", d).alias("grad"), _sum_arrays("hess", d * d).alias("hess")
         ).collect()
+        if not sums:  # no training rows
+            break
         for r in sums:
             p = r["problem"]
             if done[p]:

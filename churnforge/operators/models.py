@@ -85,9 +85,11 @@ def coefficients(model: PipelineModel, feature_names=FEATURE_COLUMNS) -> list[tu
 
 
 def fit_random_forest(train: DataFrame, feature_names=FEATURE_COLUMNS, trees: int = 100, depth: int = 10,
-                      seed: int = 42, partitions: int = 8) -> PipelineModel:
+                      seed: int = 42, rows_per_task: int = 100_000) -> PipelineModel:
     """Random forest on unscaled features. Rows are hash-partitioned and sorted by key first so the bootstrap
-    samples, which MLlib draws per partition, do not depend on how the input happened to be laid out."""
+    samples, which MLlib draws per partition, do not depend on how the input happened to be laid out.
+    The number of partitions follows from the number of rows alone."""
+    partitions = max(8, -(-train.count() // rows_per_task))
     stable = train.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
     assembler = VectorAssembler(inputCols=list(feature_names), outputCol="features")
     rf = RandomForestClassifier(featuresCol="features", labelCol=LABEL, numTrees=trees, maxDepth=depth, seed=seed)

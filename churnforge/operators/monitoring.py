@@ -212,32 +212,15 @@ def approx_latency_percentiles(log: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
-def approx_distinct_visitors(events: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Per UTC date: exact event count and HyperLogLog estimates of distinct customers and sessions.
+def approx_distinct_visitors(events: DataFrame, precision: int = 14) -> DataFrame:
+    """Per UTC date: exact event count and HyperLogLog estimates of distinct customers and sessions, in one pass.
 
-    Days whose estimate is small are recounted exactly: that second pass only touches the few rows of those
-    days (a semi-join on the small set of dates), so estimates below 100 are exact.
-    """
-    dated = events.select(utc_date("event_ts").alias("event_date"), "customer_id", "session_id")
-    approx = dated.groupBy("event_date").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
-        F.approx_count_distinct("session_id", rsd).alias("approx_sessions"),
-    )
-    small = approx.where((F.col("approx_customers") < exact_below) | (F.col("approx_sessions") < exact_below)).select(
-        "event_date"
-    )
-    exact = dated.join(small, "event_date", "left_semi").groupBy("event_date").agg(
-        F.count_distinct("customer_id").alias("_xc"), F.count_distinct("session_id").alias("_xs")
-    )
-    out = approx.join(exact, "event_date", "left")
-    return out.select(
-        "event_date", "events",
-        F.when(F.col("approx_customers") < exact_below, F.col("_xc")).otherwise(F.col("approx_customers"))
-        .cast("long").alias("approx_customers"),
-        F.when(F.col("approx_sessions") < exact_below, F.col("_xs")).otherwise(F.col("approx_sessions"))
-        .cast("long").alias("approx_sessions"),
-    )
+    A sketch of 2^``precision`` registers errs by about 1 %. It keeps few values one by one, so small days are exact."""
+    def distinct(column: str):
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, precision)), F.lit(0)).cast("long")
+
+    return events.groupBy(utc_date("event_ts").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("events"), distinct("customer_id").alias("approx_customers"), distinct("session_id").alias("approx_sessions"))
 
 
 # ---- SQL of the same monitors, for DuckDB -----------------------------------------------------------------

@@ -12,7 +12,8 @@ from churnforge.functions.keyed_random import keyed_uniform
 from churnforge.operators import logistic_batch, models, sampling
 from churnforge.operators.features import FEATURE_COLUMNS
 from churnforge.plans.report_jobs import feature_table
-from churnforge.plans.store_jobs import new_store
+from churnforge.plans.refresh import FEATURE_DESCRIPTION, FEATURE_SCHEMA, FEATURE_TABLE
+from churnforge.plans.store_jobs import new_store, open_store
 from churnforge.sources.raw import read_raw
 from churnforge.store import FeatureStore
 from churnforge.store.models import ModelRegistry
@@ -84,9 +85,9 @@ def _eligible(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) ->
 
 def train_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coefficients of the weighted L2 logistic model fitted on all eligible labelled customers."""
-    model = models.fit_logistic(_eligible(spark, base_dir))
-    registry = _registry(spark)
-    registry.save(MODEL_NAME, model, FEATURE_COLUMNS, _eligible(spark, base_dir).select(*FEATURE_COLUMNS).schema)
+    examples = _eligible(spark, base_dir)
+    model = models.fit_logistic(examples)
+    _registry(spark).save(MODEL_NAME, model, FEATURE_COLUMNS, examples.select(*FEATURE_COLUMNS).schema)
     return spark.createDataFrame(models.coefficients(model), "term string, coefficient double")
 
 
@@ -140,12 +141,16 @@ def tune_logistic(spark: SparkSession, base_dir: str, trials: int = 100, folds:
     )
 
 
-def score_keys(registry: ModelRegistry, store: FeatureStore, keys: DataFrame, features: DataFrame,
+def score_keys(registry: ModelRegistry, store: FeatureStore, keys: DataFrame, features: DataFrame | None = None,
                name: str = MODEL_NAME, version: int | None = None) -> DataFrame:
     """Score keys with a saved model: look up its features by key, predict, overwrite the predictions table and
-    append the scored rows to the prediction log. Keys without a complete feature row get null scores."""
+    append the scored rows to the prediction log. Keys without a complete feature row get null scores.
+
+    Features come from the store's table that was saved with the model, unless given."""
     model, meta = registry.load(name, version)
     cols = meta["features"]
+    if features is None:
+        features = store.read(meta["lookup_table"]).withColumnRenamed(meta["lookup_key"], "customer_id")
     keys = keys.select("customer_id").distinct()
     looked_up = keys.join(features.select("customer_id", *cols), "customer_id", "left")
     complete = F.lit(True)
@@ -166,11 +171,15 @@ def score_keys(registry: ModelRegistry, store: FeatureStore, keys: DataFrame, fe
     return written
 
 
-def score_batch(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Train and register a churn model, then score every customer by key with it."""
-    registry = _registry(spark)
-    features = feature_table(spark, base_dir, as_of)
-    _, version = train_and_register(registry, spark, base_dir, as_of, features=features)
-    keys = read_raw(spark, base_dir, "shoppers").select("customer_id")
-    return score_keys(registry, registry.store, keys, features, MODEL_NAME, version)
+def score_batch(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF, store_root: str | None = None) -> DataFrame:
+    """Score every customer by key with the newest churn model of the store.
+
+    What the store lacks is made first: the customer feature table, and a trained model."""
+    store = open_store(spark, "models", store_root)
+    registry = ModelRegistry(store)
+    if store.create_table(FEATURE_TABLE, FEATURE_SCHEMA, ["customer_id"], FEATURE_DESCRIPTION):
+        store.overwrite(FEATURE_TABLE, feature_table(spark, base_dir, as_of), sort_by=["customer_id"])
+    if registry.next_version(MODEL_NAME) == 1:
+        train_and_register(registry, spark, base_dir, as_of, features=store.read(FEATURE_TABLE))
+    return score_keys(registry, store, read_raw(spark, base_dir, "shoppers"))
 

@@ -28,11 +28,11 @@ from churnforge.operators.lookup import incremental_snapshot, latest_snapshot
 from churnforge.operators.quality import FeatureValidationError, raise_on_violation, validation_report
 from churnforge.sources.purchases import current_purchases
 from churnforge.store import FeatureStore
+from churnforge.store.schema import SYNC_LOG, SYNC_LOG_SCHEMA
 
 FEATURE_TABLE = "customer_features"
 ONLINE_TABLE = "customer_features_online"
 RUN_LOG = "feature_computation_metrics"
-SYNC_LOG = "online_sync_log"
 WATERMARK = "feature_refresh_watermark"
 AGGREGATES = "customer_purchase_aggregates"
 HISTORY_TABLE = "customer_features_history"
@@ -55,10 +55,6 @@ RUN_LOG_SCHEMA = T.StructType([
     T.StructField("duration_seconds", T.DoubleType()), T.StructField("rows_per_second", T.DoubleType()),
     T.StructField("status", T.StringType()), T.StructField("error_message", T.StringType()),
 ])
-SYNC_LOG_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()), T.StructField("sync_status", T.StringType()),
-    T.StructField("last_sync_time", T.TimestampType()),
-])
 WATERMARK_SCHEMA = T.StructType([
     T.StructField("high_water_mark", T.TimestampType()), T.StructField("as_of", T.DateType()),
     T.StructField("saved_at", T.TimestampType()),
@@ -87,7 +83,7 @@ def publish(store: FeatureStore, source: str = FEATURE_TABLE, target: str = ONLI
     """Copy the source table to the serving table and record the sync."""
     store.overwrite(target, store.read(source), sort_by=["customer_id"])
     store.append(SYNC_LOG, store.spark.createDataFrame(
-        [(target, "SUCCESS", dt.datetime.now(dt.timezone.utc))], SYNC_LOG_SCHEMA))
+        [(target, "SUCCESS", dt.datetime.now(dt.timezone.utc), None)], SYNC_LOG_SCHEMA))
 
 
 @dataclass
@@ -115,7 +111,7 @@ def daily_feature_refresh(store: FeatureStore, customers: DataFrame, purchases:
         customer_features(customers, purchases, as_of).write.mode("errorifexists").parquet(staged_path)
         staged = spark.read.parquet(staged_path)
         raise_on_violation(validation_report(staged).collect())
-        store.merge(FEATURE_TABLE, staged, ["customer_id"])
+        store.merge(FEATURE_TABLE, staged, ["customer_id"], staged=True)
         n = staged.count()
     except FeatureValidationError as exc:
         log_run(store, run_id, started, 0, 0, "failed", str(exc))
@@ -167,7 +163,7 @@ def incremental_feature_refresh(store: FeatureStore, customers: DataFrame, purch
         update.write.parquet(path)
         update = spark.read.parquet(path)
         store.create_table(AGGREGATES, update.schema, ["customer_id"], "Purchase aggregates per customer up to the high-water mark")
-        store.merge(AGGREGATES, update, ["customer_id"])
+        store.merge(AGGREGATES, update, ["customer_id"], staged=True)
     else:
         new_mark = mark
     if store.exists(AGGREGATES):
@@ -249,6 +245,7 @@ def register_history(store: FeatureStore, path: str) -> None:
             f"CREATE TABLE {name} USING parquet LOCATION '{path}' "
             "COMMENT 'Dated customer feature snapshots' TBLPROPERTIES ('primary_key'='customer_id,feature_date')"
         )
+        store.save_spec(HISTORY_TABLE)
     store.spark.catalog.recoverPartitions(f"{store.namespace}.{HISTORY_TABLE}")
     store.spark.sql(f"REFRESH TABLE {name}")
 
@@ -268,7 +265,7 @@ def online_publish(store: FeatureStore, history: DataFrame, mode: str = "full")
     else:
         raise ValueError(f"unknown publish mode {mode!r}")
     store.append(SYNC_LOG, spark.createDataFrame(
-        [("online_snapshot", "SUCCESS", dt.datetime.now(dt.timezone.utc))], SYNC_LOG_SCHEMA))
+        [("online_snapshot", "SUCCESS", dt.datetime.now(dt.timezone.utc), None)], SYNC_LOG_SCHEMA))
     return store.read("online_snapshot")
 
 

@@ -1,8 +1,11 @@
-"""Feature-store jobs over a folder of raw tables. Each run works in its own namespace and folder under the
-cluster's shared folder, and returns what it wrote, read back through the catalog."""
+"""Feature-store jobs over a folder of raw tables. Each returns what it wrote, read back through the catalog.
+
+Jobs that take ``store_root`` keep their tables there from run to run. Without it, and in all other jobs, a run works in
+its own namespace and folder under the cluster's shared folder."""
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +45,15 @@ def new_store(spark: SparkSession, purpose: str) -> FeatureStore:
     return FeatureStore(spark, run_dir(spark, purpose), namespace=f"{purpose}_{uuid.uuid4().hex[:8]}")
 
 
+def open_store(spark: SparkSession, purpose: str, root: str | None) -> FeatureStore:
+    """The store kept under ``root`` with the tables of earlier runs, or a fresh one without ``root``."""
+    if root is None:
+        return new_store(spark, purpose)
+    store = FeatureStore(spark, root, namespace=f"store_{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}")
+    store.attach()
+    return store
+
+
 def land_tables(store: FeatureStore, spark: SparkSession, base_dir: str) -> list[tuple[str, int, int]]:
     """Read every raw table with its declared schema, convert NaN to null, drop the hidden customer segment,
     overwrite the landed table with key-ordered files in one write, and refresh its statistics."""
@@ -132,9 +144,9 @@ def compact_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.read("purchases")
 
 
-def online_snapshot_publish(spark: SparkSession, base_dir: str, mode: str = "full") -> DataFrame:
+def online_snapshot_publish(spark: SparkSession, base_dir: str, mode: str = "full", store_root: str | None = None) -> DataFrame:
     """Publish the latest feature row per customer from the feature history and log the sync."""
-    store = new_store(spark, "online")
+    store = open_store(spark, "online", store_root)
     return refresh.online_publish(store, read_raw(spark, base_dir, "feature_snapshots"), mode)
 
 
@@ -175,12 +187,12 @@ def class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     return sampling.class_weights(stratified_split(spark, base_dir))
 
 
-def daily_feature_refresh(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Run the daily refresh on a fresh feature table and return the table after the run.
+def daily_feature_refresh(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF, store_root: str | None = None) -> DataFrame:
+    """Run the daily refresh of the customer features and return the table after the run.
 
-    When validation fails the run is logged as failed and the table keeps its previous (here: no) rows.
+    When validation fails the run is logged as failed and the table keeps its previous rows (a fresh one has none).
     """
-    store = new_store(spark, "feature_store")
+    store = open_store(spark, "feature_store", store_root)
     try:
         refresh.daily_feature_refresh(store, read_raw(spark, base_dir, "shoppers"), read_raw(spark, base_dir, "purchases"), as_of)
     except FeatureValidationError:
@@ -188,12 +200,12 @@ def daily_feature_refresh(spark: SparkSession, base_dir: str, as_of: str = DEFAU
     return store.read(refresh.FEATURE_TABLE).select(*FEATURE_TABLE_COLUMNS)
 
 
-def incremental_feature_refresh(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Two incremental runs (the second finds no new rows) on a fresh table; the table after the runs."""
-    store = new_store(spark, "feature_store")
+def incremental_feature_refresh(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF, store_root: str | None = None) -> DataFrame:
+    """The customer features after an incremental run; on a fresh table a second run follows, which finds no new rows."""
+    store = open_store(spark, "feature_store", store_root)
     customers, purchases = read_raw(spark, base_dir, "shoppers"), read_raw(spark, base_dir, "purchases")
-    refresh.incremental_feature_refresh(store, customers, purchases, as_of)
-    refresh.incremental_feature_refresh(store, customers, purchases, as_of)
+    for _ in range(1 if store_root else 2):
+        refresh.incremental_feature_refresh(store, customers, purchases, as_of)
     return store.read(refresh.FEATURE_TABLE).select(*FEATURE_TABLE_COLUMNS)
 
 

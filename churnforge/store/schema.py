@@ -6,6 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: The log of publishes to serving tables; ``batch_id`` is set for publishes from a stream.
+SYNC_LOG = "online_sync_log"
+SYNC_LOG_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()), T.StructField("sync_status", T.StringType()),
+    T.StructField("last_sync_time", T.TimestampType()), T.StructField("batch_id", T.LongType()),
+])
+
 
 def _fit(df: DataFrame, field: T.StructField):
     """The source column cast to the target type; a non-null value that does not fit fails the job."""

@@ -6,6 +6,9 @@ table to it with one ``ALTER TABLE ... SET LOCATION``: readers see either all ol
 description and comment are kept in table properties and also written, by Spark, as a one-row spec beside the
 data, so :meth:`FeatureStore.attach` can re-register the tables in a new session.
 
+Versions that a store object wrote and replaced itself are deleted once readers have had ``retain_seconds`` to finish;
+versions of earlier runs stay until their owner removes them.
+
 One writer per table is assumed. This is a job layer over Parquet, with no transaction log or time travel.
 """
 
@@ -29,6 +32,12 @@ class KeyViolation(ValueError):
     """A source frame with null or repeated key values."""
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote in this run."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -48,10 +57,14 @@ def key_violations(df: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
 class FeatureStore:
     """Tables of one namespace whose data lives under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str = "feature_store"):
+    def __init__(self, spark: SparkSession, root: str, namespace: str = "feature_store",
+                 retain_seconds: float = 6 * 3600):
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
+        self.retain_seconds = retain_seconds
+        self._written: dict[str, str] = {}
+        self._replaced: list[tuple[float, str]] = []
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION '{self.root}/_namespace'")
 
     # ---- naming ---------------------------------------------------------------------------------------
@@ -75,6 +88,9 @@ class FeatureStore:
         keys = self.properties(name).get("primary_key", "")
         return [k for k in keys.split(",") if k]
 
+    def partition_columns(self, name: str) -> list[str]:
+        return [c.name for c in self.spark.catalog.listColumns(f"{self.namespace}.{name}") if c.isPartition]
+
     # ---- create and describe --------------------------------------------------------------------------
     def create_table(self, name: str, schema: T.StructType, primary_key: Sequence[str] = (),
                      description: str | None = None, partition_by: Sequence[str] = ()) -> bool:
@@ -91,23 +107,28 @@ class FeatureStore:
             f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({_ddl(schema)}) USING parquet{parts} "
             f"LOCATION '{path}'{comment} TBLPROPERTIES ({prop_sql})"
         )
-        self._save_spec(name)
+        self._written[name] = path
+        self.save_spec(name)
         return True
 
-    def register(self, name: str, path: str, comment: str | None = None, primary_key: Sequence[str] = ()) -> None:
+    def register(self, name: str, path: str, comment: str | None = None, primary_key: Sequence[str] = (),
+                 schema: T.StructType | None = None, partition_by: Sequence[str] = ()) -> None:
         """Register existing Parquet files as a table of the namespace (replacing an older registration)."""
-        schema = self.spark.read.parquet(path).schema
+        schema = schema or self.spark.read.parquet(path).schema
+        parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         comment_sql = f" COMMENT '{comment.replace(chr(39), '')}'" if comment else ""
         self.spark.sql(
-            f"CREATE TABLE {self.qualified(name)} ({_ddl(schema)}) USING parquet LOCATION '{path}'{comment_sql} "
+            f"CREATE TABLE {self.qualified(name)} ({_ddl(schema)}) USING parquet{parts} LOCATION '{path}'{comment_sql} "
             f"TBLPROPERTIES ('primary_key'='{','.join(primary_key)}')"
         )
-        self._save_spec(name)
+        if partition_by:
+            self.spark.catalog.recoverPartitions(f"{self.namespace}.{name}")
+        self.save_spec(name)
 
     def set_comment(self, name: str, comment: str) -> None:
         self.spark.sql(f"COMMENT ON TABLE {self.qualified(name)} IS '{comment.replace(chr(39), '')}'")
-        self._save_spec(name)
+        self.save_spec(name)
 
     def describe(self) -> DataFrame:
         """One row per table of the namespace: name, comment, declared key and column names in order."""
@@ -128,12 +149,14 @@ class FeatureStore:
         return self.spark.createDataFrame(rows, "position int, column_name string, data_type string, is_key boolean")
 
     # ---- specs saved beside the data -------------------------------------------------------------------
-    def _save_spec(self, name: str) -> None:
+    def save_spec(self, name: str) -> None:
         spec = {
             "name": name,
             "location": self.location(name),
             "comment": self.spark.catalog.getTable(f"{self.namespace}.{name}").description,
             "properties": self.properties(name),
+            "schema": self.read(name).schema.json(),
+            "partition_by": self.partition_columns(name),
             "saved_at": int(time.time() * 1000),
         }
         self.spark.createDataFrame([(name, json.dumps(spec), spec["saved_at"])], "name string, spec string, saved_at long") \
@@ -152,7 +175,8 @@ class FeatureStore:
             if not self.exists(spec["name"]):
                 props = spec["properties"]
                 self.register(spec["name"], spec["location"], spec.get("comment"),
-                              [k for k in props.get("primary_key", "").split(",") if k])
+                              [k for k in props.get("primary_key", "").split(",") if k],
+                              T.StructType.fromJson(json.loads(spec["schema"])) if "schema" in spec else None, spec.get("partition_by", []))
             names.append(spec["name"])
         return names
 
@@ -161,9 +185,21 @@ class FeatureStore:
         return self.spark.table(f"{self.namespace}.{name}")
 
     def _switch(self, name: str, path: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
-        self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
-        self._save_spec(name)
+        parts = self.partition_columns(name)
+        if parts:  # the catalog keeps a location for each partition
+            self.register(name, path, self.spark.catalog.getTable(f"{self.namespace}.{name}").description, self.primary_key(name),
+                          self.read(name).schema, parts)
+        else:
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
+            self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
+            self.save_spec(name)
+        if name in self._written:
+            self._replaced.append((time.time(), self._written[name]))
+        self._written[name] = path
+        due = [old for at, old in self._replaced if at <= time.time() - self.retain_seconds]
+        self._replaced = [(at, old) for at, old in self._replaced if old not in due]
+        for old in due:
+            delete_folder(self.spark, old)
 
     def overwrite(self, name: str, df: DataFrame, sort_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> str:
         """Replace all rows: write a complete new version, then switch readers to it in one step.
@@ -177,33 +213,43 @@ class FeatureStore:
             out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
         elif sort_by:
             out = out.sortWithinPartitions(*sort_by)
-        out.write.mode("errorifexists").parquet(path)
+        out.write.mode("errorifexists").partitionBy(*(self.partition_columns(name) if self.exists(name) else [])).parquet(path)
         self._switch(name, path)
         return path
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to the current version without rewriting existing files."""
         target = self.read(name)
-        df.select(*target.columns).write.mode("append").parquet(self.location(name))
+        parts = self.partition_columns(name)
+        df.select(*target.columns).write.mode("append").partitionBy(*parts).parquet(self.location(name))
+        if parts:
+            self.spark.catalog.recoverPartitions(f"{self.namespace}.{name}")
         self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
 
-    def merge(self, name: str, source: DataFrame, keys: Sequence[str] | None = None) -> str:
+    def merge(self, name: str, source: DataFrame, keys: Sequence[str] | None = None, staged: bool = False) -> str:
         """Upsert by key: source rows replace matching target rows (nulls included), new keys are inserted,
         other target rows are kept. A source with a null or repeated key is rejected before anything is
-        written. The merged table is written as a new version and swapped in at once."""
+        merged. The merged table is written as a new version and swapped in at once.
+
+        The source is read three times, so it is first written to a staging folder, unless it is ``staged`` already."""
         keys = list(keys or self.primary_key(name))
         if not keys:
             raise KeyViolation(f"table {name!r} declares no primary key")
-        nulls, repeats = key_violations(source, keys)
-        if nulls or repeats:
-            raise KeyViolation(f"source for {name!r} has {nulls} null keys and {repeats} repeated keys")
         target = self.read(name)
-        cols = target.columns
-        src = source.select(*cols).withColumn("_in_source", F.lit(True))
-        merged = target.join(src.select(*keys, "_in_source"), keys, "left_anti").select(*cols).unionByName(
-            src.drop("_in_source")
-        )
-        return self.overwrite(name, merged, sort_by=keys)
+        source = source.select(*target.columns)
+        folder = None if staged else f"{self.root}/_staging/{uuid.uuid4().hex}"
+        if folder:
+            source.write.parquet(folder)
+            source = self.spark.read.schema(source.schema).parquet(folder)
+        try:
+            nulls, repeats = key_violations(source, keys)
+            if nulls or repeats:
+                raise KeyViolation(f"source for {name!r} has {nulls} null keys and {repeats} repeated keys")
+            kept = target.join(source.select(*keys), keys, "left_anti").select(*target.columns)
+            return self.overwrite(name, kept.unionByName(source), sort_by=keys)
+        finally:
+            if folder:
+                delete_folder(self.spark, folder)
 
     def compact(self, name: str, order_by: Sequence[str], target_files: int | None = None) -> str:
         """Rewrite into files of about ``FILE_BYTES``, range-partitioned and sorted by ``order_by``, then refresh statistics.
@@ -215,7 +261,8 @@ class FeatureStore:
         size = int(str(current._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
         files = target_files or max(1, -(-size // FILE_BYTES))
         path = self._new_version(name)
-        current.repartitionByRange(files, *order_by).sortWithinPartitions(*order_by).write.mode("errorifexists").parquet(path)
+        current.repartitionByRange(files, *order_by).sortWithinPartitions(*order_by).write.mode("errorifexists").partitionBy(
+            *self.partition_columns(name)).parquet(path)
         self._switch(name, path)
         self.analyze(name)
         return path

@@ -6,23 +6,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from churnforge.operators.lookup import SNAPSHOT_COLUMNS, incremental_snapshot, latest_snapshot
 from churnforge.store import FeatureStore
+from churnforge.store.schema import SYNC_LOG, SYNC_LOG_SCHEMA
 
 SNAPSHOT = "online_snapshot"
-SYNC_LOG = "online_sync_log"
-SYNC_SCHEMA = "table_name string, sync_status string, last_sync_time timestamp, batch_id bigint"
-SYNC_STRUCT = T.StructType([
-    T.StructField("table_name", T.StringType()), T.StructField("sync_status", T.StringType()),
-    T.StructField("last_sync_time", T.TimestampType()), T.StructField("batch_id", T.LongType()),
-])
 
 
 def ensure_tables(store: FeatureStore, schema) -> None:
     store.create_table(SNAPSHOT, schema, ["customer_id"], "Latest feature row per customer")
-    store.create_table(SYNC_LOG, SYNC_STRUCT, (), "One row per published batch")
+    store.create_table(SYNC_LOG, SYNC_LOG_SCHEMA, (), "One row per published batch")
 
 
 def publish_batch(store: FeatureStore, batch: DataFrame, batch_id: int) -> None:
@@ -36,7 +30,7 @@ def publish_batch(store: FeatureStore, batch: DataFrame, batch_id: int) -> None:
     logged = store.read(SYNC_LOG).where(F.col("batch_id") == batch_id).limit(1).count() > 0
     if not logged:
         now = dt.datetime.now(dt.timezone.utc)
-        store.append(SYNC_LOG, store.spark.createDataFrame([(SNAPSHOT, "SUCCESS", now, int(batch_id))], SYNC_SCHEMA))
+        store.append(SYNC_LOG, store.spark.createDataFrame([(SNAPSHOT, "SUCCESS", now, int(batch_id))], SYNC_LOG_SCHEMA))
 
 
 def run_snapshot_stream(spark: SparkSession, stream: DataFrame, store: FeatureStore, checkpoint: str,
