@@ -46,7 +46,7 @@ def ngram_buckets(pieces: list[str], buckets: int, orders: int) -> tuple[np.ndar
 
 
 def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", max_rows_per_language: int = 4000,
-                         buckets: int = 1 << 16, orders: int = 3, smoothing: float = 0.1) -> LanguageModel:
+                         buckets: int = 1 << 16, orders: int = 3, smoothing: float = 0.1, seed: int = 7) -> LanguageModel:
     """Fit on a random sample of about ``max_rows_per_language`` labelled texts of each language.
 
     Rows without text or language are left out. The counts per (language, bucket) are summed by Spark, so the driver
@@ -58,7 +58,7 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
     if not languages:
         return LanguageModel([], np.zeros((0, buckets), np.float32), np.zeros(0))
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, max_rows_per_language / totals[k]))])
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
+    sample = rows.where(F.rand(seed) < share[F.col("lang")])  # by row: many copies of one text must not enter together
 
     def count(batches):
         index = {k: i for i, k in enumerate(languages)}
