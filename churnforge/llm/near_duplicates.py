@@ -91,15 +91,28 @@ def _comparable(text: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), SPACE_CLASS + "+", " ")))
 
 
-def _tested(pairs: DataFrame, stored: DataFrame, text: str, words: int, folder: str) -> DataFrame:
-    """The pairs ``a, b`` of row numbers with the similarity of their texts."""
-    pairs = staged(pairs, f"{folder}/pairs")
-    asked = pairs.select(F.col("a").alias("row")).union(pairs.select(F.col("b").alias("row"))).distinct()
+def _shingled(stored: DataFrame, nodes: DataFrame, text: str, words: int) -> DataFrame:
+    """``node, shingles`` of the given nodes."""
     sets = F.arrow_udf(lambda t: pa.array([shingle_set(x, words) for x in t.to_pylist()], pa.binary()), "binary")
-    texts = staged(stored.join(asked, "row").select("row", sets(_comparable(F.col("source")[text])).alias("shingles")), f"{folder}/texts")
+    return stored.withColumnRenamed("row", "node").join(nodes, "node").select("node", sets(_comparable(F.col("source")[text])).alias("shingles"))
+
+
+def _tested(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` of nodes with the similarity of their texts."""
     compare = F.arrow_udf(lambda a, b: pa.array([similarity(x, y) for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)], pa.float64()), "double")
-    left, right = texts.toDF("a", "left"), texts.toDF("b", "right")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", compare("left", "right").alias("similarity"))
+    return pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b").select("a", "b", compare("left", "right").alias("similarity"))
+
+
+def _relabelled(labels: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``node, label`` of every linked node: the smallest label among its neighbours and itself.
+
+    Equal labels mean that nodes are connected. The reverse holds only in the end, after enough rounds; until then a band
+    may stay open for longer than it must, but no link is lost."""
+    both = links.select("a", "b").union(links.select("b", "a"))
+    if labels is None:
+        return both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("label"))
+    near = both.join(labels.toDF("b", "label"), "b", "left").select(F.col("a").alias("node"), F.coalesce("label", "b").alias("label"))
+    return near.union(labels).groupBy("node").agg(F.least(F.min("label"), F.col("node")).alias("label"))
 
 
 def _refined(members: DataFrame, stored: DataFrame, text: str, words: int, folder: str) -> DataFrame:
@@ -113,42 +126,45 @@ def _refined(members: DataFrame, stored: DataFrame, text: str, words: int, folde
     finer = staged(texts.select(F.col("row").alias("node"), F.explode(_bands("body", words, *FINE)).alias("band")), f"{folder}/finer")
     shared = finer.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     small = members.join(crowds, "band", "left_anti").select("node", "band")
-    return staged(small.union(finer.join(shared, "band").select("node", "band")), f"{folder}/refined")
+    return small.union(finer.join(shared, "band").select("node", "band"))
 
 
 def _links(nodes: DataFrame, stored: DataFrame, text: str, words: int, threshold: float, folder: str) -> DataFrame:
     """``node, component`` of all nodes linked to another one by a similarity of at least ``threshold``.
 
     Members of a band are not paired with each other. In each round they meet a few leaders only, which then leave the
-    band, having met everyone in it. A band is done when its remaining members are in one component, so a large group of
-    near copies takes one round, and no link between components is missed whatever the size of a band."""
+    band, having met everyone in it. A band is done when its remaining members are known to be connected, so a large group
+    of near copies takes one round, and no link between components is missed whatever the size of a band."""
     spark = nodes.sparkSession
     members = nodes.select("node", F.explode("bands").alias("band"))
     crowded = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    open_ = staged(members.join(crowded, "band"), f"{folder}/members-0")
-    components = spark.createDataFrame([], "node long, component long")
-    step, leaders, tested = 0, 1, None
+    open_ = staged(members.join(crowded, "band").select("band", "node", F.col("node").alias("label")), f"{folder}/members-0")
+    sets = staged(_shingled(stored, open_.select("node").distinct(), text, words), f"{folder}/sets")
+    step, leaders, tested, labels = 0, 1, None, None
     while not open_.isEmpty():
         here = f"{folder}/round-{step}"
-        placed = open_.join(components, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
         slot = F.pmod(F.xxhash64("node"), F.lit(leaders))
-        lead = staged(placed.groupBy("band", slot.alias("slot")).agg(F.min(F.struct("node", "component")).alias("lead")).select("band", "lead"), f"{here}/leaders")
-        pairs = placed.join(lead, "band").where("component <> lead.component").select(
+        lead = staged(open_.groupBy("band", slot.alias("slot")).agg(F.min(F.struct("node", "label")).alias("lead")).select("band", "lead"), f"{here}/leaders")
+        pairs = open_.join(lead, "band").where("label <> lead.label").select(
             F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b")).distinct()
+        asked = sets
         if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        new = staged(_tested(pairs, stored, text, words, here), f"{folder}/tested/round={step}")
+            pairs = staged(pairs.join(tested, ["a", "b"], "left_anti"), f"{here}/pairs")
+            asked = staged(sets.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node"), f"{here}/sets")
+        staged(_tested(pairs, asked), f"{folder}/tested/round={step}")
         tested = spark.read.parquet(f"{folder}/tested")
-        if not new.where(F.col("similarity") >= threshold).isEmpty():
-            components = connected_components(tested.where(F.col("similarity") >= threshold), f"{here}/components")
-        left = open_.join(lead.select("band", F.col("lead.node").alias("node")), ["band", "node"], "left_anti").join(components, "node", "left").select(
-            "band", "node", F.coalesce("component", "node").alias("component"))
-        undone = left.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("band")
+        labels = staged(_relabelled(labels, tested.where(F.col("similarity") >= threshold)), f"{here}/labels")
+        left = staged(open_.select("band", "node").join(lead.select("band", F.col("lead.node").alias("node")), ["band", "node"], "left_anti").join(
+            labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label")), f"{here}/left")
+        undone = left.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most").select("band")
         step, leaders = step + 1, leaders * 8
-        open_ = staged(left.join(undone, "band").select("node", "band"), f"{folder}/members-{step}")
+        open_ = staged(left.join(undone, "band"), f"{folder}/members-{step}")
         if step == 2:
-            open_ = _refined(open_, stored, text, words, folder)
-    return components
+            refined = _refined(open_.select("node", "band"), stored, text, words, folder)
+            open_ = staged(refined.join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label")), f"{folder}/members-finer")
+    if tested is None:
+        return spark.createDataFrame([], "node long, component long")
+    return connected_components(tested.where(F.col("similarity") >= threshold), f"{folder}/components")
 
 
 def _grouped(docs: DataFrame, carried: list[str], key: str, text: str, words: int, threshold: float, bands: int, rows: int) -> DataFrame:
