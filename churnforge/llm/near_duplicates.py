@@ -18,7 +18,7 @@ from churnforge.llm.staging import staged
 from churnforge.llm.text import SPACE_CLASS, mixed, shingles
 from churnforge.session import run_dir
 
-#: Members above which a band is split after two rounds, and the bands and rows of the signature that splits it.
+#: Members above which a band is split after the first round, and the bands and rows of the signature that splits it.
 CROWD, FINE = 64, (300, 20)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -138,14 +138,17 @@ def _links(nodes: DataFrame, stored: DataFrame, text: str, words: int, threshold
     spark = nodes.sparkSession
     members = nodes.select("node", F.explode("bands").alias("band"))
     crowded = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    open_ = staged(members.join(crowded, "band").select("band", "node", F.col("node").alias("label")), f"{folder}/members-0")
-    sets = staged(_shingled(stored, open_.select("node").distinct(), text, words), f"{folder}/sets")
+    found = staged(members.join(crowded, "band").select("band", "node"), f"{folder}/members")
+    sets = staged(_shingled(stored, found.select("node").distinct(), text, words), f"{folder}/sets")
+    sizes = staged(sets.select("node", (F.length("shingles") / 8).cast("int").alias("size")), f"{folder}/sizes")
+    open_ = staged(found.join(sizes, "node").select("band", "node", "size", F.col("node").alias("label")), f"{folder}/members-0")
     step, leaders, tested, labels = 0, 1, None, None
     while not open_.isEmpty():
         here = f"{folder}/round-{step}"
         slot = F.pmod(F.xxhash64("node"), F.lit(leaders))
-        lead = staged(open_.groupBy("band", slot.alias("slot")).agg(F.min(F.struct("node", "label")).alias("lead")).select("band", "lead"), f"{here}/leaders")
-        pairs = open_.join(lead, "band").where("label <> lead.label").select(
+        lead = staged(open_.groupBy("band", slot.alias("slot")).agg(F.min(F.struct("node", "label", "size")).alias("lead")).select("band", "lead"), f"{here}/leaders")
+        alike = F.least("size", "lead.size") >= threshold * F.greatest("size", "lead.size")  # else no overlap is enough
+        pairs = open_.join(lead, "band").where((F.col("label") != F.col("lead.label")) & alike).select(
             F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b")).distinct()
         asked = sets
         if tested is not None:
@@ -154,14 +157,15 @@ def _links(nodes: DataFrame, stored: DataFrame, text: str, words: int, threshold
         staged(_tested(pairs, asked), f"{folder}/tested/round={step}")
         tested = spark.read.parquet(f"{folder}/tested")
         labels = staged(_relabelled(labels, tested.where(F.col("similarity") >= threshold)), f"{here}/labels")
-        left = staged(open_.select("band", "node").join(lead.select("band", F.col("lead.node").alias("node")), ["band", "node"], "left_anti").join(
-            labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label")), f"{here}/left")
+        left = staged(open_.select("band", "node", "size").join(lead.select("band", F.col("lead.node").alias("node")), ["band", "node"], "left_anti").join(
+            labels, "node", "left").select("band", "node", "size", F.coalesce("label", "node").alias("label")), f"{here}/left")
         undone = left.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most").select("band")
         step, leaders = step + 1, leaders * 8
         open_ = staged(left.join(undone, "band"), f"{folder}/members-{step}")
-        if step == 2:
-            refined = _refined(open_.select("node", "band"), stored, text, words, folder)
-            open_ = staged(refined.join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label")), f"{folder}/members-finer")
+        if step == 1:
+            refined, leaders = _refined(open_.select("node", "band"), stored, text, words, folder), 1
+            open_ = staged(refined.join(sizes, "node").join(labels, "node", "left").select(
+                "band", "node", "size", F.coalesce("label", "node").alias("label")), f"{folder}/members-finer")
     if tested is None:
         return spark.createDataFrame([], "node long, component long")
     return connected_components(tested.where(F.col("similarity") >= threshold), f"{folder}/components")
