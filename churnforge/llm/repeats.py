@@ -21,7 +21,7 @@ from churnforge.session import run_dir
 
 WIDTH = 100
 GRAM = 28
-#: Contexts of one anchor that are sorted together; the windows of larger groups are dealt out by their hash.
+#: Contexts of one anchor that are sorted together; of larger groups, equal windows are found by an aggregate.
 GROUP = 4096
 _BLOCK = 1 << 19
 _SPAN = "array<struct<start:long,end:long>>"
@@ -152,14 +152,17 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         "asked", F.arrow_udf(_contexts, "array<binary>")("body", F.transform("asked", lambda a: F.struct(a["start"].alias("start"), a["n"].alias("n")))).alias("contexts"))
     crowded = staged(fetched.select(F.explode(F.arrays_zip("asked", "contexts")).alias("x")).select("x.asked.hash", "x.asked.members", "x.asked.lead", "x.asked.first", F.col("x.contexts").alias("context")), f"{folder}/contexts")
     some = crowded.where(F.col("members") <= GROUP).select(F.xxhash64("hash").alias("group"), "lead", "first", "context")
-    window = F.substring(F.col("context"), F.col("i") + 1, F.lit(WIDTH))
-    many = crowded.where(F.col("members") > GROUP).select("*", F.explode(F.sequence(F.lit(0), F.octet_length("context") - WIDTH)).alias("i")).select(
-        F.xxhash64("hash", F.pmod(F.xxhash64(window), F.col("members"))).alias("group"), (F.col("lead") - F.col("i")).alias("lead"),
-        F.struct("first.missing", "first.doc_id", "first.row", (F.col("first.start") + F.col("i")).alias("start")).alias("first"), window.alias("context"))
-    partly = some.union(many).repartition("group").sortWithinPartitions("group", "first").select("group", "lead", "first.row", "first.start", "context").mapInArrow(
+    partly = some.repartition("group").sortWithinPartitions("group", "first").select("group", "lead", "first.row", "first.start", "context").mapInArrow(
         _sorted_groups, "row long, start long, end long")
 
-    spans = whole.union(partly).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    # A passage may have any number of different surroundings: the windows of large groups are aggregated like whole contexts.
+    windows = crowded.where(F.col("members") > GROUP).select("first", "context", F.explode(F.sequence(F.lit(0), F.octet_length("context") - WIDTH)).alias("i")).select(
+        F.substring("context", F.col("i") + 1, F.lit(WIDTH)).alias("window"), F.struct("first.missing", "first.doc_id", "first.row", (F.col("first.start") + F.col("i")).alias("start")).alias("place"))
+    earliest = staged(windows.groupBy("window").agg(F.min("place").alias("first"), F.count("*").alias("times")).where("times > 1").select("window", "first"), f"{folder}/windows")
+    later = windows.join(earliest, "window").where((F.col("place.row") != F.col("first.row")) | (F.col("place.start") != F.col("first.start"))).select(
+        "place.row", "place.start", (F.col("place.start") + WIDTH).alias("end"))
+
+    spans = whole.union(partly).union(later).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     spans = staged(spans.join(slim.select("row", "digest"), "row"), f"{folder}/spans")
 
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

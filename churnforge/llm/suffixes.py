@@ -6,20 +6,21 @@ far two suffixes agree. A merge sort that compares this way needs a logarithmic
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 
-_LIMIT = 1 << 21
 _BASE = 0x2545F4914F6CDD1D
 _CODES = np.random.Generator(np.random.PCG64(29)).integers(1, 2**64 - 1, 256, dtype=np.uint64)
 
 
-def _powers(base: int) -> np.ndarray:
-    steps = np.full(_LIMIT, base, dtype=np.uint64)
-    steps[0] = 1
-    return np.multiply.accumulate(steps)
-
-
-_FORWARD, _BACK = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
+@cache
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``2 ** bits`` powers of the base and of its inverse."""
+    steps = np.array([[_BASE], [pow(_BASE, -1, 1 << 64)]], dtype=np.uint64).repeat(1 << bits, axis=1)
+    steps[:, 0] = 1
+    forward, back = np.multiply.accumulate(steps, axis=1)
+    return forward, back
 
 
 class HashedText:
@@ -28,10 +29,11 @@ class HashedText:
     def __init__(self, data: np.ndarray, depth: int):
         self.data, self.depth = np.append(data, np.zeros(1, np.uint8)), depth
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_CODES[data] * _FORWARD[:len(data)], out=self.sums[1:])
+        forward, self.back = _powers(max(21, len(data).bit_length()))
+        np.cumsum(_CODES[data] * forward[:len(data)], out=self.sums[1:])
 
     def hashes(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
-        return (self.sums[starts + lengths] - self.sums[starts]) * _BACK[starts]
+        return (self.sums[starts + lengths] - self.sums[starts]) * self.back[starts]
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """How many bytes, up to ``depth``, the suffixes at ``a`` and ``b`` share."""

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnforge.llm import exact_duplicates, jobs, language, line_rules, mixing, near_duplicates, packing, perspective, quality_model, repeats, url_filter
-from churnforge.llm.suffixes import repeated_windows
+from churnforge.llm.suffixes import HashedText, repeated_windows
 from churnforge.llm.text import shingles, word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, row long"
@@ -101,8 +101,10 @@ def test_dart_signatures_agree_as_often_as_weights_overlap():
     assert abs(np.mean(left == right) - 0.8) < 0.04
 
 
-def test_repeats_match_brute_force(spark, odd):
+@pytest.mark.parametrize("sharing", [12, 22_000])
+def test_repeats_match_brute_force(spark, odd, sharing):
     rows = [(20 + i, words(i, 40, 30) + " " + words(7, 60) + "é" * i + " ab" * 50, "en", "a", 0) for i in range(12)]
+    rows += [(100 + i, f"{words(i, 5)} {words(8, 30)} {words(i, 5)}", "en", "a", 0) for i in range(sharing)]
     docs = odd.where("doc_id IS NOT NULL").union(spark.createDataFrame(rows, SCHEMA))
     found, seen = {(r["doc_id"], r["n_bytes"], r["kept_sha256"]) for r in repeats.find_repeats(docs).collect()}, set()
     want = set()
@@ -130,6 +132,12 @@ def test_suffix_sort_finds_every_repeated_window():
             seen.add(window)
 
 
+def test_suffixes_of_large_data_are_compared():
+    data = np.random.default_rng(9).integers(0, 256, 3 << 20, dtype=np.uint8)
+    data[-50:] = data[:50]
+    assert HashedText(data, 40).common(np.array([0, 0]), np.array([len(data) - 50, 1 << 20])).tolist() == [40, 0]
+
+
 def test_packing_is_a_round_trip(odd):
     from tokenizers import Tokenizer
 
