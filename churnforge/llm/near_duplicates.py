@@ -8,6 +8,8 @@ few hundred darts that can still be earliest.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,8 +20,8 @@ from churnforge.llm.staging import staged
 from churnforge.llm.text import SPACE_CLASS, mixed, shingles
 from churnforge.session import run_dir
 
-#: Members above which a band is split after the first round, and the bands and rows of the signature that splits it.
-CROWD, FINE = 64, (300, 20)
+#: Members above which a band is split after the first round.
+CROWD = 64
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -68,6 +70,14 @@ def band_keys(text: str, words: int, bands: int, rows: int) -> list[int] | None:
     return keys.view(np.int64).tolist()
 
 
+def finer_signature(threshold: float) -> tuple[int, int]:
+    """Bands and rows of the signature that splits crowded bands: a pair at ``threshold`` agrees in a given band once in
+    about 36 cases, and there are so many bands that all of them miss it once in a million."""
+    threshold = min(max(threshold, 0.05), 0.95)
+    rows = round(math.log(1 / 36) / math.log(threshold))
+    return math.ceil(math.log(1e-6) / math.log1p(-threshold**rows)), rows
+
+
 def _bands(text: str, words: int, bands: int, rows: int) -> Column:
     return F.arrow_udf(lambda t: pa.array([band_keys(x, words, bands, rows) for x in t.to_pylist()], pa.list_(pa.int64())), "array<long>")(text)
 
@@ -115,7 +125,7 @@ def _relabelled(labels: DataFrame | None, links: DataFrame) -> DataFrame:
     return near.union(labels).groupBy("node").agg(F.least(F.min("label"), F.col("node")).alias("label"))
 
 
-def _refined(members: DataFrame, stored: DataFrame, text: str, words: int, folder: str) -> DataFrame:
+def _refined(members: DataFrame, stored: DataFrame, text: str, words: int, threshold: float, folder: str) -> DataFrame:
     """Bands that still hold over ``CROWD`` members are replaced by those of a longer and more selective signature.
 
     They hold texts that are alike, but mostly below the threshold, so that leaders connect few of them."""
@@ -123,7 +133,7 @@ def _refined(members: DataFrame, stored: DataFrame, text: str, words: int, folde
     crowded = staged(members.join(crowds, "band").select(F.col("node").alias("row")).distinct(), f"{folder}/crowded")
     texts = stored.join(crowded, "row").select("row", _comparable(F.col("source")[text]).alias("body")).repartition(
         int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions")), "row")  # few rows, but much work for each
-    finer = staged(texts.select(F.col("row").alias("node"), F.explode(_bands("body", words, *FINE)).alias("band")), f"{folder}/finer")
+    finer = staged(texts.select(F.col("row").alias("node"), F.explode(_bands("body", words, *finer_signature(threshold))).alias("band")), f"{folder}/finer")
     shared = finer.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     small = members.join(crowds, "band", "left_anti").select("node", "band")
     return small.union(finer.join(shared, "band").select("node", "band"))
@@ -163,7 +173,7 @@ def _links(nodes: DataFrame, stored: DataFrame, text: str, words: int, threshold
         step, leaders = step + 1, leaders * 8
         open_ = staged(left.join(undone, "band"), f"{folder}/members-{step}")
         if step == 1:
-            refined, leaders = _refined(open_.select("node", "band"), stored, text, words, folder), 1
+            refined, leaders = _refined(open_.select("node", "band"), stored, text, words, threshold, folder), 1
             open_ = staged(refined.join(sizes, "node").join(labels, "node", "left").select(
                 "band", "node", "size", F.coalesce("label", "node").alias("label")), f"{folder}/members-finer")
     if tested is None:
@@ -205,7 +215,7 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     Other columns are ignored.
 
     Candidates share all ``rows`` coordinates of one of ``bands`` bands; a pair at similarity 0.8 is missed by all
-    bands once in about 14,000 cases. Every candidate pair is checked on its whole texts.
+    bands once in about 14,000 cases, however many texts are alike. Every candidate pair is checked on its whole texts.
     """
     return _grouped(docs, [key, text], key, text, words, threshold, bands, rows).select(F.col("source")[key].alias("doc_id"), "class_id", "class_size", "kept")
 

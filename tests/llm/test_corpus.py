@@ -95,6 +95,14 @@ def test_near_duplicates_match_brute_force(spark, odd):
     assert sum(r["kept"] for r in found) == len({root(i) for i in sets})
 
 
+def test_pairs_at_the_threshold_are_found_in_a_large_family(spark):
+    common, rows = words(12, 83, 10**9), []
+    for i in range(600):  # 80 of 100 shingles shared with the partner, 79 with all others
+        rows.append((i, f"{common} pair{i // 2} " + " ".join(f"own{i}x{k}" for k in range(10)), "en", "a", 0))
+    found = near_duplicates.find_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i // 2 * 2 for i in range(600)}
+
+
 def test_dart_signatures_agree_as_often_as_weights_overlap():
     a, b = np.arange(0, 900, dtype=np.uint64), np.arange(100, 1000, dtype=np.uint64)
     left, right = (near_duplicates.dart_signature(near_duplicates.units(np.repeat(x, 2)), 2000) for x in (a, b))
