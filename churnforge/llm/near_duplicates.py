@@ -1,9 +1,10 @@
-"""Near-duplicate detection with DartMinHash signatures of weighted word shingles.
+"""Near-duplicate detection with DartMinHash signatures of word shingles.
 
-Every unit of weight of a shingle is a region into which darts are thrown: a hashed stream of arrival times, each dart
+Every unit of weight is a region into which darts are thrown: a hashed stream of arrival times, each dart
 aimed at one coordinate of the signature. The earliest dart at a coordinate decides its value. Two texts agree at a
 coordinate with a probability equal to their weighted Jaccard similarity, and the work per text is its length plus the
-few hundred darts that can still be earliest.
+few hundred darts that can still be earliest. Each distinct shingle of a text has weight one, so that candidates are drawn
+by the same similarity that links are checked by, however often a text repeats itself.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ def band_keys(text: str, words: int, bands: int, rows: int) -> list[int] | None:
     found = shingles(text, words)
     if not len(found):
         return None
-    signature = dart_signature(units(found), bands * rows).reshape(bands, rows)
+    signature = dart_signature(units(np.unique(found)), bands * rows).reshape(bands, rows)
     keys = np.arange(1, bands + 1, dtype=np.uint64)
     for k in range(rows):
         keys = mixed(keys * _STEP + signature[:, k])

@@ -103,6 +103,12 @@ def test_pairs_at_the_threshold_are_found_in_a_large_family(spark):
     assert {r["doc_id"]: r["class_id"] for r in found} == {i: i // 2 * 2 for i in range(600)}
 
 
+def test_texts_that_repeat_the_same_words_share_bands():
+    for i in range(20):
+        once, thrice = (set(near_duplicates.band_keys(" ".join([words(i, 200)] * n), 5, 24, 5)) for n in (1, 3))
+        assert once & thrice
+
+
 def test_dart_signatures_agree_as_often_as_weights_overlap():
     a, b = np.arange(0, 900, dtype=np.uint64), np.arange(100, 1000, dtype=np.uint64)
     left, right = (near_duplicates.dart_signature(near_duplicates.units(np.repeat(x, 2)), 2000) for x in (a, b))
