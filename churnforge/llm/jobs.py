@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnforge.llm import exact_duplicates, language, line_rules, mixing, near_duplicates, packing, perspective, quality_model, repeats, url_filter
+from churnforge.llm import (
+    byte_bpe, exact_duplicates, language, line_rules, mixing, near_duplicates, packing, perspective, quality_model, repeats, url_filter, vector_codes, whitening,
+)
 from churnforge.llm.url_filter import Rule
 from churnforge.sources.raw import table_path
 
@@ -105,3 +107,20 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     length = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     found = repeats.find_repeats(_read(spark, base_dir, "documents"))
     return found.select("doc_id", "n_bytes", length.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first 32 whitened components of every embedding."""
+    return whitening.whiten(_read(spark, base_dir, "embeddings"))
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number and digest of the token ids of every document, and the digest of the text decoded from them."""
+    encoded = _read(spark, base_dir, "documents").select("doc_id", byte_bpe.encode_bytes(F.col("text")).alias("tokens"))
+    return encoded.select("doc_id", (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"), F.sha2("tokens.ids", 256).alias("ids_sha256"),
+                          F.sha2(byte_bpe.decode_bytes(F.col("tokens")), 256).alias("decoded_sha256"))
+
+
+def embedding_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The code of every embedding and how much it loses."""
+    return vector_codes.compress_vectors(_read(spark, base_dir, "embeddings"))
