@@ -111,8 +111,14 @@ def word_starts(symbols: np.ndarray) -> np.ndarray:
     padded[:len(symbols)] = symbols
     columns = np.ascontiguousarray(padded.reshape(rows, _WIDTH).T) * 8
     through = np.tile(np.arange(8, dtype=np.uint8), (rows, 1))
-    for column in columns:
+    for k, column in enumerate(columns, 1):
         through = _AFTER[column[:, None] + through]
+        if k % 16 == 0 and (through == through[:, :1]).all():  # every row has forgotten where it began
+            state = through[:, 0]
+            for rest in columns[k:]:
+                state = _AFTER[rest + state]
+            through[:] = state[:, None]
+            break
     entry = [FREE]
     for row in through[:-1].tolist():
         entry.append(row[entry[-1]])
@@ -186,6 +192,7 @@ class ByteCoder:
         halves = {self.ranks[t[:k]] << 32 | self.ranks[t[k:]]: rank for t, rank in self.ranks.items() for k in range(1, len(t)) if t[:k] in self.ranks and t[k:] in self.ranks}
         self.pairs = np.array(sorted(halves), np.int64)
         self.unions = np.array([halves[p] for p in self.pairs.tolist()], np.int64)
+        self.of_bytes = self._union(self.single[:, None], self.single[None, :])
 
     def _union(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that two neighbouring tokens form together, or ``NONE``."""
@@ -197,8 +204,9 @@ class ByteCoder:
         """(word, ids) for words of one length. Every round merges the best pair of each word and sets finished words free, so
         the words left always have equally many tokens."""
         words = np.array(words, object)
-        ids = self.single[np.frombuffer(b"".join(words), np.uint8).reshape(len(words), -1)]
-        ranks = self._union(ids[:, :-1], ids[:, 1:])
+        ids = np.frombuffer(b"".join(words), np.uint8).reshape(len(words), -1)
+        ranks = self.of_bytes[ids[:, :-1], ids[:, 1:]]
+        ids = self.single[ids]
         while len(words):
             width, rows = ids.shape[1], np.arange(len(words))
             at = ranks.argmin(axis=1) if width > 1 else np.zeros(len(words), np.intp)
@@ -243,8 +251,11 @@ class ByteCoder:
             pieces = list(map(joined.__getitem__, map(slice, bounds, bounds[1:])))
             if len(known) > REMEMBERED:
                 known.clear()
-            long = self._learn(set(pieces).difference(known))
-            found = [known.get(w) or long[w] for w in pieces] if long else list(map(known.__getitem__, pieces))
+            found = list(map(known.get, pieces))
+            new = [i for i, packed in enumerate(found) if packed is None]
+            long = self._learn({pieces[i] for i in new})
+            for i in new:
+                found[i] = known.get(pieces[i]) or long[pieces[i]]
             ids.append(b"".join(found))
             words.append(cuts[:-1])
             counts.append(np.fromiter(map(len, found), np.int64, len(found)))
