@@ -12,9 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnforge.llm.staging import staged
+from churnforge.llm.staging import staged, work_dir
 from churnforge.llm.text import SPACE_CLASS
-from churnforge.session import run_dir
 
 #: Two Mersenne-sized primes below 2^31 and a base for each.
 FIELDS = ((2147483647, 1103515245), (2147483629, 1597334677))
@@ -77,7 +76,7 @@ def _grouped(docs: DataFrame, carried: list[str], key: str, text: str, hashed) -
     one group of texts if each chunk position holds one distinct chunk, which partial aggregation finds without
     gathering the group. Should texts differ, they are told apart by the numbers of their chunks.
     """
-    folder, same = run_dir(docs.sparkSession, "exact-duplicates"), ["print", "size"]
+    folder, same = work_dir(docs.sparkSession, "exact-duplicates"), ["print", "size"]
     rows = staged(docs.select(F.struct(*[F.col(c) for c in carried]).alias("source"), normalised(F.col(text)).alias("body")).select(
         "source", hashed(F.col("body")).alias("print"), F.octet_length("body").alias("size"), F.sha2("body", 256).alias("text_sha256"),
         F.monotonically_increasing_id().alias("row")), f"{folder}/rows")

@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnforge.functions.subquery import attach_row
-from churnforge.llm.staging import staged
+from churnforge.llm.staging import staged, work_dir
 from churnforge.llm.text import WORD_CLASS
-from churnforge.session import run_dir
 
 #: Slices of the hash order in which a leaf's tokens are summed; only the slice that holds the cut is looked at by row.
 SLICE_BITS = 12
@@ -69,7 +68,7 @@ def mix_sources(docs: DataFrame, levels: dict[str, Column], weights: dict[str, d
     place = F.xxhash64("epoch", "pick")
     piece = F.shiftrightunsigned(place, 64 - SLICE_BITS)
     # Unsigned order of the slices, signed order inside one: both are fixed orders of the hash.
-    folder = run_dir(docs.sparkSession, "mixing")
+    folder = work_dir(docs.sparkSession, "mixing")
     tokens = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD_CLASS + "+")), F.lit(0)).cast("long")
     slim = staged(docs.select(*leaf, pick.alias("pick"), tokens.alias("tokens")), f"{folder}/tokens")
 

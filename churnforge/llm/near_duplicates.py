@@ -9,20 +9,15 @@ by the same similarity that links are checked by, however often a text repeats i
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnforge.llm.components import connected_components
-from churnforge.llm.staging import staged
+from churnforge.llm.staging import discard, staged, work_dir
 from churnforge.llm.text import SPACE_CLASS, mixed, shingles
-from churnforge.session import run_dir
 
-#: Members above which a band is split after the first round.
-CROWD = 64
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -71,14 +66,6 @@ def band_keys(text: str, words: int, bands: int, rows: int) -> list[int] | None:
     return keys.view(np.int64).tolist()
 
 
-def finer_signature(threshold: float) -> tuple[int, int]:
-    """Bands and rows of the signature that splits crowded bands: a pair at ``threshold`` agrees in a given band once in
-    about 36 cases, and there are so many bands that all of them miss it once in a million."""
-    threshold = min(max(threshold, 0.05), 0.95)
-    rows = round(math.log(1 / 36) / math.log(threshold))
-    return math.ceil(math.log(1e-6) / math.log1p(-threshold**rows)), rows
-
-
 def _bands(text: str, words: int, bands: int, rows: int) -> Column:
     return F.arrow_udf(lambda t: pa.array([band_keys(x, words, bands, rows) for x in t.to_pylist()], pa.list_(pa.int64())), "array<long>")(text)
 
@@ -103,15 +90,17 @@ def _comparable(text: Column) -> Column:
 
 
 def _shingled(stored: DataFrame, nodes: DataFrame, text: str, words: int) -> DataFrame:
-    """``node, shingles`` of the given nodes."""
+    """``node, size, shingles`` of the given nodes."""
     sets = F.arrow_udf(lambda t: pa.array([shingle_set(x, words) for x in t.to_pylist()], pa.binary()), "binary")
-    return stored.withColumnRenamed("row", "node").join(nodes, "node").select("node", sets(_comparable(F.col("source")[text])).alias("shingles"))
+    found = stored.select(F.col("row").alias("node"), F.col("source")[text].alias("text")).join(nodes, "node")
+    return found.select("node", sets(_comparable(F.col("text"))).alias("shingles")).withColumn("size", (F.length("shingles") / 8).cast("int"))
 
 
 def _tested(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of nodes with the similarity of their texts."""
     compare = F.arrow_udf(lambda a, b: pa.array([similarity(x, y) for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)], pa.float64()), "double")
-    return pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b").select("a", "b", compare("left", "right").alias("similarity"))
+    left, right = (sets.select(F.col("node").alias(node), F.col("shingles").alias(name)) for node, name in (("a", "left"), ("b", "right")))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", compare("left", "right").alias("similarity"))
 
 
 def _relabelled(labels: DataFrame | None, links: DataFrame) -> DataFrame:
@@ -126,18 +115,26 @@ def _relabelled(labels: DataFrame | None, links: DataFrame) -> DataFrame:
     return near.union(labels).groupBy("node").agg(F.least(F.min("label"), F.col("node")).alias("label"))
 
 
-def _refined(members: DataFrame, stored: DataFrame, text: str, words: int, threshold: float, folder: str) -> DataFrame:
-    """Bands that still hold over ``CROWD`` members are replaced by those of a longer and more selective signature.
+def _rare_shingles(sets: DataFrame, nodes: DataFrame, threshold: float, folder: str) -> DataFrame:
+    """``band, node, size, place, core``: the rarest shingles of every node, each one a band of the nodes that have it.
+
+    All sets are sorted from rare to common shingles, in one order. Two sets with a similarity of at least t share t of the
+    larger one and 2t / (1 + t) of the smaller one, so one of the first shingles of the smaller set, its core, is also among
+    the first of the larger one. No link is lost, and what many texts have in common comes last and forms no band unless they
+    have little else."""
+    def each(batches):
+        for batch in batches:
+            sizes = batch.column("size").to_numpy()
+            held = b"".join(batch.column("shingles").to_pylist())
+            yield pa.RecordBatch.from_pydict({"node": np.repeat(batch.column("node").to_numpy(), sizes), "size": np.repeat(sizes, sizes),
+                                              "shingle": np.frombuffer(held, np.int64)})
 
-    They hold texts that are alike, but mostly below the threshold, so that leaders connect few of them."""
-    crowds = members.groupBy("band").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).select("band")
-    crowded = staged(members.join(crowds, "band").select(F.col("node").alias("row")).distinct(), f"{folder}/crowded")
-    texts = stored.join(crowded, "row").select("row", _comparable(F.col("source")[text]).alias("body")).repartition(
-        int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions")), "row")  # few rows, but much work for each
-    finer = staged(texts.select(F.col("row").alias("node"), F.explode(_bands("body", words, *finer_signature(threshold))).alias("band")), f"{folder}/finer")
-    shared = finer.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    small = members.join(crowds, "band", "left_anti").select("node", "band")
-    return small.union(finer.join(shared, "band").select("node", "band"))
+    spread = staged(sets.join(nodes, "node").select("node", "size", "shingles").mapInArrow(each, "node long, size int, shingle long"), f"{folder}/shingles")
+    common = spread.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.coalesce("n", F.lit(1)), "shingle"))
+    first = lambda share: F.col("place") <= F.col("size") - F.ceil(F.col("size") * share - 1e-9) + 1
+    ranked = spread.join(common, "shingle", "left").withColumn("place", place).where(first(threshold) & F.col("n").isNotNull())
+    return ranked.select(F.col("shingle").alias("band"), "node", "size", "place", first(2 * threshold / (1 + threshold)).alias("core"))
 
 
 def _links(nodes: DataFrame, stored: DataFrame, text: str, words: int, threshold: float, folder: str) -> DataFrame:
@@ -145,64 +142,76 @@ def _links(nodes: DataFrame, stored: DataFrame, text: str, words: int, threshold
 
     Members of a band are not paired with each other. In each round they meet a few leaders only, which then leave the
     band, having met everyone in it. A band is done when its remaining members are known to be connected, so a large group
-    of near copies takes one round, and no link between components is missed whatever the size of a band."""
+    of near copies takes one round. What one leader does not connect is dealt out anew by rare shingles, so that texts which are
+    alike, but not enough, seldom meet. No link between components is missed whatever the size of a band."""
     spark = nodes.sparkSession
     members = nodes.select("node", F.explode("bands").alias("band"))
-    crowded = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    found = staged(members.join(crowded, "band").select("band", "node"), f"{folder}/members")
-    sets = staged(_shingled(stored, found.select("node").distinct(), text, words), f"{folder}/sets")
-    sizes = staged(sets.select("node", (F.length("shingles") / 8).cast("int").alias("size")), f"{folder}/sizes")
-    open_ = staged(found.join(sizes, "node").select("band", "node", "size", F.col("node").alias("label")), f"{folder}/members-0")
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    found = staged(members.join(shared, "band").select("band", "node"), f"{folder}/members")
+    asked = staged(found.select("node").distinct(), f"{folder}/asked")  # its size is known when the texts are joined
+    sets = staged(_shingled(stored, asked, text, words), f"{folder}/sets")
+    open_ = staged(found.join(sets.select("node", "size"), "node").select(
+        "band", "node", "size", F.lit(1).alias("place"), F.lit(True).alias("core"), F.col("node").alias("label")), f"{folder}/members-0")
     step, leaders, tested, labels = 0, 1, None, None
     while not open_.isEmpty():
         here = f"{folder}/round-{step}"
         slot = F.pmod(F.xxhash64("node"), F.lit(leaders))
-        lead = staged(open_.groupBy("band", slot.alias("slot")).agg(F.min(F.struct("node", "label", "size")).alias("lead")).select("band", "lead"), f"{here}/leaders")
-        alike = F.least("size", "lead.size") >= threshold * F.greatest("size", "lead.size")  # else no overlap is enough
-        pairs = open_.join(lead, "band").where((F.col("label") != F.col("lead.label")) & alike).select(
+        lead = staged(open_.where("core").groupBy("band", slot.alias("slot")).agg(F.min(F.struct("node", "label", "size", "place")).alias("lead")).select("band", "lead"), f"{here}/leaders")
+        # What two sets can still share from the places of their first common shingle on, and what they must.
+        ahead = F.least(F.col("size") - F.col("place"), F.col("lead.size") - F.col("lead.place")) + 1
+        enough = ahead >= (F.col("size") + F.col("lead.size")) * (threshold / (1 + threshold)) - 1e-9
+        pairs = open_.join(lead, "band").where((F.col("label") != F.col("lead.label")) & enough).select(
             F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b")).distinct()
-        asked = sets
+        needed = sets
         if tested is not None:
             pairs = staged(pairs.join(tested, ["a", "b"], "left_anti"), f"{here}/pairs")
-            asked = staged(sets.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node"), f"{here}/sets")
-        staged(_tested(pairs, asked), f"{folder}/tested/round={step}")
+            needed = staged(sets.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node"), f"{here}/sets")
+        staged(_tested(pairs, needed), f"{folder}/tested/round={step}")
         tested = spark.read.parquet(f"{folder}/tested")
-        labels = staged(_relabelled(labels, tested.where(F.col("similarity") >= threshold)), f"{here}/labels")
-        left = staged(open_.select("band", "node", "size").join(lead.select("band", F.col("lead.node").alias("node")), ["band", "node"], "left_anti").join(
-            labels, "node", "left").select("band", "node", "size", F.coalesce("label", "node").alias("label")), f"{here}/left")
-        undone = left.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most").select("band")
-        step, leaders = step + 1, leaders * 8
-        open_ = staged(left.join(undone, "band"), f"{folder}/members-{step}")
-        if step == 1:
-            refined, leaders = _refined(open_.select("node", "band"), stored, text, words, threshold, folder), 1
-            open_ = staged(refined.join(sizes, "node").join(labels, "node", "left").select(
-                "band", "node", "size", F.coalesce("label", "node").alias("label")), f"{folder}/members-finer")
+        labels = staged(_relabelled(labels, tested.where(F.col("similarity") >= threshold)), f"{folder}/labels-{step}")
+        left = staged(open_.drop("label").join(lead.select("band", F.col("lead.node").alias("node")), ["band", "node"], "left_anti").join(
+            labels, "node", "left").withColumn("label", F.coalesce("label", "node")), f"{here}/left")
+        undone = left.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.max("core").alias("core")).where(
+            "least < most AND core").select("band")
+        before, step = step, step + 1
+        open_ = left.join(undone, "band")
+        if before:
+            leaders *= 8
+        else:
+            rest = staged(open_.select("node").distinct(), f"{here}/rest")
+            open_ = _rare_shingles(sets, rest, threshold, here).join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        open_ = staged(open_, f"{folder}/members-{step}")
+        for done in (here, f"{folder}/members-{before}", f"{folder}/labels-{before - 1}"):
+            discard(spark, done)
     if tested is None:
         return spark.createDataFrame([], "node long, component long")
     return connected_components(tested.where(F.col("similarity") >= threshold), f"{folder}/components")
 
 
-def _grouped(docs: DataFrame, carried: list[str], key: str, text: str, words: int, threshold: float, bands: int, rows: int) -> DataFrame:
-    """Every row of ``docs`` as ``source`` (a struct of the carried columns), with its class."""
-    folder = run_dir(docs.sparkSession, "near-duplicates")
+def _classified(docs: DataFrame, carried: list[str], key: str, text: str, words: int, threshold: float, bands: int, rows: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` as ``row, source`` (a struct of the carried columns), and what was found for each ``row``."""
+    folder = work_dir(docs.sparkSession, "near-duplicates")
     row = F.monotonically_increasing_id()
     stored = staged(docs.select(F.struct(*[F.col(c) for c in carried]).alias("source"), _comparable(F.col(text)).alias("body")).select(
         "source", _bands("body", words, bands, rows).alias("bands"), row.alias("row"), F.sha2("body", 256).alias("same")).withColumn(
         "same", F.when(F.col("bands").isNull(), F.col("row").cast("string")).otherwise(F.col("same"))), f"{folder}/rows")
+    slim = stored.select("row", "same", F.col("source")[key].alias("id"))
 
     # Rows with the same text are one node, named by its smallest row number.
-    id_ = F.col("source")[key]
-    nodes = staged(stored.groupBy("same").agg(
+    nodes = staged(stored.select("row", "same", "bands", F.col("source")[key].alias("id")).groupBy("same").agg(
         F.min("row").alias("node"), F.first("bands").alias("bands"), F.count("*").alias("n"),
-        F.min(F.struct(id_.isNull().alias("missing"), id_.alias("id"), "row")).alias("first")), f"{folder}/nodes")
-    components = _links(nodes, stored, text, words, threshold, folder)
+        F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "row")).alias("first")), f"{folder}/nodes")
+    components = _links(nodes, stored, text, words, threshold, f"{folder}/links")
     labelled = nodes.select("same", "node", "n", "first").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     classes = labelled.groupBy("component").agg(F.sum("n").alias("class_size"), F.min("first").alias("first")).where("class_size > 1")
     classes = staged(labelled.select("same", "component").join(classes, "component").drop("component"), f"{folder}/classes")
-    found = stored.drop("bands").join(classes, "same", "left")
     alone = F.col("first").isNull()
-    return found.select("source", F.when(alone, id_).otherwise(F.col("first.id")).alias("class_id"), F.coalesce("class_size", F.lit(1).cast("long")).alias("class_size"),
-                        (alone | (F.col("first.row") == F.col("row"))).alias("kept"))
+    found = staged(slim.join(classes, "same", "left").select(
+        "row", F.col("id").alias("doc_id"), F.when(alone, F.col("id")).otherwise(F.col("first.id")).alias("class_id"),
+        F.coalesce("class_size", F.lit(1).cast("long")).alias("class_size"), (alone | (F.col("first.row") == F.col("row"))).alias("kept")), f"{folder}/found")
+    for done in ("nodes", "links", "classes"):
+        discard(docs.sparkSession, f"{folder}/{done}")
+    return stored.select("row", "source"), found
 
 
 def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, threshold: float = 0.8,
@@ -218,11 +227,11 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     Candidates share all ``rows`` coordinates of one of ``bands`` bands; a pair at similarity 0.8 is missed by all
     bands once in about 14,000 cases, however many texts are alike. Every candidate pair is checked on its whole texts.
     """
-    return _grouped(docs, [key, text], key, text, words, threshold, bands, rows).select(F.col("source")[key].alias("doc_id"), "class_id", "class_size", "kept")
+    return _classified(docs, [key, text], key, text, words, threshold, bands, rows)[1].drop("row")
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, threshold: float = 0.8,
                          bands: int = 24, rows: int = 5) -> DataFrame:
     """The rows of ``docs`` that ``find_near_duplicates`` keeps, with all their columns."""
-    return _grouped(docs, docs.columns, key, text, words, threshold, bands, rows).where("kept").select(
-        *[F.col("source")[c].alias(c) for c in docs.columns])
+    stored, found = _classified(docs, docs.columns, key, text, words, threshold, bands, rows)
+    return stored.join(found.where("NOT kept").select("row"), "row", "left_anti").select(*[F.col("source")[c].alias(c) for c in docs.columns])

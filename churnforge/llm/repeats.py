@@ -14,10 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnforge.llm.staging import discard, staged
+from churnforge.llm.staging import discard, staged, work_dir
 from churnforge.llm.suffixes import HashedText, repeated_windows
 from churnforge.llm.text import mixed
-from churnforge.session import run_dir
 
 WIDTH = 100
 GRAM = 28
@@ -122,7 +121,7 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     the bytes outside the spans. Null counts as empty and as the largest id; rows with one id are ordered by
     an internal row number. Texts under 100 bytes lose nothing. Other columns are ignored.
     """
-    folder, body = run_dir(docs.sparkSession, "repeats"), F.coalesce(F.col(text), F.lit(""))
+    folder, body = work_dir(docs.sparkSession, "repeats"), F.coalesce(F.col(text), F.lit(""))
     rows = staged(docs.select(F.col(key).alias("doc_id"), body.alias("body")).select(
         "doc_id", F.octet_length("body").cast("long").alias("n_bytes"), F.sha2("body", 256).alias("digest"), F.monotonically_increasing_id().alias("row"),
         F.arrow_udf(_scan, "array<struct<hash:long,context:long,start:long,n:int,lead:int>>")("body").alias("anchors")), f"{folder}/rows")

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
+from churnforge.session import run_dir
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -24,3 +29,29 @@ def discard(spark: SparkSession, path: str) -> None:
     """Delete a table that ``staged`` wrote in this run and that no later step reads."""
     where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
+
+
+_watched: list[list[str]] = []
+
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A new folder for the intermediate tables of one operator."""
+    path = run_dir(spark, purpose)
+    for made in _watched:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the intermediate tables of all operators called inside the block when it ends.
+
+    What the operators return must be written before that, since it may still read them."""
+    made: list[str] = []
+    _watched.append(made)
+    try:
+        yield
+    finally:
+        _watched[:] = [other for other in _watched if other is not made]
+        for path in made:
+            discard(spark, path)

@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnforge.llm.staging import staged
+from churnforge.llm.staging import staged, work_dir
 from churnforge.llm.vectors import matrix, summed, whole_entries
-from churnforge.session import run_dir
 
 #: Entries become whole numbers of 1/4096. Beyond ``LARGEST`` their squared distances could exceed 64 bits.
 SCALE, LARGEST = 4096, 1 << 28
@@ -187,7 +186,7 @@ def compress_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "emb
     codebooks in the order of their entries, null ids last. Null labels form one group. With fewer vectors than ``entries``
     the codebooks are smaller; an empty table gives an empty result. Other columns are ignored.
     """
-    spark, folder = vectors.sparkSession, run_dir(vectors.sparkSession, "vector-codes")
+    spark, folder = vectors.sparkSession, work_dir(vectors.sparkSession, "vector-codes")
     rows = vectors.select(F.col(key).alias("vec_id"), F.col(label).alias("label"), whole_entries(F.col(vector), SCALE).alias("x")).where("x IS NOT NULL")
     names = {n: rows.schema[n].dataType.simpleString() for n in ("vec_id", "label")}
     kinds = [spark.createDataFrame([], rows.schema).toArrow().schema.field(n).type for n in names]

@@ -13,9 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnforge.llm.staging import staged
+from churnforge.llm.staging import staged, work_dir
 from churnforge.llm.vectors import matrix, summed, whole_entries
-from churnforge.session import run_dir
 
 #: Entries become whole numbers of 1/64, shifted to be positive.
 SCALE, SHIFT = 64, 1_000_000
@@ -123,7 +122,7 @@ def whiten(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", c
     """
     spark = vectors.sparkSession
     rows = staged(vectors.select(F.col(key).alias("vec_id"), whole_entries(F.col(vector), SCALE, SHIFT).alias("x")).where("x IS NOT NULL"),
-                  f"{run_dir(spark, 'whitening')}/rows")
+                  f"{work_dir(spark, 'whitening')}/rows")
     kind = rows.schema["vec_id"].dataType.simpleString()
     schema = f"vec_id {kind}, component int, n long, deviation long, whitened double, explained double, identity_error double"
     first = rows.select(F.size("x").alias("n")).first()

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from churnforge.llm import exact_duplicates, jobs, language, line_rules, mixing, near_duplicates, packing, perspective, quality_model, repeats, url_filter
 from churnforge.llm.suffixes import HashedText, repeated_windows
 from churnforge.llm.text import shingles, word_hashes
@@ -248,3 +249,46 @@ def test_word_hashes_depend_on_the_word_only():
     found = word_hashes(text)
     assert len(found) == 5 and found[0] == found[2] and found[1] == found[4] and len(set(found.tolist())) == 3
     assert len(shingles("a b")) == 1 and len(shingles(None)) == 0 and zlib.crc32(b"") == 0
+
+
+def test_texts_just_below_the_threshold_meet_seldom(spark, monkeypatch):
+    """A made-up family of texts that are alike but not linked, around a few that are."""
+    rng, base, rows = random.Random(8), words(50, 300, 10**6).split(), []
+    for i in range(300):
+        rate = 0.002 if i % 10 == 0 else 0.05
+        rows.append((i, " ".join(w if rng.random() > rate else f"e{rng.random()}" for w in base), "en", "a", 0))
+    docs, tested, plain = spark.createDataFrame(rows, SCHEMA), [], near_duplicates._tested
+    monkeypatch.setattr(near_duplicates, "_tested", lambda pairs, sets: tested.append(pairs.count()) or plain(pairs, sets))
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.find_near_duplicates(docs).collect()}
+    sets = {r[0]: set(shingles(r[1]).tolist()) for r in rows}
+    linked = {(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert linked and all(found[a] == found[b] for a, b in linked)
+    assert {i for i, c in found.items() if sum(c == d for d in found.values()) > 1} == {i for pair in linked for i in pair}
+    assert sum(tested) < 10 * len(rows)
+
+
+@pytest.mark.parametrize("table", ["odd", "empty"])
+def test_pipeline_stages_handle_odd_rows_and_keep_all_columns(spark, odd, scratch, table):
+    docs = odd.withColumn("mix_epoch", F.lit(77)).withColumn("node", F.lit("n")).limit(0 if table == "empty" else 100)
+    good = [(i, words(900 + i, 80), "en", "web", 1, 77, "n") for i in range(100, 140)]
+    labelled = docs if table == "empty" else docs.union(spark.createDataFrame(good, docs.schema))
+    labelled.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(0 if table == "empty" else 140)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES:
+        found = stage(spark, docs, scratch)
+        if name != "packing":
+            assert found.columns == docs.columns
+            assert found.exceptAll(docs).isEmpty()
+            assert {r["mix_epoch"] for r in found.collect()} <= {77}
+    packed = corpus_pipeline.run(spark, scratch)
+    assert packed.isEmpty() == (table == "empty")
+    assert packed.columns == ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
+
+
+def test_pipeline_leaves_only_its_result(spark, data_root):
+    folder = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(folder))
+    assert not corpus_pipeline.run(spark, f"{data_root}/sf0.001").isEmpty()
+    left = set(os.listdir(folder)) - before
+    assert len(left) == 1 and os.listdir(f"{folder}/{left.pop()}") == ["4"]
