@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from churnforge import DEFAULT_AS_OF
 from churnforge.operators.alerts import evaluate_alerts, history_rows
 from churnforge.plans.report_jobs import feature_table
-from churnforge.plans.store_jobs import new_store
+from churnforge.plans.store_jobs import new_store, open_store
 from churnforge.sources.raw import read_raw
-from churnforge.streaming import event_ingest, log_monitoring, snapshot_publish
+from churnforge.streaming import engagement, event_ingest, log_monitoring, snapshot_publish
 from churnforge.streaming.sources import read_stream
 
 
@@ -49,6 +49,15 @@ def snapshot_stream_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.read(snapshot_publish.SNAPSHOT)
 
 
+def live_engagement_features(spark: SparkSession, base_dir: str, interval: str | None = None, store_root: str | None = None) -> DataFrame:
+    """Keep engagement features per customer current from the event stream; return them after the waiting input.
+
+    With ``interval`` the stream runs until it is stopped. ``store_root`` keeps tables and progress from run to run."""
+    store = open_store(spark, "engagement", store_root)
+    engagement.run_engagement(spark, read_stream(spark, base_dir, "web_events"), store, f"{store.root}/_checkpoints/engagement", interval).awaitTermination()
+    return store.read(engagement.FEATURES)
+
+
 def web_event_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream web events into the event table (first-received copy per event id); return the table."""
     store = new_store(spark, "events")

@@ -19,6 +19,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,6 +68,17 @@ class FeatureStore:
         self._replaced: list[tuple[float, str]] = []
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION '{self.root}/_namespace'")
 
+    def _create(self, statement: str) -> None:
+        """Run a CREATE TABLE. Partitions are found in the table's folder, not listed in the catalog, so that moving the table
+        to another folder moves all of them in one step."""
+        listed = "spark.sql.hive.manageFilesourcePartitions"
+        before = self.spark.conf.get(listed)
+        self.spark.conf.set(listed, "false")
+        try:
+            self.spark.sql(statement)
+        finally:
+            self.spark.conf.set(listed, before)
+
     # ---- naming ---------------------------------------------------------------------------------------
     def qualified(self, name: str) -> str:
         return f"`{self.namespace}`.`{name}`"
@@ -103,7 +115,7 @@ class FeatureStore:
         comment = f" COMMENT '{description.replace(chr(39), '')}'" if description else ""
         parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         prop_sql = ", ".join(f"'{k}'='{v}'" for k, v in props.items())
-        self.spark.sql(
+        self._create(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({_ddl(schema)}) USING parquet{parts} "
             f"LOCATION '{path}'{comment} TBLPROPERTIES ({prop_sql})"
         )
@@ -118,12 +130,10 @@ class FeatureStore:
         parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         comment_sql = f" COMMENT '{comment.replace(chr(39), '')}'" if comment else ""
-        self.spark.sql(
+        self._create(
             f"CREATE TABLE {self.qualified(name)} ({_ddl(schema)}) USING parquet{parts} LOCATION '{path}'{comment_sql} "
             f"TBLPROPERTIES ('primary_key'='{','.join(primary_key)}')"
         )
-        if partition_by:
-            self.spark.catalog.recoverPartitions(f"{self.namespace}.{name}")
         self.save_spec(name)
 
     def set_comment(self, name: str, comment: str) -> None:
@@ -166,7 +176,9 @@ class FeatureStore:
         """Re-register, in this session, every table whose spec was saved under the root."""
         try:
             specs = self.spark.read.parquet(f"{self.root}/_specs")
-        except Exception:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise  # the tables may exist: taking them for absent would replace them with empty ones
             return []
         latest = specs.groupBy("name").agg(F.max(F.struct("saved_at", "spec")).alias("s")).select("name", "s.spec")
         names = []
@@ -185,14 +197,9 @@ class FeatureStore:
         return self.spark.table(f"{self.namespace}.{name}")
 
     def _switch(self, name: str, path: str) -> None:
-        parts = self.partition_columns(name)
-        if parts:  # the catalog keeps a location for each partition
-            self.register(name, path, self.spark.catalog.getTable(f"{self.namespace}.{name}").description, self.primary_key(name),
-                          self.read(name).schema, parts)
-        else:
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
-            self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
-            self.save_spec(name)
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
+        self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
+        self.save_spec(name)
         if name in self._written:
             self._replaced.append((time.time(), self._written[name]))
         self._written[name] = path
@@ -222,8 +229,6 @@ class FeatureStore:
         target = self.read(name)
         parts = self.partition_columns(name)
         df.select(*target.columns).write.mode("append").partitionBy(*parts).parquet(self.location(name))
-        if parts:
-            self.spark.catalog.recoverPartitions(f"{self.namespace}.{name}")
         self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
 
     def merge(self, name: str, source: DataFrame, keys: Sequence[str] | None = None, staged: bool = False) -> str:

@@ -7,6 +7,7 @@ Late events are kept however late they arrive (no watermark drops them).
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnforge.functions.dates import utc_date
+from churnforge.store.tables import delete_folder
 
 EVENT_COLUMNS = ["event_id", "customer_id", "event_ts", "received_ts", "event_type", "channel", "session_id", "page_path"]
 
@@ -27,6 +29,11 @@ def first_copies(batch: DataFrame) -> DataFrame:
     ).withColumn("event_date", utc_date("event_ts"))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
 def _write_events(rows: DataFrame, table_path: str, mode: str) -> None:
     """Write events into their date partitions. Range partitions over (date, event id) keep tasks balanced
     even when one date holds most of a batch, and each task writes to one or two date folders."""
@@ -37,27 +44,37 @@ def _write_events(rows: DataFrame, table_path: str, mode: str) -> None:
     writer.parquet(table_path)
 
 
-def ingest_batch(spark: SparkSession, batch: DataFrame, table_path: str, staging_root: str) -> None:
-    """Append the batch's events not yet in the table; replaying a batch appends nothing twice.
+def _read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def ingest_batch(spark: SparkSession, batch: DataFrame, table_path: str, staging_root: str, batch_id: int = 0) -> list[dt.date]:
+    """Append the batch's events not yet in the table; replaying a batch appends nothing twice. Returns the dates of its events.
 
     If a copy in this batch was received earlier than the stored one (input out of received order), the
-    affected date partitions are rewritten with the earlier copy.
+    affected date partitions are rewritten with the earlier copy. The new partitions are first written beside the table under
+    the batch's number. A stop while they replace the old ones loses nothing: the batch is then repeated, and starts
+    by putting them in place again.
     """
+    redo = f"{staging_root}/batch-{batch_id}"
+    if _exists(spark, f"{redo}/_SUCCESS"):
+        _write_events(spark.read.parquet(redo), table_path, "overwrite")
     incoming = first_copies(batch).cache()
     dates = [r["event_date"] for r in incoming.select("event_date").distinct().collect()]
     if not dates:
         incoming.unpersist()
-        return
-    try:
-        stored = spark.read.parquet(table_path).where(F.col("event_date").isin(dates))
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        stored = None  # first batch: the table does not exist yet
-    if stored is None:
+        return dates
+    table = _read_if_there(spark, table_path)
+    if table is None:  # first batch
         _write_events(incoming, table_path, "append")
         incoming.unpersist()
-        return
+        return dates
+    stored = table.where(F.col("event_date").isin(dates))
     known = stored.select("event_id", F.col("received_ts").alias("_stored_ts"))
     fresh = incoming.join(known, "event_id", "left_anti")
     earlier = incoming.join(known, "event_id").where(F.col("received_ts") < F.col("_stored_ts")).drop("_stored_ts")
@@ -65,20 +82,22 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, table_path: str, staging
         redo_dates = [r["event_date"] for r in earlier.select("event_date").distinct().collect()]
         current = spark.read.parquet(table_path).where(F.col("event_date").isin(redo_dates))
         replaced = first_copies(current.select(*EVENT_COLUMNS).unionByName(earlier.select(*EVENT_COLUMNS)))
-        staged = f"{staging_root}/{uuid.uuid4().hex}"
-        fresh.write.parquet(f"{staged}-new")  # compared with the stored events before their files are replaced
-        fresh = spark.read.parquet(f"{staged}-new")
-        replaced.write.mode("overwrite").parquet(staged)
-        _write_events(spark.read.parquet(staged), table_path, "overwrite")
+        new = f"{staging_root}/{uuid.uuid4().hex}"
+        fresh.write.parquet(new)  # compared with the stored events before their files are replaced
+        fresh = spark.read.parquet(new)
+        replaced.write.mode("overwrite").parquet(redo)
+        _write_events(spark.read.parquet(redo), table_path, "overwrite")
+        delete_folder(spark, redo)
     _write_events(fresh, table_path, "append")
     incoming.unpersist()
+    return dates
 
 
 def run_event_ingest(spark: SparkSession, stream: DataFrame, table_path: str, checkpoint: str,
                      interval: str | None = None):
     """Start the ingest stream; returns the streaming query."""
     staging_root = f"{table_path.rstrip('/')}_staging"
-    writer = stream.writeStream.foreachBatch(lambda df, i: ingest_batch(spark, df, table_path, staging_root)).option(
+    writer = stream.writeStream.foreachBatch(lambda df, i: ingest_batch(spark, df, table_path, staging_root, i) and None).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

@@ -88,3 +88,16 @@ def test_forest_does_not_depend_on_the_layout(spark):
     fits = [models.fit_random_forest(e, trees=5, depth=4) for e in (examples, examples.repartition(5).orderBy(F.rand()))]
     scores = [{r.customer_id: r.probability for r in models.churn_probability(f, examples).collect()} for f in fits]
     assert scores[0] == scores[1]
+
+
+def test_a_fault_while_reading_the_store_does_not_replace_its_tables(spark, scratch, monkeypatch):
+    store_at(spark, scratch).create_table("t", spark.range(1).schema, ["id"])
+    again = store_at(spark, scratch)
+    with monkeypatch.context() as patched:
+        patched.setattr(type(spark), "read", property(lambda self: (_ for _ in ()).throw(OSError("storage is away"))))
+        with pytest.raises(OSError):
+            again.attach()
+    assert again.attach() == ["t"]
+    (broken := f"{scratch}/_specs/part-broken.parquet") and open(broken, "wb").write(b"PAR1 no footer")
+    with pytest.raises(Exception, match="part-broken"):
+        store_at(spark, scratch).attach()

@@ -5,9 +5,9 @@ import datetime as dt
 
 import pytest
 
-from churnforge.operators import alerts, commerce, drift, features, lookup, monitoring, operations, profiling, quality, sampling
-from churnforge.plans import feature_jobs, monitoring_jobs, refresh, report_jobs, store_jobs, stream_jobs
-from churnforge.streaming import event_ingest
+from churnforge.operators import alerts, commerce, drift, features, lookup, monitoring, operations, outcomes, profiling, purchase_review, quality, sampling
+from churnforge.plans import customer_jobs, feature_jobs, monitoring_jobs, refresh, report_jobs, store_jobs, stream_jobs
+from churnforge.streaming import engagement, event_ingest
 
 from .conftest import duck_over
 from .helpers import rows_of, rows_of_duck
@@ -81,6 +81,11 @@ CASES = [
     (store_jobs.describe_tables, store_jobs.DESCRIBE_TABLES_SQL),
     (stream_jobs.snapshot_stream_publish, lookup.LATEST_SNAPSHOT_SQL),
     (stream_jobs.web_event_stream_ingest, event_ingest.FIRST_COPIES_SQL),
+    (stream_jobs.live_engagement_features, engagement.ENGAGEMENT_SQL),
+    (customer_jobs.clean_purchase_feed, purchase_review.REVIEWED_PURCHASES_SQL),
+    (customer_jobs.purchase_cohort_retention, purchase_review.COHORT_RETENTION_SQL),
+    (customer_jobs.backfill_prediction_outcomes, outcomes.BACKFILL_OUTCOMES_SQL),
+    (customer_jobs.prediction_fairness, outcomes.PREDICTION_FAIRNESS_SQL),
 ]
 
 
