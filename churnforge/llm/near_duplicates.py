@@ -176,7 +176,7 @@ def _links(nodes: DataFrame, stored: DataFrame, text: str, words: int, threshold
         before, step = step, step + 1
         open_ = left.join(undone, "band")
         if before:
-            leaders *= 8
+            leaders *= 64
         else:
             rest = staged(open_.select("node").distinct(), f"{here}/rest")
             open_ = _rare_shingles(sets, rest, threshold, here).join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
