@@ -2,8 +2,11 @@
 
 import datetime as dt
 
+import pytest
+
 from churnforge.operators import outcomes, purchase_review
-from churnforge.plans import customer_jobs
+from churnforge.plans import customer_jobs, erasure
+from churnforge.store import FeatureStore, lookups
 
 from .helpers import rows_of
 from .test_nightly import PURCHASES, SHOPPERS, D, T
@@ -78,3 +81,44 @@ def test_campaign_ranks_customers_by_their_latest_prediction(spark):
     features = spark.createDataFrame([(1, 1500.001, 3, 1), (2, 1500.0, 4, 1), (3, 9000.0, 1, 1), (4, 2000.0, 9, 1), (5, 9999.0, 1, 1)],
                                      "customer_id long, total_spend_30d double, days_since_last_transaction int, is_high_value int")
     assert [tuple(r)[:4] for r in purchase_review.campaign_list(log, features).orderBy("campaign_rank").collect()] == [(1, 4, 0.9, 1), (2, 1, 0.7, 2), (3, 2, 0.8, 1)]
+
+
+def test_lookups_are_repeated_from_keys_with_the_saved_rules(spark, scratch):
+    """Made-up events around the edges of the window, and cities in other spellings."""
+    store = customer_jobs.open_store(spark, "lookups", scratch)
+    day = D(2025, 5, 31)
+    events = [(1, "a", "s", T(2025, 5, 1)), (1, "a", "s", T(2025, 5, 1)), (1, "b", None, T(2025, 5, 30, 23, 59)), (1, "c", "t", T(2025, 5, 31)), (1, "d", "u", T(2025, 4, 30, 23))]
+    tables = {
+        "web_events": spark.createDataFrame(events, "customer_id long, event_id string, session_id string, event_ts timestamp"),
+        "customer_features": spark.createDataFrame([(1, 5.0, 3)], "customer_id long, total_spend_30d double, days_since_last_transaction int"),
+        "city_profile": spark.createDataFrame([("évry", 7, 2.5)], "city string, city_customers long, city_avg_income double"),
+    }
+    lookups.save_lookups(store, "set", customer_jobs.CHURN_LOOKUPS[:1])
+    lookups.save_lookups(store, "set", customer_jobs.CHURN_LOOKUPS)
+    saved = lookups.load_lookups(store, "set")
+    rows = spark.createDataFrame([(1, day, " ÉVRY"), (1, day, " ÉVRY"), (2, day, None)], "customer_id long, label_date date, city string")
+    found = sorted(map(tuple, lookups.attach_features(rows, saved, tables.get).drop("label_date", "city").collect()))
+    assert found == [(1, 5.0, 3, 2, 1, 7, 2.5)] * 2 + [(2, None, None, 0, 0, None, None)]
+
+
+def test_a_stopped_erasure_keeps_its_decision(spark, scratch, data_root, monkeypatch):
+    folder, write = f"{data_root}/odd", FeatureStore.overwrite
+
+    def stopped(self, name, *args, **kwargs):
+        if name == "churn_labels":
+            raise KeyboardInterrupt("stopped")
+        return write(self, name, *args, **kwargs)
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(FeatureStore, "overwrite", stopped)
+        erasure.erase_lapsed_customers(spark, folder, store_root=scratch)
+    with monkeypatch.context() as patched:
+        patched.setattr(erasure, "lapsed_customers", None)  # settled before the stop
+        report = erasure.erase_lapsed_customers(spark, folder, store_root=scratch)
+    assert rows_of(report) == rows_of(erasure.erase_lapsed_customers(spark, folder)) and report.count() == 9
+
+
+def test_customers_lapse_by_any_version_of_their_purchases(spark):
+    people = spark.createDataFrame([(1, 30, D(2024, 12, 31)), (2, 30, D(2024, 12, 31)), (3, 30, D(2025, 1, 1)), (4, 30, D(2020, 1, 1))], SHOPPERS)
+    bought = purchases(spark, [(T(2025, 1, 1), 1, 1, 5.0, D(2024, 12, 31)), (T(2025, 1, 1), 2, 2, 5.0, D(2025, 1, 1)), (T(2025, 1, 2), 2, 2, 5.0, D(2024, 1, 1))])
+    assert sorted(r[0] for r in erasure.lapsed_customers(people, bought, "2026-01-01", 365).collect()) == [1, 4]

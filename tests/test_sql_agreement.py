@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 
 from churnforge.operators import alerts, commerce, drift, features, lookup, monitoring, operations, outcomes, profiling, purchase_review, quality, sampling
-from churnforge.plans import customer_jobs, feature_jobs, monitoring_jobs, refresh, report_jobs, store_jobs, stream_jobs
+from churnforge.plans import customer_jobs, erasure, feature_jobs, monitoring_jobs, refresh, report_jobs, store_jobs, stream_jobs
 from churnforge.streaming import engagement, event_ingest
 
 from .conftest import duck_over
@@ -85,6 +85,8 @@ CASES = [
     (customer_jobs.clean_purchase_feed, purchase_review.REVIEWED_PURCHASES_SQL),
     (customer_jobs.purchase_cohort_retention, purchase_review.COHORT_RETENTION_SQL),
     (customer_jobs.backfill_prediction_outcomes, outcomes.BACKFILL_OUTCOMES_SQL),
+    (customer_jobs.multi_lookup_training_set, customer_jobs.MULTI_LOOKUP_TRAINING_SET_SQL),
+    (erasure.erase_lapsed_customers, erasure.ERASE_LAPSED_CUSTOMERS_SQL),
     (customer_jobs.prediction_fairness, outcomes.PREDICTION_FAIRNESS_SQL),
 ]
 
