@@ -30,7 +30,8 @@ def _design(pdf: pd.DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.
     return x, y, fold
 
 
-def _partial_sums(features: Sequence[str], w: np.ndarray, c: np.ndarray, hold_out: np.ndarray, class_w: np.ndarray):
+def _partial_sums(features: Sequence[str], w: np.ndarray, c: np.ndarray, hold_out: np.ndarray, class_w: np.ndarray,
+                  earlier_only: bool = False):
     """A mapInPandas function: per problem, loss, gradient and Hessian sums of one task's rows."""
     d = len(features) + 1
 
@@ -43,7 +44,7 @@ def _partial_sums(features: Sequence[str], w: np.ndarray, c: np.ndarray, hold_ou
                 continue
             x, y, fold = _design(pdf, features)
             ys = 2 * y - 1
-            train = fold[:, None] != hold_out[None, :]
+            train = fold[:, None] < hold_out[None, :] if earlier_only else fold[:, None] != hold_out[None, :]
             v = np.where(train, class_w[:, y.astype(int)].T, 0.0) * c[None, :]
             m = ys[:, None] * (x @ w.T)
             s = np.exp(-np.logaddexp(0.0, m))
@@ -64,9 +65,12 @@ def _sum_arrays(col: str, size: int):
 
 
 def fit_many(data: DataFrame, features: Sequence[str], label: str, fold_col: str, hold_out: Sequence[int],
-             c_values: Sequence[float], max_iter: Sequence[int] | None = None, tol: float = 1e-9) -> np.ndarray:
+             c_values: Sequence[float], max_iter: Sequence[int] | None = None, tol: float = 1e-9,
+             earlier_only: bool = False) -> np.ndarray:
     """Fit one model per problem (C_p, held-out fold h_p; h_p = -1 trains on every row).
 
+    With ``earlier_only`` folds are periods of time, and a problem trains on those before h_p only.
+
     Returns an array of shape (problems, d + 1): coefficients followed by the intercept.
     """
     shared_dir(data.sparkSession)
@@ -81,7 +85,7 @@ def fit_many(data: DataFrame, features: Sequence[str], label: str, fold_col: str
     labels = sorted({k[1] for k in counts})
     class_w = np.zeros((len(c), max(labels) + 1 if labels else 2))
     for p, h in enumerate(hold):
-        per_class = {y: sum(n for (f, yy), n in counts.items() if yy == y and f != h) for y in labels}
+        per_class = {y: sum(n for (f, yy), n in counts.items() if yy == y and (f < h if earlier_only else f != h)) for y in labels}
         n, k = sum(per_class.values()), sum(1 for v in per_class.values() if v > 0)
         for y, nc in per_class.items():
             class_w[p, y] = n / (k * nc) if nc else 0.0
@@ -96,7 +100,7 @@ def fit_many(data: DataFrame, features: Sequence[str], label: str, fold_col: str
     reg = np.eye(d)
     reg[-1, -1] = 0.0
     while not done.all():
-        sums = rows.mapInPandas(_partial_sums(features, w, c, hold, class_w), schema).groupBy("problem").agg(
+        sums = rows.mapInPandas(_partial_sums(features, w, c, hold, class_w, earlier_only), schema).groupBy("problem").agg(
             F.sum("loss").alias("loss"), _sum_arrays("grad", d).alias("grad"), _sum_arrays("hess", d * d).alias("hess")
         ).collect()
         if not sums:  # no training rows
