@@ -84,6 +84,24 @@ def coefficients(model: PipelineModel, feature_names=FEATURE_COLUMNS) -> list[tu
     return [(n, float(c)) for n, c in zip(feature_names, lr.coefficients.toArray())] + [("(intercept)", float(lr.intercept))]
 
 
+def explain(features: DataFrame, terms: list[tuple[str, float]]) -> DataFrame:
+    """One row per customer and feature: its value, and its part in the log-odds compared with the average customer.
+
+    ``terms`` are the coefficients of a logistic model and its intercept. Customers with a null feature are left out. The
+    reasons of a customer are ranked inside their own row, without a shuffle; ties go by feature name."""
+    weights = dict(terms)
+    names = [n for n, _ in terms if n != "(intercept)"]
+    rows = features.select("customer_id", *names).dropna(subset=names)
+    placed = attach_row(rows, rows.agg(*[F.avg(n).alias(f"_mean_{n}") for n in names]))
+    odds = F.lit(weights["(intercept)"])
+    for n in names:
+        odds = odds + weights[n] * F.col(n)
+    parts = [(n, F.col(n).cast("double"), weights[n] * (F.col(n) - F.col(f"_mean_{n}"))) for n in names]
+    reasons = F.sort_array(F.array(*[F.struct((-c).alias("order"), F.lit(n).alias("feature"), v.alias("value"), c.alias("contribution")) for n, v, c in parts]))
+    return placed.select("customer_id", F.posexplode(reasons).alias("at", "r"), (1 / (1 + F.exp(-odds))).alias("probability")).select(
+        "customer_id", "r.feature", "r.value", "r.contribution", (F.col("at") + 1).alias("reason_rank"), "probability")
+
+
 def fit_random_forest(train: DataFrame, feature_names=FEATURE_COLUMNS, trees: int = 100, depth: int = 10,
                       seed: int = 42, rows_per_task: int = 100_000) -> PipelineModel:
     """Random forest on unscaled features. Rows are hash-partitioned and sorted by key first so the bootstrap

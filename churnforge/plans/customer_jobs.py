@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnforge import DEFAULT_AS_OF
-from churnforge.operators import outcomes, purchase_review
+from churnforge.operators import behaviour, outcomes, purchase_review
 from churnforge.operators.features import CUSTOMER_FEATURES_SQL
 from churnforge.plans.feature_jobs import customer_features
 from churnforge.plans.store_jobs import open_store
@@ -48,6 +48,21 @@ def retention_campaign_list(spark: SparkSession, base_dir: str, as_of: str = DEF
     return purchase_review.campaign_list(read_raw(spark, base_dir, "prediction_log"), customer_features(spark, base_dir, as_of))
 
 
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every product, the products bought in the same baskets, most frequent first."""
+    return behaviour.bought_together(read_raw(spark, base_dir, "basket_lines"), read_raw(spark, base_dir, "products"))
+
+
+def email_purchase_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every purchase with the e-mail click of the week before it that it is credited to."""
+    return behaviour.email_attribution(read_raw(spark, base_dir, "purchases"), read_raw(spark, base_dir, "web_events"))
+
+
+def unusual_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases whose amount is far from what the customer usually spends."""
+    return behaviour.unusual_purchases(read_raw(spark, base_dir, "purchases"))
+
+
 def backfill_prediction_outcomes(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     """Write the prediction log with the outcomes known by now."""
     store = open_store(spark, "outcomes", store_root)

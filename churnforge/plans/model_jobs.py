@@ -100,6 +100,12 @@ def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def churn_reasons(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """How much each feature raises or lowers every customer's churn score, strongest reason for churn first."""
+    model = models.fit_logistic(_eligible(spark, base_dir, as_of))
+    return models.explain(feature_table(spark, base_dir, as_of), models.coefficients(model))
+
+
 def train_random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     """A 100-tree forest on the same split; held-out accuracy and ROC AUC."""
     train, test, _ = split_examples(spark, base_dir)

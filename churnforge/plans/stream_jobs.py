@@ -15,7 +15,7 @@ from churnforge.operators.alerts import evaluate_alerts, history_rows
 from churnforge.plans.report_jobs import feature_table
 from churnforge.plans.store_jobs import new_store, open_store
 from churnforge.sources.raw import read_raw
-from churnforge.streaming import engagement, event_ingest, log_monitoring, snapshot_publish
+from churnforge.streaming import abandoned_carts, engagement, event_ingest, log_monitoring, snapshot_publish
 from churnforge.streaming.sources import read_stream
 
 
@@ -58,6 +58,16 @@ def live_engagement_features(spark: SparkSession, base_dir: str, interval: str |
     return store.read(engagement.FEATURES)
 
 
+def abandoned_cart_stream(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF, interval: str | None = None, store_root: str | None = None) -> DataFrame:
+    """Keep the table of abandoned carts current from the event stream; return it after the waiting input.
+
+    ``interval`` and ``store_root`` work as for the engagement features."""
+    store = open_store(spark, "carts", store_root)
+    stream = read_stream(spark, base_dir, "web_events")
+    abandoned_carts.run_cart_watch(spark, stream, store, f"{store.root}/_checkpoints/carts", as_of, interval).awaitTermination()
+    return store.read(abandoned_carts.CARTS)
+
+
 def web_event_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream web events into the event table (first-received copy per event id); return the table."""
     store = new_store(spark, "events")

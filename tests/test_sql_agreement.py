@@ -5,9 +5,9 @@ import datetime as dt
 
 import pytest
 
-from churnforge.operators import alerts, commerce, drift, features, lookup, monitoring, operations, outcomes, profiling, purchase_review, quality, sampling
+from churnforge.operators import alerts, behaviour, commerce, drift, features, lookup, monitoring, operations, outcomes, profiling, purchase_review, quality, sampling
 from churnforge.plans import customer_jobs, erasure, feature_jobs, monitoring_jobs, refresh, report_jobs, store_jobs, stream_jobs
-from churnforge.streaming import engagement, event_ingest
+from churnforge.streaming import abandoned_carts, engagement, event_ingest
 
 from .conftest import duck_over
 from .helpers import rows_of, rows_of_duck
@@ -87,6 +87,10 @@ CASES = [
     (customer_jobs.backfill_prediction_outcomes, outcomes.BACKFILL_OUTCOMES_SQL),
     (customer_jobs.multi_lookup_training_set, customer_jobs.MULTI_LOOKUP_TRAINING_SET_SQL),
     (erasure.erase_lapsed_customers, erasure.ERASE_LAPSED_CUSTOMERS_SQL),
+    (customer_jobs.products_bought_together, behaviour.BOUGHT_TOGETHER_SQL),
+    (customer_jobs.email_purchase_attribution, behaviour.EMAIL_ATTRIBUTION_SQL),
+    (customer_jobs.unusual_purchases, behaviour.UNUSUAL_PURCHASES_SQL),
+    (stream_jobs.abandoned_cart_stream, abandoned_carts.ABANDONED_CARTS_SQL),
     (customer_jobs.prediction_fairness, outcomes.PREDICTION_FAIRNESS_SQL),
 ]
 
