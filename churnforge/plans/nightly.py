@@ -30,6 +30,7 @@ STALE_DAYS = 60
 #: Purchases that landed before this hour (UTC) belong to the night.
 CUTOFF_HOUR = 2
 REPORT = "run_date date, inserted long, updated long, set_aside long, table_rows long, stale_customers long, total_spend double"
+FEATURE_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in refresh.FEATURE_SCHEMA)
 LEDGER_SCHEMA = f"{REPORT}, status string, started_at timestamp, duration_seconds double, error_message string"
 
 
@@ -42,8 +43,15 @@ def rejection_reason() -> F.Column:
         F.col("total_spend_30d") < 0, "negative_spend")
 
 
+def _standing(store: FeatureStore) -> DataFrame:
+    """The ledger without the steps of nights that were undone afterwards."""
+    ledger = store.read(LEDGER)
+    undone = ledger.where("status = 'undone'").groupBy("run_date").agg(F.max("started_at").alias("_undone_at"))
+    return ledger.join(undone, "run_date", "left").where(F.col("_undone_at").isNull() | (F.col("started_at") > F.col("_undone_at"))).drop("_undone_at")
+
+
 def _entries(store: FeatureStore, run_date: dt.date, status: str) -> list:
-    return store.read(LEDGER).where((F.col("run_date") == F.lit(run_date)) & (F.col("status") == status)).orderBy("started_at").collect()
+    return _standing(store).where((F.col("run_date") == F.lit(run_date)) & (F.col("status") == status)).orderBy("started_at").collect()
 
 
 def _record(store: FeatureStore, run_date: dt.date, counts: Sequence, status: str, started: float, error: str | None = None) -> None:
@@ -97,5 +105,39 @@ def nightly_feature_runs(spark: SparkSession, base_dir: str, first: str = "2025-
     root, nights = store_root or run_dir(spark, "nightly"), refresh.weekly_dates(first, last, 1)
     for night in nights:
         run_night(open_store(spark, "nightly", root), read_raw(spark, base_dir, "shoppers"), read_raw(spark, base_dir, "purchases"), night)
-    done = open_store(spark, "nightly", root).read(LEDGER).where((F.col("status") == "success") & F.col("run_date").isin(nights))
+    done = _standing(open_store(spark, "nightly", root)).where((F.col("status") == "success") & F.col("run_date").isin(nights))
     return done.select(*[part.split()[0] for part in REPORT.split(", ")])
+
+
+def roll_back(store: FeatureStore, restore_to: str | dt.date) -> None:
+    """Bring the feature table and its snapshot back to how they stood after the night ``restore_to``.
+
+    What each night merged is still stored under its date, so the table is the latest such row of every customer up to that
+    night. The later nights are marked as undone once the tables are back, and can then run again. A rollback that stopped is
+    simply repeated; a night that isn't stored is refused before anything changes."""
+    day, spark, started = as_date(restore_to), store.spark, time.time()
+    steps = _standing(store).select("run_date", "status").distinct().collect() if store.exists(LEDGER) else []
+    nights = sorted(r["run_date"] for r in steps if r["status"] == "success")
+    if day not in nights:
+        raise LookupError(f"night {day} is not stored; stored nights: {', '.join(map(str, nights)) or 'none'}")
+    merged = [spark.read.schema(f"{FEATURE_DDL}, reason string").parquet(f"{store.root}/_nights/{n}").where("reason IS NULL").withColumn("run_date", F.lit(n))
+              for n in nights if n <= day]
+    rows = merged[0]
+    for more in merged[1:]:
+        rows = rows.unionByName(more)
+    latest = rows.groupBy("customer_id").agg(F.max(F.struct("run_date", *FEATURE_COLUMNS)).alias("row"))
+    store.overwrite(refresh.FEATURE_TABLE, latest.select("customer_id", "row.*").drop("run_date"), sort_by=["customer_id"])
+    store.overwrite(SET_ASIDE, store.read(SET_ASIDE).where(F.col("run_date") <= F.lit(day)))
+    refresh.publish(store)
+    for night in sorted({r["run_date"] for r in steps if r["run_date"] > day}):
+        _record(store, night, (None,) * 6, "undone", time.time())
+    refresh.log_run(store, f"rollback-{day}", started, store.read(refresh.FEATURE_TABLE).count(), len(FEATURE_COLUMNS), "success")
+
+
+def rollback_feature_table(spark: SparkSession, base_dir: str, restore_to: str = "2025-12-29", store_root: str | None = None) -> DataFrame:
+    """Run the nights that the store lacks, undo those after ``restore_to`` and return the feature table as it then stands."""
+    root = store_root or run_dir(spark, "nightly")
+    nightly_feature_runs(spark, base_dir, store_root=root)
+    store = open_store(spark, "nightly", root)
+    roll_back(store, restore_to)
+    return store.read(refresh.FEATURE_TABLE)

@@ -16,6 +16,7 @@ from churnforge.store.tables import FeatureStore
 
 REGISTRY = "model_registry"
 RUNS = "training_runs"
+PRODUCTION = "production_models"
 
 REGISTRY_SCHEMA = T.StructType([
     T.StructField("model_name", T.StringType()), T.StructField("version", T.IntegerType()),
@@ -38,6 +39,20 @@ class ModelRegistry:
         store.create_table(REGISTRY, REGISTRY_SCHEMA, ["model_name", "version"], "Saved models by name and version")
         store.create_table(RUNS, RUNS_SCHEMA, ["run_id"], "Training runs with parameters, metrics and importances")
 
+    def promote(self, name: str, version: int) -> None:
+        """Put a saved version into production. Earlier promotions stay on record."""
+        row = [(name, version, dt.datetime.now(dt.timezone.utc))]
+        schema = "model_name string, version int, promoted_at timestamp"
+        promotion = self.store.spark.createDataFrame(row, schema)
+        self.store.create_table(PRODUCTION, promotion.schema, (), "Versions put into production, by time")
+        self.store.append(PRODUCTION, promotion)
+
+    def production_version(self, name: str) -> int | None:
+        """The version promoted last; None before the first promotion."""
+        if not self.store.exists(PRODUCTION):
+            return None
+        return self.store.read(PRODUCTION).where(F.col("model_name") == name).agg(F.max_by("version", "promoted_at")).first()[0]
+
     def next_version(self, name: str) -> int:
         latest = self.store.read(REGISTRY).where(F.col("model_name") == name).agg(F.max("version")).first()[0]
         return int(latest or 0) + 1

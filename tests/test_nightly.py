@@ -72,3 +72,22 @@ def test_a_night_stopped_at_every_write_in_turn_ends_with_the_same_tables(spark,
     for table in (refresh.FEATURE_TABLE, refresh.ONLINE_TABLE, nightly.SET_ASIDE):
         assert rows_of(stopped.read(table)) == rows_of(whole.read(table))
     assert report(stopped) == report(whole)
+
+
+def test_a_rollback_restores_the_earlier_night_and_the_undone_one_can_run_again(spark, scratch):
+    nightly.run_night(open_store(spark, "nightly", scratch), *tables(spark), "2025-03-02")
+    store = open_store(spark, "nightly", scratch)
+    kept = refresh.FEATURE_TABLE, refresh.ONLINE_TABLE, nightly.SET_ASIDE
+    first = [rows_of(store.read(t)) for t in kept]
+    run(spark, scratch)
+    second = [rows_of(store.read(t)) for t in kept]
+    assert first[0] != second[0]
+    with pytest.raises(LookupError, match="2025-03-01 is not stored"):
+        nightly.roll_back(store, "2025-03-01")
+    assert [rows_of(store.read(t)) for t in kept] == second
+    for _ in range(2):  # the second rollback changes nothing
+        nightly.roll_back(store, "2025-03-02")
+        assert [rows_of(store.read(t)) for t in kept] == first
+    run(spark, scratch)
+    assert [rows_of(store.read(t)) for t in kept] == second
+    assert store.read(refresh.RUN_LOG).where("run_id = 'rollback-2025-03-02' AND status = 'success'").count() == 2
