@@ -41,7 +41,7 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The predicted language of every document; a third of the documents is held out of training."""
     docs = _read(spark, base_dir, "documents")
     held_out = fold(F.col("doc_id"), 3) == 1
-    model = language.train_language_model(docs.where(~held_out))
+    model = language.train_language_model(docs.where(~held_out), key="doc_id")
     return docs.select("doc_id", held_out.alias("held_out"), language.detect_language(spark, model, "text").alias("found")).select("doc_id", "held_out", "found.*")
 
 

@@ -18,6 +18,8 @@ from churnforge.llm.text import blocks
 
 UNKNOWN = "und"
 BLOCK = 1 << 19
+#: More distinct labels than this are no languages; the matrix would outgrow the driver and the broadcast.
+MOST_LANGUAGES = 500
 
 
 @dataclass(frozen=True)
@@ -42,23 +44,28 @@ def ngram_buckets(pieces: list[str], buckets: int, orders: int) -> tuple[np.ndar
         rolled[k:] = rolled[k:] * np.uint32(0x01000193) + codes[:len(codes) - k] + np.uint32(k + 1)
         spread = (rolled ^ (rolled >> np.uint32(15))) * np.uint32(0x85EBCA6B)
         out[k] = (spread ^ (spread >> np.uint32(13))) % np.uint32(buckets)
+        out[k, (starts[:, None] + np.arange(k)).ravel()] = 0  # these reach back into the piece before
     return out, starts
 
 
-def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", max_rows_per_language: int = 4000,
+def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", key: str | None = None, max_rows_per_language: int = 4000,
                          buckets: int = 1 << 16, orders: int = 3, smoothing: float = 0.1, seed: int = 7) -> LanguageModel:
     """Fit on a random sample of about ``max_rows_per_language`` labelled texts of each language.
 
-    Rows without text or language are left out. The counts per (language, bucket) are summed by Spark, so the driver
+    The draw depends on the text and, if given, on the column ``key``, not on how the table is stored. With a key, copies of one
+    text are drawn one by one; nothing is learned from it. Rows without text or language are left out. More than ``MOST_LANGUAGES`` labels are refused with an error. The counts per (language, bucket) are summed by Spark, so the driver
     receives at most languages x buckets numbers. Without any labelled row the model knows no language.
     """
-    rows = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    totals = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    draw = F.pmod(F.xxhash64(F.lit(seed), *([F.col(key)] if key else []), F.col(text)), F.lit(1 << 32)) / float(1 << 32)
+    rows = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"), draw.alias("draw")).where("text IS NOT NULL AND lang IS NOT NULL")
+    totals = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).limit(MOST_LANGUAGES + 1).collect()}
+    if len(totals) > MOST_LANGUAGES:
+        raise ValueError(f"column {lang!r} holds more than {MOST_LANGUAGES} different labels")
     languages = sorted(totals)
     if not languages:
         return LanguageModel([], np.zeros((0, buckets), np.float32), np.zeros(0))
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, max_rows_per_language / totals[k]))])
-    sample = rows.where(F.rand(seed) < share[F.col("lang")])  # by row: many copies of one text must not enter together
+    sample = rows.where(F.col("draw") < share[F.col("lang")]).drop("draw")  # by row: many copies of one text must not enter together
 
     def count(batches):
         index = {k: i for i, k in enumerate(languages)}

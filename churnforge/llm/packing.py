@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 _TAIL = ".,!?;:*$&%#|\"()-"
 #: Remembered words per task; the memory is emptied when it is full.
 REMEMBERED = 400_000
+#: Longer words, in bytes, are encoded anew each time, which bounds the memory's size.
+LONGEST = 64
 
 SCHEMA = "doc_id {key}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -48,9 +50,11 @@ class WordEncoder:
     def _stem(self, text: str) -> bytes:
         found = self.stems.get(text)
         if found is None:
-            if len(self.stems) >= REMEMBERED:
-                self.stems.clear()
-            found = self.stems[text] = self._packed(text)
+            found = self._packed(text)
+            if len(text) <= LONGEST:
+                if len(self.stems) >= REMEMBERED:
+                    self.stems.clear()
+                self.stems[text] = found
         return found
 
     def _word(self, word: bytes) -> bytes:
@@ -68,10 +72,11 @@ class WordEncoder:
         except KeyError:
             if len(self.words) >= REMEMBERED:
                 self.words.clear()
+            long = {}
             for word in set(words):
                 if word not in self.words:
-                    self.words[word] = self._word(word)
-            return b"".join(map(self.words.__getitem__, words))
+                    (self.words if len(word) <= LONGEST else long)[word] = self._word(word)
+            return b"".join([long[w] if len(w) > LONGEST else self.words[w] for w in words])
 
 
 @dataclass

@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 START, END = "<|im_start|>", "<|im_end|>\n"
 
 
+def without_marks(text: Column) -> Column:
+    """Text in which nothing reads as a mark: ``<|`` becomes ``<\\|``. Each ``<``, backslashes, ``|`` gets one backslash more, so
+    taking one away restores the text."""
+    return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
+
+
 def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", speaker: str = "role",
                         text: str = "text", narrators: tuple[str, ...] = ("system",), turns_per_part: int = 64) -> DataFrame:
     """Render every dialogue once for each participant, who speaks as ``assistant`` while all others are named users.
@@ -18,7 +24,8 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
 
     Long dialogues come in parts of ``turns_per_part`` turn numbers, so no row grows with the dialogue; each part is
     rendered for every participant of the whole dialogue. Repeated rows count once; different messages with one turn
-    number are ordered by speaker, then text. A null speaker is ``unknown``, a null text is empty. Rows without a
+    number are ordered by speaker, then text. A null speaker is ``unknown``, a null text is empty. Marks that a text or name
+    holds itself are escaped, and line breaks in names become spaces, so that no message can pose as another turn. Rows without a
     conversation or turn number have no place in a dialogue and are left out. Other columns are ignored.
     """
     rows = turns.select(
@@ -31,9 +38,9 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
 
     def rendered(m: Column) -> Column:
         role = F.when(m["speaker"] == view, "assistant").when(m["speaker"].isin(*narrators), m["speaker"]).otherwise(
-            F.concat(F.lit("user name="), m["speaker"]))
+            F.concat(F.lit("user name="), without_marks(F.regexp_replace(m["speaker"], r"[\r\n]+", " "))))
         return F.struct((m["speaker"] == view).alias("own"), F.concat(F.lit(START), role, F.lit("\n")).alias("head"),
-                        F.concat(m["text"], F.lit(END)).alias("body"))
+                        F.concat(without_marks(m["text"]), F.lit(END)).alias("body"))
 
     def advance(state: Column, p: Column) -> Column:
         begin = state["at"] + F.length(p["head"])
