@@ -24,11 +24,13 @@ from churnforge.operators.features import (
     features_from_aggregates,
     transaction_aggregates,
 )
-from churnforge.operators.lookup import incremental_snapshot, latest_snapshot
+from churnforge.operators.lookup import latest_snapshot
 from churnforge.operators.quality import FeatureValidationError, raise_on_violation, validation_report
 from churnforge.sources.purchases import current_purchases
 from churnforge.store import FeatureStore
+from churnforge.store.tables import delete_folder
 from churnforge.store.schema import SYNC_LOG, SYNC_LOG_SCHEMA
+from churnforge.streaming.snapshot_publish import fold_into_snapshot
 
 FEATURE_TABLE = "customer_features"
 ONLINE_TABLE = "customer_features_online"
@@ -132,13 +134,14 @@ def _read_watermark(store: FeatureStore):
 
 
 def incremental_feature_refresh(store: FeatureStore, customers: DataFrame, purchases: DataFrame,
-                                as_of: str = DEFAULT_AS_OF) -> RunResult:
+                                as_of: str = DEFAULT_AS_OF, parts: int = 16) -> RunResult:
     """Refresh features from purchase rows whose change time is above the saved high-water mark.
 
     The store keeps the purchase aggregates of every customer. Those of customers with changes are recomputed from
     their full history up to the new mark (not by adding deltas), and all features are then derived from the current
     customer rows and the aggregates at ``as_of``. A run stopped at any point can therefore be repeated, and new
-    customers, changed customer rows and a later date are taken up without reading old purchases.
+    customers, changed customer rows and a later date are taken up without reading old purchases. The aggregates are split by
+    customer into ``parts`` when first written, and later runs rewrite only those with changes.
     """
     spark = store.spark
     store.create_table(FEATURE_TABLE, STAMPED_SCHEMA, ["customer_id"], FEATURE_DESCRIPTION)
@@ -162,10 +165,12 @@ def incremental_feature_refresh(store: FeatureStore, customers: DataFrame, purch
         path = f"{store.root}/_staging/{uuid.uuid4().hex}"
         update.write.parquet(path)
         update = spark.read.parquet(path)
-        store.create_table(AGGREGATES, update.schema, ["customer_id"], "Purchase aggregates per customer up to the high-water mark")
+        store.create_table(AGGREGATES, update.schema, ["customer_id"], "Purchase aggregates per customer up to the high-water mark", parts=parts)
         store.merge(AGGREGATES, update, ["customer_id"], staged=True)
+        changed_customers = update.count()
+        delete_folder(spark, path)
     else:
-        new_mark = mark
+        new_mark, changed_customers = mark, 0
     if store.exists(AGGREGATES):
         aggregates = store.read(AGGREGATES)
         stamps = aggregates.select("customer_id", "_update_timestamp")
@@ -175,7 +180,7 @@ def incremental_feature_refresh(store: FeatureStore, customers: DataFrame, purch
     features = features.withColumn("_update_timestamp", F.coalesce("_update_timestamp", F.current_timestamp()))
     store.overwrite(FEATURE_TABLE, features.select(*STAMPED_SCHEMA.names), sort_by=["customer_id"])
     store.append(WATERMARK, spark.createDataFrame([(new_mark, as_date(as_of), dt.datetime.now(dt.timezone.utc))], WATERMARK_SCHEMA))
-    return RunResult(uuid.uuid4().hex, "success", 0)
+    return RunResult(uuid.uuid4().hex, "success", changed_customers)
 
 
 def weekly_dates(first: str = "2025-10-05", last: str = "2025-12-28", step_days: int = 7) -> list[dt.date]:
@@ -250,18 +255,19 @@ def register_history(store: FeatureStore, path: str) -> None:
     store.spark.sql(f"REFRESH TABLE {name}")
 
 
-def online_publish(store: FeatureStore, history: DataFrame, mode: str = "full") -> DataFrame:
-    """Publish the latest feature row per customer, fully or incrementally, and record the sync."""
+def online_publish(store: FeatureStore, history: DataFrame, mode: str = "full", parts: int = 16) -> DataFrame:
+    """Publish the latest feature row per customer, fully or incrementally, and record the sync.
+
+    A new snapshot table is split by customer into ``parts``; an incremental publish rewrites only those it touches."""
     spark = store.spark
     snapshot_schema = T.StructType([FEATURE_SCHEMA.fields[0], T.StructField("feature_ts", T.TimestampType())]
                                    + FEATURE_SCHEMA.fields[1:])
-    store.create_table("online_snapshot", snapshot_schema, ["customer_id"], "Latest feature row per customer")
+    store.create_table("online_snapshot", snapshot_schema, ["customer_id"], "Latest feature row per customer", parts=parts)
     store.create_table(SYNC_LOG, SYNC_LOG_SCHEMA, (), "One row per publish of an online table")
     if mode == "full":
-        store.overwrite("online_snapshot", latest_snapshot(history), sort_by=["customer_id"])
+        store.overwrite("online_snapshot", latest_snapshot(history.where("customer_id IS NOT NULL")))
     elif mode == "incremental":
-        store.overwrite("online_snapshot", incremental_snapshot(store.read("online_snapshot"), history),
-                        sort_by=["customer_id"])
+        fold_into_snapshot(store, "online_snapshot", history)
     else:
         raise ValueError(f"unknown publish mode {mode!r}")
     store.append(SYNC_LOG, spark.createDataFrame(
