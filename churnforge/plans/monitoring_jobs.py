@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from churnforge import DEFAULT_AS_OF
 from churnforge.operators import drift, monitoring, operations
+from churnforge.plans.refresh import RUN_LOG, RUN_LOG_SCHEMA
+from churnforge.plans.store_jobs import open_store
 from churnforge.session import shared_dir
 from churnforge.sources.raw import read_raw
 from churnforge.store import FeatureStore
@@ -66,20 +68,29 @@ def approx_distinct_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitoring.approx_distinct_visitors(read_raw(spark, base_dir, "web_events"))
 
 
-def log_computation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Feature-computation runs as the computation metrics log, with throughput."""
+def log_computation(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Record the feature-computation runs, failed ones too, in the store's computation metrics log and return the log.
+
+    A run that the log holds already is brought up to date, so that the job can be repeated while runs go on."""
+    store = open_store(spark, "runs", store_root)
+    store.create_table(RUN_LOG, RUN_LOG_SCHEMA, ["run_id"], "One row per feature computation run")
+    store.merge(RUN_LOG, _runs(spark, base_dir))
+    return store.read(RUN_LOG)
+
+
+def _runs(spark: SparkSession, base_dir: str) -> DataFrame:
     return operations.computation_log(read_raw(spark, base_dir, "job_runs"))
 
 
 def computation_health(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Daily feature-computation runs, last 30 days, with best throughput."""
-    return operations.computation_daily(log_computation(spark, base_dir), as_of, 30, "max")
+    return operations.computation_daily(_runs(spark, base_dir), as_of, 30, "max")
 
 
 def computation_performance(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF,
                             view_name: str = "feature_computation_performance") -> DataFrame:
     """Daily feature-computation runs, last seven days, with mean throughput, as a named view."""
-    operations.computation_daily(log_computation(spark, base_dir), as_of, 7, "avg").createOrReplaceTempView(view_name)
+    operations.computation_daily(_runs(spark, base_dir), as_of, 7, "avg").createOrReplaceTempView(view_name)
     return spark.table(view_name)
 
 

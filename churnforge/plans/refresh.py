@@ -141,8 +141,22 @@ def incremental_feature_refresh(store: FeatureStore, customers: DataFrame, purch
     their full history up to the new mark (not by adding deltas), and all features are then derived from the current
     customer rows and the aggregates at ``as_of``. A run stopped at any point can therefore be repeated, and new
     customers, changed customer rows and a later date are taken up without reading old purchases. The aggregates are split by
-    customer into ``parts`` when first written, and later runs rewrite only those with changes.
+    customer into ``parts`` when first written, and later runs rewrite only those with changes. Every run is logged, failed
+    ones too.
     """
+    run_id, started = uuid.uuid4().hex, time.time()
+    store.create_table(RUN_LOG, RUN_LOG_SCHEMA, ["run_id"], "One row per feature computation run")
+    try:
+        changed = _refresh_changes(store, customers, purchases, as_of, parts)
+    except Exception as exc:
+        log_run(store, run_id, started, 0, 0, "failed", f"{type(exc).__name__}: {exc}")
+        raise
+    log_run(store, run_id, started, changed, len(FEATURE_TABLE_COLUMNS) - 1, "success")
+    return RunResult(run_id, "success", changed)
+
+
+def _refresh_changes(store: FeatureStore, customers: DataFrame, purchases: DataFrame, as_of: str, parts: int) -> int:
+    """Take up the changes since the saved mark; returns the number of customers that they concern."""
     spark = store.spark
     store.create_table(FEATURE_TABLE, STAMPED_SCHEMA, ["customer_id"], FEATURE_DESCRIPTION)
     store.create_table(WATERMARK, WATERMARK_SCHEMA, (), "High-water mark of processed purchase changes")
@@ -180,7 +194,7 @@ def incremental_feature_refresh(store: FeatureStore, customers: DataFrame, purch
     features = features.withColumn("_update_timestamp", F.coalesce("_update_timestamp", F.current_timestamp()))
     store.overwrite(FEATURE_TABLE, features.select(*STAMPED_SCHEMA.names), sort_by=["customer_id"])
     store.append(WATERMARK, spark.createDataFrame([(new_mark, as_date(as_of), dt.datetime.now(dt.timezone.utc))], WATERMARK_SCHEMA))
-    return RunResult(uuid.uuid4().hex, "success", changed_customers)
+    return changed_customers
 
 
 def weekly_dates(first: str = "2025-10-05", last: str = "2025-12-28", step_days: int = 7) -> list[dt.date]:
