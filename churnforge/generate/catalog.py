@@ -76,9 +76,14 @@ def weight_intervals(products: DataFrame, weight: F.Column, buckets_per_product:
 
 
 def pick_products(lines: DataFrame, spans: DataFrame, u_col: str) -> DataFrame:
+    """Each line with the product whose interval holds its draw.
+
+    Both sides are shuffled: basket lines are exploded from customers, so Spark takes them for as small as the
+    customer table and would collect them all on the driver for a broadcast.
+    """
     b = spans.select("_B").limit(1)
     keyed = attach_row(lines, b).withColumn("_bucket", F.floor(F.col(u_col) * F.col("_B")).cast("int")).drop("_B")
-    return keyed.join(spans.drop("_B"), "_bucket").where((F.col(u_col) >= F.col("_lo")) & (F.col(u_col) < F.col("_hi"))) \
+    return keyed.hint("merge").join(spans.drop("_B"), "_bucket").where((F.col(u_col) >= F.col("_lo")) & (F.col(u_col) < F.col("_hi"))) \
         .drop("_bucket", "_lo", "_hi")
 
 

@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from churnforge.generate import catalog
 from churnforge.plans import feature_jobs, monitoring_jobs, report_jobs, store_jobs
 
 
@@ -54,3 +55,13 @@ def test_no_pair_producing_joins(spark, data_root, job):
     text = plan_text(job(spark, f"{data_root}/sf0.01"))
     assert "CartesianProduct" not in text
     assert "BroadcastNestedLoopJoin" not in text
+
+
+def test_basket_lines_are_never_broadcast(spark):
+    """They are many times the customers whose size Spark takes for theirs, too many for one machine."""
+    lines = spark.range(10).selectExpr("id", "id / 10.0D AS u")
+    spans = spark.createDataFrame([(1, 5.0, 0.0, 0.25, 0, 1), (2, 9.0, 0.25, 1.0, 0, 1)],
+                                  "product_id long, base_price double, _lo double, _hi double, _bucket int, _B int")
+    picked = catalog.pick_products(lines, spans, "u")
+    assert "Broadcast" not in plan_text(picked)
+    assert sorted(r["product_id"] for r in picked.collect()) == [1] * 3 + [2] * 7
