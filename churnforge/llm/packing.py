@@ -7,8 +7,10 @@ the lengths in the pool, held as the bits of one integer, finds the pieces that
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cache
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 #: Closing marks that the tokenizer splits from the letters before them.
 _TAIL = ".,!?;:*$&%#|\"()-"
-#: Remembered words per task; the memory is emptied when it is full.
+#: Remembered words per process. The half that is older is forgotten when there is no more room; words in use move to the newer half.
 REMEMBERED = 400_000
 #: Longer words, in bytes, are encoded anew each time, which bounds the memory's size.
 LONGEST = 64
@@ -36,47 +38,65 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.words: dict[bytes, bytes] = {}
         self.stems: dict[str, bytes] = {}
+        self.older_words: dict[bytes, bytes] = {}
+        self.older_stems: dict[str, bytes] = {}
         self.model = self.tokenizer.model
-        # Where plain letters reach the model unchanged, the steps before it can be left out for them.
-        self.plain = all([t.id for t in self.model.tokenize(w)] == self.tokenizer.encode(w, add_special_tokens=False).ids for w in ("a", "tokens"))
+        self.spelled = self._spelling()
+        self.letters = {chr(c) for c in self.spelled}
+
+    def _spelling(self) -> dict[int, str]:
+        """How the model sees each small Latin letter. The steps before the model can be left out for words of these letters,
+        which they change one by one, and capitals count as small letters."""
+        found, encode = {}, lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        for letter in filter(str.islower, map(chr, range(ord("a"), 0x250))):
+            seen = self.tokenizer.pre_tokenizer.pre_tokenize_str(letter) if self.tokenizer.pre_tokenizer else [(letter, (0, 1))]
+            capital = letter.upper() if letter.upper().lower() == letter else letter
+            if len(seen) == 1 and encode(letter) == encode(capital) == [t.id for t in self.model.tokenize(seen[0][0])]:
+                found[ord(letter)] = seen[0][0]
+        return found
 
     def _packed(self, text: str) -> bytes:
-        if self.plain and text.isascii() and text.isalpha() and text.islower():
-            ids = [t.id for t in self.model.tokenize(text)]
+        if self.letters.issuperset(text):
+            ids = [t.id for t in self.model.tokenize(text.translate(self.spelled))]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return b"".join([i.to_bytes(4, "little") for i in ids])
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _stem(self, text: str) -> bytes:
         found = self.stems.get(text)
         if found is None:
-            found = self._packed(text)
+            found = self.older_stems.get(text) or self._packed(text)
             if len(text) <= LONGEST:
-                if len(self.stems) >= REMEMBERED:
-                    self.stems.clear()
+                if len(self.stems) >= REMEMBERED // 2:
+                    self.older_stems, self.stems = self.stems, {}
                 self.stems[text] = found
         return found
 
     def _word(self, word: bytes) -> bytes:
         text = word.decode("utf-8")
         stem = text.rstrip(_TAIL)
-        if not stem.isalpha():
+        if not stem.isalpha() or "İ" in stem:  # its small letter ends in a mark that joins what follows
             return self._packed(text)
-        stem_ids = self._stem(stem.lower() if stem.isascii() else stem)
+        small = stem.lower()
+        stem_ids = self._stem(small if self.letters.issuperset(small) else stem)
         return stem_ids + self._stem(text[len(stem):]) if len(stem) < len(text) else stem_ids
 
     def encode(self, text: str) -> bytes:
         words = text.encode("utf-8", "replace").split()
-        try:
-            return b"".join(map(self.words.__getitem__, words))
-        except KeyError:
-            if len(self.words) >= REMEMBERED:
-                self.words.clear()
-            long = {}
-            for word in set(words):
-                if word not in self.words:
-                    (self.words if len(word) <= LONGEST else long)[word] = self._word(word)
+        if len(self.words) >= REMEMBERED // 2:
+            self.older_words, self.words = self.words, {}
+        long: dict[bytes, bytes] = {}
+        for word in set(words).difference(self.words):
+            (self.words if len(word) <= LONGEST else long)[word] = self.older_words.get(word) or self._word(word)
+        if long:
             return b"".join([long[w] if len(w) > LONGEST else self.words[w] for w in words])
+        return b"".join(map(self.words.__getitem__, words))
+
+
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a process, so that each starts with the words that those before it have met."""
+    return WordEncoder(path)
 
 
 @dataclass
@@ -104,6 +124,8 @@ def best_fill(counts: dict[int, int], capacity: int) -> dict[int, int]:
     number up to its count can be formed; the batches used are traced back from the best sum."""
     reach, limit, steps = 1, (1 << capacity + 1) - 1, []
     for length in sorted(counts, reverse=True):
+        if reach >> capacity & 1:
+            break
         left, batch = min(counts[length], capacity // length), 1
         while left > 0 and not reach >> capacity & 1:
             batch = min(batch, left)
@@ -199,7 +221,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int =
     end = end_id.to_bytes(4, "little")
 
     def pack(batches):
-        encoder, packer = WordEncoder(path), Packer(length)
+        encoder, packer = word_encoder(path), Packer(length)
         first, made, waiting, size = TaskContext.get().partitionId() << 36, 0, [], 0
         kind = None
 

@@ -322,3 +322,21 @@ def test_the_language_sample_does_not_depend_on_the_layout(spark):
     assert np.array_equal(one.log_probs, many.log_probs)
     with pytest.raises(ValueError, match="different labels"):
         language.train_language_model(spark.range(501).selectExpr("'text' AS text", "CAST(id AS STRING) AS lang"))
+
+
+def test_words_in_use_are_encoded_once_though_the_memory_fills_up(monkeypatch):
+    """Made-up words, of which one is in every text."""
+    monkeypatch.setattr(packing, "REMEMBERED", 40)
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoded, packed = [], encoder._packed
+    monkeypatch.setattr(encoder, "_packed", lambda text: encoded.append(text) or packed(text))
+    for i in range(100):
+        encoder.encode("often " + " ".join("once" + "abcdefghij"[i // 10] + "abcdefghij"[i % 10] + x for x in "abcde"))
+    assert encoded.count("often") == 1 and len(encoded) == 501
+
+
+def test_words_of_any_letters_are_encoded_as_in_the_whole_text():
+    """Made-up words of letters whose small forms are unusual."""
+    encoder, rng = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), random.Random(5)
+    text = "".join(rng.choice("aBzÉñßẞöÇİıǅªſ\u212aσΣжЖ\u0301'.,!-1  ") for _ in range(40_000)) + " İ!"
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
