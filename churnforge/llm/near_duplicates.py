@@ -115,6 +115,15 @@ def _relabelled(labels: DataFrame | None, links: DataFrame) -> DataFrame:
     return near.union(labels).groupBy("node").agg(F.least(F.min("label"), F.col("node")).alias("label"))
 
 
+def _joined_labels(labels: DataFrame, links: DataFrame, folder: str) -> DataFrame:
+    """``node, component`` of every labelled node. Nodes with one label are connected already, so that only the links between
+    labels are left to follow; a large group of near copies has few of them."""
+    left, right = (labels.select(F.col("node").alias(node), F.col("label").alias(name)) for node, name in (("a", "left"), ("b", "right")))
+    between = links.select("a", "b").join(left, "a").join(right, "b").where("left <> right").select(F.col("left").alias("a"), F.col("right").alias("b"))
+    components = connected_components(between, folder).toDF("label", "component")
+    return labels.join(components, "label", "left").select("node", F.coalesce("component", "label").alias("component"))
+
+
 def _rare_shingles(sets: DataFrame, nodes: DataFrame, threshold: float, folder: str) -> DataFrame:
     """``band, node, size, place, core``: the rarest shingles of every node, each one a band of the nodes that have it.
 
@@ -185,7 +194,7 @@ def _links(nodes: DataFrame, stored: DataFrame, text: str, words: int, threshold
             discard(spark, done)
     if tested is None:
         return spark.createDataFrame([], "node long, component long")
-    return connected_components(tested.where(F.col("similarity") >= threshold), f"{folder}/components")
+    return _joined_labels(labels, tested.where(F.col("similarity") >= threshold), f"{folder}/components")
 
 
 def _classified(docs: DataFrame, carried: list[str], key: str, text: str, words: int, threshold: float, bands: int, rows: int) -> tuple[DataFrame, DataFrame]:
@@ -234,4 +243,6 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
                          bands: int = 24, rows: int = 5) -> DataFrame:
     """The rows of ``docs`` that ``find_near_duplicates`` keeps, with all their columns."""
     stored, found = _classified(docs, docs.columns, key, text, words, threshold, bands, rows)
-    return stored.join(found.where("NOT kept").select("row"), "row", "left_anti").select(*[F.col("source")[c].alias(c) for c in docs.columns])
+    # Written first: where Spark knows that few rows are dropped, it need not shuffle the texts to leave them out.
+    dropped = staged(found.where("NOT kept").select("row"), f"{work_dir(docs.sparkSession, 'near-duplicates')}/dropped")
+    return stored.join(dropped, "row", "left_anti").select(*[F.col("source")[c].alias(c) for c in docs.columns])

@@ -340,3 +340,26 @@ def test_words_of_any_letters_are_encoded_as_in_the_whole_text():
     encoder, rng = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), random.Random(5)
     text = "".join(rng.choice("aBzÉñßẞöÇİıǅªſ\u212aσΣжЖ\u0301'.,!-1  ") for _ in range(40_000)) + " İ!"
     assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_near_copies_are_dropped_without_shuffling_the_texts(spark):
+    """Made-up texts; a few are repeated with another first word."""
+    docs = spark.createDataFrame([(i, f"{'x' if i % 400 == 399 else 'y'} " + words(i - (i % 400 == 399), 60, 10**6)) for i in range(2000)], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "5k")
+    try:
+        kept = near_duplicates.drop_near_duplicates(docs)
+        assert kept.count() == 1995
+        assert "Exchange hashpartitioning(row" not in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_connected_copies_leave_few_links_to_follow(spark, monkeypatch):
+    """Made-up near copies: each lacks another word of one text."""
+    body, followed = words(1, 300, 10**6).split(), []
+    docs = spark.createDataFrame([(i, " ".join(body[:7 * i] + body[7 * i + 1:])) for i in range(40)], "doc_id long, text string")
+    follow = near_duplicates.connected_components
+    monkeypatch.setattr(near_duplicates, "connected_components", lambda links, folder: followed.append(links.count()) or follow(links, folder))
+    assert {r["class_size"] for r in near_duplicates.find_near_duplicates(docs).collect()} == {40}
+    assert followed[0] < 40
