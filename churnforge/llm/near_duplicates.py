@@ -106,31 +106,50 @@ def _tested(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _relabelled(labels: DataFrame | None, links: DataFrame) -> DataFrame:
     """``node, label`` of every linked node: the smallest label among its neighbours and itself.
 
-    Equal labels mean that nodes are connected. The reverse holds only in the end, after enough rounds; until then a band
-    may stay open for longer than it must, but no link is lost."""
+    Equal labels mean that nodes are connected. The reverse does not hold yet."""
     both = links.select("a", "b").union(links.select("b", "a"))
     if labels is None:
         return both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("label"))
-    near = both.join(labels.toDF("b", "label"), "b", "left").select(F.col("a").alias("node"), F.coalesce("label", "b").alias("label"))
-    return near.union(labels).groupBy("node").agg(F.least(F.min("label"), F.col("node")).alias("label"))
+    near = both.join(labels.select(F.col("node").alias("b"), "label"), "b", "left").select(F.col("a").alias("node"), F.coalesce("label", "b").alias("label"))
+    return near.union(labels.select("node", "label")).groupBy("node").agg(F.least(F.min("label"), F.col("node")).alias("label"))
 
 
 def _joined_labels(labels: DataFrame, links: DataFrame, folder: str) -> DataFrame:
-    """``node, component`` of every labelled node. Nodes with one label are connected already, so that only the links between
-    labels are left to follow; a large group of near copies has few of them."""
+    """``node, label, n`` of every labelled node: one label for everything connected, and how many nodes have it. Nodes with
+    one label are connected already, so that only the links between labels are left to follow; a large group of near copies
+    has few of them."""
     left, right = (labels.select(F.col("node").alias(node), F.col("label").alias(name)) for node, name in (("a", "left"), ("b", "right")))
     between = links.select("a", "b").join(left, "a").join(right, "b").where("left <> right").select(F.col("left").alias("a"), F.col("right").alias("b"))
     components = connected_components(between, folder).toDF("label", "component")
-    return labels.join(components, "label", "left").select("node", F.coalesce("component", "label").alias("component"))
+    joined = labels.join(components, "label", "left").select("node", F.coalesce("component", "label").alias("label"))
+    return joined.join(joined.groupBy("label").agg(F.count("*").alias("n")), "label").select("node", "label", "n")
+
+
+def _reach(place: Column, threshold: float) -> Column:
+    """The size of the largest set that a set of ``size`` shingles can be linked to, if the first shingle they share is at ``place``."""
+    return F.floor((F.col("size") - place + 1) * ((1 + threshold) / threshold) - F.col("size") + 1e-6)
+
+
+def _unfinished(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of bands that may still be linked to a member with another label, with their labels and whether theirs is the
+    main one of the band, that of the largest group.
+
+    Of two linked sets the smaller one is in its core, and each is within the other's reach. Who is beyond the reach of all
+    cores in a band, or cannot reach any of them, has no link to find there."""
+    bounds = members.where("size <= reach").groupBy("band").agg(F.min("size").alias("smallest"), F.max("reach").alias("furthest"))
+    able = members.join(bounds, "band").where("smallest <= reach AND size <= furthest").select("band", "node", "size", "reach").join(
+        labels, "node", "left").withColumns({"label": F.coalesce("label", "node"), "n": F.coalesce("n", F.lit(1))})
+    several = able.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.max(F.struct("n", "label")).alias("largest"))
+    return able.join(several.where("least < most"), "band").select("band", "node", "size", "reach", "label", "n", F.expr("label = largest.label").alias("main"))
 
 
 def _rare_shingles(sets: DataFrame, nodes: DataFrame, threshold: float, folder: str) -> DataFrame:
-    """``band, node, size, place, core``: the rarest shingles of every node, each one a band of the nodes that have it.
+    """``band, node, size, reach``: the rarest shingles of every node, each one a band of the nodes that have it.
 
     All sets are sorted from rare to common shingles, in one order. Two sets with a similarity of at least t share t of the
     larger one and 2t / (1 + t) of the smaller one, so one of the first shingles of the smaller set, its core, is also among
-    the first of the larger one. No link is lost, and what many texts have in common comes last and forms no band unless they
-    have little else."""
+    the first of the larger one. In the core a set reaches sets of its own size. No link is lost, and what many texts have in
+    common comes last and forms no band unless they have little else."""
     def each(batches):
         for batch in batches:
             sizes = batch.column("size").to_numpy()
@@ -141,9 +160,9 @@ def _rare_shingles(sets: DataFrame, nodes: DataFrame, threshold: float, folder:
     spread = staged(sets.join(nodes, "node").select("node", "size", "shingles").mapInArrow(each, "node long, size int, shingle long"), f"{folder}/shingles")
     common = spread.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     place = F.row_number().over(Window.partitionBy("node").orderBy(F.coalesce("n", F.lit(1)), "shingle"))
-    first = lambda share: F.col("place") <= F.col("size") - F.ceil(F.col("size") * share - 1e-9) + 1
-    ranked = spread.join(common, "shingle", "left").withColumn("place", place).where(first(threshold) & F.col("n").isNotNull())
-    return ranked.select(F.col("shingle").alias("band"), "node", "size", "place", first(2 * threshold / (1 + threshold)).alias("core"))
+    first = F.col("place") <= F.col("size") - F.ceil(F.col("size") * threshold - 1e-9) + 1
+    ranked = spread.join(common, "shingle", "left").withColumn("place", place).where(first & F.col("n").isNotNull())
+    return ranked.select(F.col("shingle").alias("band"), "node", "size", _reach(F.col("place"), threshold).alias("reach"))
 
 
 def _links(nodes: DataFrame, stored: DataFrame, text: str, words: int, threshold: float, folder: str) -> DataFrame:
@@ -152,7 +171,9 @@ def _links(nodes: DataFrame, stored: DataFrame, text: str, words: int, threshold
     Members of a band are not paired with each other. In each round they meet a few leaders only, which then leave the
     band, having met everyone in it. A band is done when its remaining members are known to be connected, so a large group
     of near copies takes one round. What one leader does not connect is dealt out anew by rare shingles, so that texts which are
-    alike, but not enough, seldom meet. No link between components is missed whatever the size of a band."""
+    alike, but not enough, seldom meet. Leaders come from the largest group of connected texts, and a few more in each round:
+    a text at the edge of a large group meets some of the group until a link is found, not all of it. No link between
+    components is missed whatever the size of a band."""
     spark = nodes.sparkSession
     members = nodes.select("node", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
@@ -160,16 +181,17 @@ def _links(nodes: DataFrame, stored: DataFrame, text: str, words: int, threshold
     asked = staged(found.select("node").distinct(), f"{folder}/asked")  # its size is known when the texts are joined
     sets = staged(_shingled(stored, asked, text, words), f"{folder}/sets")
     open_ = staged(found.join(sets.select("node", "size"), "node").select(
-        "band", "node", "size", F.lit(1).alias("place"), F.lit(True).alias("core"), F.col("node").alias("label")), f"{folder}/members-0")
+        "band", "node", "size", _reach(F.lit(1), threshold).alias("reach"), F.col("node").alias("label"), F.lit(1).cast("long").alias("n"),
+        F.lit(False).alias("main")), f"{folder}/members-0")
     step, leaders, tested, labels = 0, 1, None, None
     while not open_.isEmpty():
         here = f"{folder}/round-{step}"
         slot = F.pmod(F.xxhash64("node"), F.lit(leaders))
-        lead = staged(open_.where("core").groupBy("band", slot.alias("slot")).agg(F.min(F.struct("node", "label", "size", "place")).alias("lead")).select("band", "lead"), f"{here}/leaders")
-        # What two sets can still share from the places of their first common shingle on, and what they must.
-        ahead = F.least(F.col("size") - F.col("place"), F.col("lead.size") - F.col("lead.place")) + 1
-        enough = ahead >= (F.col("size") + F.col("lead.size")) * (threshold / (1 + threshold)) - 1e-9
-        pairs = open_.join(lead, "band").where((F.col("label") != F.col("lead.label")) & enough).select(
+        lead = staged(open_.where("size <= reach").groupBy("band", slot.alias("slot")).agg(
+            F.min(F.struct((-F.col("n")).alias("order"), "node", "label", "size", "reach", "main")).alias("lead")).select("band", "lead"), f"{here}/leaders")
+        # Most members and leaders have the main label; they are not even compared with each other.
+        others = lead.withColumn("main", F.explode(F.when(F.col("lead.main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))))
+        pairs = open_.join(others, ["band", "main"]).where("label <> lead.label AND size <= lead.reach AND lead.size <= reach").select(
             F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b")).distinct()
         needed = sets
         if tested is not None:
@@ -177,24 +199,24 @@ def _links(nodes: DataFrame, stored: DataFrame, text: str, words: int, threshold
             needed = staged(sets.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node"), f"{here}/sets")
         staged(_tested(pairs, needed), f"{folder}/tested/round={step}")
         tested = spark.read.parquet(f"{folder}/tested")
-        labels = staged(_relabelled(labels, tested.where(F.col("similarity") >= threshold)), f"{folder}/labels-{step}")
-        left = staged(open_.drop("label").join(lead.select("band", F.col("lead.node").alias("node")), ["band", "node"], "left_anti").join(
-            labels, "node", "left").withColumn("label", F.coalesce("label", "node")), f"{here}/left")
-        undone = left.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.max("core").alias("core")).where(
-            "least < most AND core").select("band")
+        links = tested.where(F.col("similarity") >= threshold)
+        near = staged(_relabelled(labels, links), f"{here}/near")
+        labels = staged(_joined_labels(near, links, f"{here}/components"), f"{folder}/labels-{step}")
+        left = staged(open_.select("band", "node", "size", "reach").join(
+            lead.select("band", F.col("lead.node").alias("node")), ["band", "node"], "left_anti"), f"{here}/left")
+        open_ = _unfinished(left, labels)
         before, step = step, step + 1
-        open_ = left.join(undone, "band")
         if before:
-            leaders *= 64
+            leaders *= 4
         else:
             rest = staged(open_.select("node").distinct(), f"{here}/rest")
-            open_ = _rare_shingles(sets, rest, threshold, here).join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+            open_ = _unfinished(staged(_rare_shingles(sets, rest, threshold, here), f"{here}/rare"), labels)
         open_ = staged(open_, f"{folder}/members-{step}")
         for done in (here, f"{folder}/members-{before}", f"{folder}/labels-{before - 1}"):
             discard(spark, done)
     if tested is None:
         return spark.createDataFrame([], "node long, component long")
-    return _joined_labels(labels, tested.where(F.col("similarity") >= threshold), f"{folder}/components")
+    return labels.select("node", F.col("label").alias("component"))
 
 
 def _classified(docs: DataFrame, carried: list[str], key: str, text: str, words: int, threshold: float, bands: int, rows: int) -> tuple[DataFrame, DataFrame]:

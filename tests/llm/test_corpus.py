@@ -363,3 +363,18 @@ def test_connected_copies_leave_few_links_to_follow(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "connected_components", lambda links, folder: followed.append(links.count()) or follow(links, folder))
     assert {r["class_size"] for r in near_duplicates.find_near_duplicates(docs).collect()} == {40}
     assert followed[0] < 40
+
+
+def test_texts_at_the_edge_of_a_large_group_meet_only_a_part_of_it(spark, monkeypatch):
+    """Made-up near copies with one word changed, and texts with three changed, each linked to about 5 % of the others."""
+    rng, body, rows = random.Random(4), words(60, 150, 10**6).split(), []
+    for i in range(1000):
+        changed = set(rng.sample(range(5, 145), 3 if i % 10 == 0 else 1))
+        rows.append((i, " ".join(f"own{i}x{k}" if k in changed else w for k, w in enumerate(body)), "en", "a", 0))
+    docs, tested, plain = spark.createDataFrame(rows, SCHEMA).repartition(8, "doc_id"), [], near_duplicates._tested
+    monkeypatch.setattr(near_duplicates, "_tested", lambda pairs, sets: tested.append(pairs.count()) or plain(pairs, sets))
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.find_near_duplicates(docs).collect()}
+    sets = {r[0]: set(shingles(r[1]).tolist()) for r in rows}
+    linked = {a for a in range(0, 1000, 10) if any(len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) for b in range(1000) if b != a)}
+    assert {i for i, c in found.items() if c != found[1]} == set(range(0, 1000, 10)) - linked
+    assert sum(tested[1:]) < len(rows) / 2
